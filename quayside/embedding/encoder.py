@@ -12,6 +12,9 @@ from quayside.sources.scratch import materialize
 TEXT = "source_text"
 EMBEDDING = "embedding"
 
+# The context length of the encoders.
+MAX_TOKENS = 256
+
 
 class Encoder(Protocol):
     """Anything that turns texts into vectors of one width."""

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.embedding.encoder import EMBEDDING, TEXT
+from quayside.embedding.encoder import EMBEDDING, MAX_TOKENS, TEXT
 from quayside.errors import require_columns
 from quayside.functions.arrays import zeros
 from quayside.functions.numbers import finite_or_null
@@ -27,7 +27,7 @@ class WordVectorEncoder:
 
     vocabulary: DataFrame
     width: int = 32
-    max_tokens: int = 256
+    max_tokens: int = MAX_TOKENS
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, width: int = 32) -> "WordVectorEncoder":
@@ -35,16 +35,17 @@ class WordVectorEncoder:
         require_columns(vocabulary.columns, ["token_text", "token_vector"], path)
         return cls(vocabulary, width)
 
+    def known_words(self) -> DataFrame:
+        is_finite = F.forall("token_vector", lambda element: finite_or_null(element).isNotNull())
+        sound = self.vocabulary.where((F.size("token_vector") == self.width) & is_finite)
+        return sound.select("token_text", "token_vector")
+
     def encode(self, texts: DataFrame) -> DataFrame:
         """Add `n_known`, the number of known words, and `embedding`."""
-        is_sound = (F.size("token_vector") == self.width) & F.forall(
-            "token_vector", lambda element: finite_or_null(element).isNotNull()
-        )
-        vocabulary = self.vocabulary.where(is_sound).select("token_text", "token_vector")
         words = F.slice(F.regexp_extract_all(F.lower(TEXT), F.lit(_TOKEN), 0), 1, self.max_tokens)
         tokens = texts.select("*", F.explode_outer(words).alias("token_text"), F.lit(1).alias("once"))
         return (
-            lookup_join(tokens, vocabulary, ["token_text"])
+            lookup_join(tokens, self.known_words(), ["token_text"])
             .groupBy(*texts.columns)
             .agg(
                 F.count("token_vector").cast("int").alias("n_known"),

@@ -1,5 +1,6 @@
 """Turning port calls into three blocks of features: base, commodity vector and container vector."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,7 +46,7 @@ NUMERIC_FEATURES = (
 )
 
 
-def as_features(calls: DataFrame, names: list[str]) -> list[Column]:
+def as_features(calls: DataFrame, names: Sequence[str]) -> list[Column]:
     """The columns as finite 32-bit floats. Text is parsed, and whatever is no number becomes 0."""
     types = dict(calls.dtypes)
     numbers = (parse_number(calls[name]) if types[name] == "string" else calls[name] for name in names)

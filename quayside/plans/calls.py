@@ -7,7 +7,7 @@ from quayside.functions.numbers import numeric_flag, parse_coordinates, parse_nu
 from quayside.functions.temporal import cyclical_encode, epoch_seconds, month_number, parse_timestamp
 from quayside.functions.text import outlier_mark_to_null, truthy_flag
 from quayside.operators.dedup import first_per_key
-from quayside.schema import CALL_ID, CALL_KEY, DURATIONS, PORT, YEAR, Tables
+from quayside.schema import CALL_ID, CALL_KEY, DURATIONS, ITEM_ID, PORT, YEAR, Tables
 
 # What a call is taken to have when it names no state or no kind of navigation.
 DEFAULT_STATE = "São Paulo"
@@ -70,3 +70,9 @@ def calls_with_cargo(tables: Tables) -> DataFrame:
     """The keys of the calls that have cargo in their own delivery."""
     named_by_cargo = tables["carga"].select(*CALL_KEY).distinct()
     return tables["atracacao"].select(*CALL_KEY).distinct().join(named_by_cargo, CALL_KEY)
+
+
+def calls_with_item_counts(tables: Tables) -> DataFrame:
+    """The known calls that have cargo, each with `n_items`: its number of rows in the cargo fact."""
+    counts = tables["carga"].groupBy(*CALL_KEY).agg(F.count_distinct(ITEM_ID).alias("n_items"))
+    return known_calls(tables).join(counts, CALL_KEY)

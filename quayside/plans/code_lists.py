@@ -5,9 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.embedding.encoder import TEXT
 from quayside.functions.text import compose_label
+from quayside.operators.columns import append_by_name
 from quayside.operators.joins import lookup_join
 from quayside.schema import CODE_LISTS, CONTAINER_CODE, FACILITY_LISTS, NOT_APPLICABLE, Tables
+from quayside.session import local_table
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,20 @@ def code_lists_in(tables: Tables) -> list[CodeList]:
     return [code_list for code_list in ALL_CODE_LISTS if code_list.table in tables]
 
 
+def all_texts(tables: Tables) -> DataFrame:
+    """Every text that cargo can get from the code lists in `tables`, as `source_text`.
+
+    A row has the list's place among them as `slot`, and a `code` that is null for its default text.
+    """
+    code_lists = code_lists_in(tables)
+    listed = [
+        fill_texts(code_list.texts(tables)).toDF("code", TEXT).withColumn("slot", F.lit(slot))
+        for slot, code_list in enumerate(code_lists)
+    ]
+    defaults = [(slot, code_list.default_text) for slot, code_list in enumerate(code_lists)]
+    return append_by_name([*listed, local_table(listed[0].sparkSession, defaults, f"slot int, {TEXT} string")])
+
+
 def describe_codes(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add the text from each code list in `tables`.
 

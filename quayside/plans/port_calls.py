@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from quayside.embedding.encoder import EMBEDDING, TEXT, Encoder
 from quayside.functions.numbers import parse_number
-from quayside.operators.columns import append_by_name, present
+from quayside.operators.columns import present
 from quayside.operators.joins import lookup_join
 from quayside.operators.vectors import mean_vector, vector_widths
 from quayside.plans.calls import known_calls
 from quayside.plans.cargo import CALL_ATTRIBUTES, CARGO_CATEGORIES, CARGO_FLAGS, cargo_items
 from quayside.plans.cleaning import duration_fills, fill_durations, fill_totals
-from quayside.plans.code_lists import CodeList, code_lists_in, describe_codes, fill_texts
+from quayside.plans.code_lists import all_texts, code_lists_in, describe_codes, fill_texts
 from quayside.schema import (
     CALL_ID,
     CALL_KEY,
@@ -29,7 +29,6 @@ from quayside.schema import (
     item_vector,
     missing_flag,
 )
-from quayside.session import local_table
 from quayside.sources.scratch import materialize
 
 QUANTITIES = ("teu", "qt_carga")
@@ -82,7 +81,7 @@ def port_calls_from_fact(fact: DataFrame) -> DataFrame:
     calls = roll_up(fact.drop(*vectors))
     if vectors:
         width = max(vector_widths(fact, vectors).values())
-        shares = fact.select(*CALL_KEY, _share(), F.posexplode(F.array(*vectors)).alias("slot", EMBEDDING))
+        shares = fact.select(*CALL_KEY, *_shares(), F.posexplode(F.array(*vectors)).alias("slot", EMBEDDING))
         calls = calls.join(_mean_vectors(shares, texts, width), CALL_KEY, "left")
     return calls.select(*present(calls, PORT_CALL_COLUMNS))
 
@@ -115,21 +114,23 @@ def call_vectors(items: DataFrame, tables: Tables, encoder: Encoder) -> DataFram
     one row per entry of the code lists. Those rows move to their call and only then get vectors.
     """
     code_lists = code_lists_in(tables)
-    entries = _encode_entries(code_lists, tables, encoder)
+    entries = _encode_entries(tables, encoder)
     codes = F.posexplode(F.array(*(code_list.code for code_list in code_lists))).alias("slot", "code")
     listed = entries.where(F.col("code").isNotNull()).select("slot", "code", "entry")
-    uses = lookup_join(items.select(*CALL_KEY, _share(), codes), listed, ["slot", "code"])
+    uses = lookup_join(items.select(*CALL_KEY, *_shares(), codes), listed, ["slot", "code"])
     shares = (
         uses.groupBy(*CALL_KEY, F.coalesce("entry", _default_entry()).alias("entry"))
-        .agg(F.sum("share").alias("share"))
+        .agg(F.sum("share").alias("share"), F.sum("weight_used").alias("weight_used"))
         .repartition(*CALL_KEY)
     )
     shares = lookup_join(shares, entries.drop("code"), ["entry"], "inner")
     return _mean_vectors(shares, [code_list.text for code_list in code_lists], encoder.width)
 
 
-def _share() -> Column:
-    return F.greatest(F.col(WEIGHT).cast("double"), F.lit(_WEIGHTLESS)).alias("share")
+def _shares() -> tuple[Column, Column]:
+    """An item's `share` in the means, and the same exactly as `weight_used`."""
+    share = F.greatest(F.col(WEIGHT).cast("double"), F.lit(_WEIGHTLESS))
+    return share.alias("share"), F.greatest(WEIGHT, F.lit(0)).alias("weight_used")
 
 
 def _default_entry() -> Column:
@@ -137,17 +138,9 @@ def _default_entry() -> Column:
     return -1 - F.col("slot").cast("bigint")
 
 
-def _encode_entries(code_lists: Sequence[CodeList], tables: Tables, encoder: Encoder) -> DataFrame:
-    """A stored, numbered `entry` with a vector for every code, and one for each list's default text.
-
-    `slot` is the place of the entry's list in `code_lists`.
-    """
-    listed = [
-        fill_texts(code_list.texts(tables)).toDF("code", TEXT).withColumn("slot", F.lit(slot))
-        for slot, code_list in enumerate(code_lists)
-    ]
-    defaults = [(slot, code_list.default_text) for slot, code_list in enumerate(code_lists)]
-    entries = append_by_name([*listed, local_table(listed[0].sparkSession, defaults, f"slot int, {TEXT} string")])
+def _encode_entries(tables: Tables, encoder: Encoder) -> DataFrame:
+    """A stored, numbered `entry` with a vector for every code, and one for each list's default text."""
+    entries = all_texts(tables)
     entry = F.when(F.col("code").isNull(), _default_entry()).otherwise(F.monotonically_increasing_id())
     encoded = entries.join(encoder.encode(entries.select(TEXT).distinct()), TEXT)
     return materialize(encoded.select("slot", "code", entry.alias("entry"), EMBEDDING))
@@ -155,8 +148,11 @@ def _encode_entries(code_lists: Sequence[CodeList], tables: Tables, encoder: Enc
 
 def _mean_vectors(shares: DataFrame, texts: Sequence[str], width: int) -> DataFrame:
     """One row per call from rows of `share`, `embedding` and `slot`, the place of a text column."""
-    means = shares.groupBy(*CALL_KEY, "slot").agg(mean_vector(EMBEDDING, "share", width).alias("mean"))
+    means = shares.groupBy(*CALL_KEY, "slot").agg(
+        mean_vector(EMBEDDING, "share", width).alias("mean"), F.sum("weight_used").alias("weight_used")
+    )
     return means.groupBy(*CALL_KEY).agg(
+        F.first("weight_used").cast("decimal(28,2)").alias("weight_used"),
         *(
             F.first(F.when(F.col("slot") == slot, F.col("mean")), ignorenulls=True).alias(call_vector(text))
             for slot, text in enumerate(texts)

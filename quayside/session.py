@@ -24,7 +24,7 @@ def start_session(name: str = "quayside", settings: Mapping[str, str] | None = N
 
 def small_table_bytes(spark: SparkSession) -> int:
     """Stored size up to which a table may be broadcast."""
-    return int(spark.conf.get(SMALL_TABLE_BYTES, str(4 << 20)))
+    return int(spark.conf.get(SMALL_TABLE_BYTES, str(10 << 20)))
 
 
 def hot_key_rows(spark: SparkSession) -> int:

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable, Sequence
 from fnmatch import fnmatchcase
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from quayside.sources import files
 CODEC = "zstd"
 _SCHEMA = "_SCHEMA.json"
 
+# Years of one table may be replaced from several threads.
+_saving_schema = Lock()
+
 
 def load_tables(spark: SparkSession, folder: str, names: Iterable[str] = RAW_TABLES) -> Tables:
     """Open raw tables stored as `{folder}/{name}.parquet`. An absent table or column is an error."""
@@ -54,6 +58,24 @@ def replace_partitions(table: DataFrame, path: str, divide_by: Sequence[str]) ->
     _write(table, path, divide_by, "dynamic")
 
 
+def replace_years(table: DataFrame, path: str, years: Iterable[int]) -> DataFrame:
+    """Make `table` the content of the given years of a stored table, and return all of that table.
+
+    Other years' files stay untouched, and a failure leaves the given years as they were.
+    """
+    spark = table.sparkSession
+    earlier_files = {year: files.list_folder(spark, f"{path}/{YEAR}={year}") for year in years}
+    replace_partitions(table, path, [YEAR])
+    for year, earlier in earlier_files.items():
+        has_no_new_rows = earlier and earlier == files.list_folder(spark, f"{path}/{YEAR}={year}")
+        if has_no_new_rows:
+            _write(table.drop(YEAR).limit(0), f"{path}/{YEAR}={year}", (), "static")
+    with _saving_schema:
+        has_schema = files.exists(spark, f"{path}/{_SCHEMA}")
+        save_schema(append_by_name([table, read_table(spark, path)]) if has_schema else table, path)
+        return read_table(spark, path)
+
+
 def _write(table: DataFrame, path: str, divide_by: Sequence[str], overwrite_mode: str) -> None:
     writer = table.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
     writer.partitionBy(*divide_by).parquet(path, compression=CODEC)
