@@ -22,7 +22,7 @@ class Encoder(Protocol):
     width: int
 
     def encode(self, texts: DataFrame) -> DataFrame:
-        """Add `embedding`, an array of floats, to a table of distinct, non-null `source_text`."""
+        """Add `embedding`, an array of floats, to distinct rows that have a non-null `source_text`."""
 
 
 def count_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quayside.features.one_hot import OneHotEncoder
 from quayside.features.port_encoding import PORT_ENCODED, PortEncoder
 from quayside.functions.arrays import zeros
-from quayside.functions.numbers import parse_number, to_feature
+from quayside.functions.numbers import number_in, to_feature
 from quayside.operators.columns import present, with_null_columns
 from quayside.operators.vectors import element_names, vector_widths
 from quayside.schema import (
@@ -49,7 +49,7 @@ NUMERIC_FEATURES = (
 def as_features(calls: DataFrame, names: Sequence[str]) -> list[Column]:
     """The columns as finite 32-bit floats. Text is parsed, and whatever is no number becomes 0."""
     types = dict(calls.dtypes)
-    numbers = (parse_number(calls[name]) if types[name] == "string" else calls[name] for name in names)
+    numbers = (number_in(name) if types[name] == "string" else calls[name] for name in names)
     return [to_feature(number).alias(name) for name, number in zip(names, numbers)]
 
 

@@ -1,5 +1,7 @@
 """Numbers that were delivered as text."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,12 @@ def parse_number(text: Column) -> Column:
     return finite_or_null(F.when(text.rlike(_NUMBER), with_dot.try_cast("double")))
 
 
+@cache
+def number_in(column: str) -> Column:
+    """The named text column, parsed, under its own name."""
+    return parse_number(F.col(column)).alias(column)
+
+
 def to_hundredths(number: Column) -> Column:
     """A double as decimal(18,2), or null if it doesn't fit.
 

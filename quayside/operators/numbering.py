@@ -12,31 +12,44 @@ from quayside.session import shuffle_partitions
 MAX_BUCKETS = 1 << 18
 
 
-def number_rows(
-    rows: DataFrame, bucket: Column, order: Sequence[Column | str], within: Sequence[str] = ()
+def running_total(
+    rows: DataFrame, amount: Column, bucket: Column, order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add `row_no`, from 1 in the order of `bucket` and then `order`, and the row count `n_rows`.
+    """Add `running`, the sum of `amount` up to each row by `bucket` and then `order`, and its `total`.
 
-    Every bucket is sorted and numbered on its own and then shifted by the sizes of the buckets
-    before it. Only those sizes, one row per bucket, meet in one task. Counting starts anew for
-    each value of the `within` columns. Neither they nor the bucket may be null.
+    Every bucket is sorted and summed on its own and then shifted by the sums of the buckets before
+    it. Only those sums, one row per bucket, meet in one task. Buckets are numbers from 0. The sum
+    starts anew for each value of the `within` columns, which must not be null.
     """
     place = [*within, "_bucket"]
-    bucketed = rows.withColumn("_bucket", bucket)
-    buckets = Window.partitionBy(*within).orderBy("_bucket")
-    offsets = bucketed.groupBy(*place).count().select(
-        *place,
-        (F.sum("count").over(buckets) - F.col("count")).alias("_offset"),
-        F.sum("count").over(Window.partitionBy(*within)).alias("n_rows"),
+    # If the bucket could be null, the join would compute it once more to filter on it.
+    bucketed = rows.withColumn("_bucket", F.coalesce(bucket, F.lit(-1)))
+    offsets = (
+        bucketed.groupBy(*place)
+        .agg(F.sum(amount).alias("_sum"))
+        .select(
+            *place,
+            (F.sum("_sum").over(Window.partitionBy(*within).orderBy("_bucket")) - F.col("_sum")).alias("_offset"),
+            F.sum("_sum").over(Window.partitionBy(*within)).alias("total"),
+        )
     )
+    so_far = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        bucketed.withColumn("row_no", F.row_number().over(Window.partitionBy(*place).orderBy(*order)))
+        bucketed.withColumn("running", F.sum(amount).over(so_far))
         .join(offsets, place)
-        .withColumn("row_no", F.col("_offset") + F.col("row_no"))
+        .withColumn("running", F.col("_offset") + F.col("running"))
         .drop("_bucket", "_offset")
     )
 
 
+def number_rows(
+    rows: DataFrame, bucket: Column, order: Sequence[Column | str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add `row_no`, from 1 in the order of `bucket` and then `order`, and the row count `n_rows`."""
+    counted = running_total(rows, F.lit(1), bucket, order, within)
+    return counted.withColumnsRenamed({"running": "row_no", "total": "n_rows"})
+
+
 def shuffle_rows(rows: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
     """Number rows in a pseudo-random order that depends on their keys and the seed alone.
 

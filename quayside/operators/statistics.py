@@ -36,13 +36,12 @@ def medians(tallies: DataFrame, group: Sequence[str]) -> DataFrame:
     too many of them is first narrowed, in distributed passes: moving the values on either side of
     the middle closer to it leaves the median as it is and makes them equal, so that they merge.
     """
-    tallies = _merge(tallies, group)
     while not is_small(tallies):
-        tallies = materialize(tallies)
+        tallies = materialize(_merge(tallies, group))
         oversized = _oversized_groups(tallies, group)
         if oversized.isEmpty():
             break
-        tallies = _merge(_clamp_to_middle(tallies, oversized, group), group)
+        tallies = _clamp_to_middle(tallies, oversized, group)
     middle = _middle(tallies.withColumns({"low": F.col("value"), "high": F.col("value")}), group)
     return middle.select(*group, (F.col("low") / 2 + F.col("high") / 2).alias("value"))
 
@@ -53,7 +52,8 @@ def group_and_overall_medians(tallies: DataFrame, group: str, within: Sequence[s
     The two are found in the same passes, separately for each value of the `within` columns.
     """
     own_and_overall = F.array_distinct(F.array(group, F.lit(None)))
-    return materialize(medians(tallies.withColumn(group, F.explode(own_and_overall)), [*within, group]))
+    doubled = _merge(tallies.withColumn(group, F.explode(own_and_overall)), [*within, group])
+    return materialize(medians(doubled, [*within, group]))
 
 
 def _merge(tallies: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import parse_number
+from quayside.functions.numbers import number_in, parse_number
 from quayside.functions.text import is_placeholder
 from quayside.operators.columns import append_by_name
 from quayside.operators.joins import lookup_join
@@ -137,7 +137,7 @@ def duration_conflicts(tempos: DataFrame) -> DataFrame:
     reported_again = tempos.groupBy(*CALL_KEY).count().where(F.col("count") > 1)
     reports = lookup_join(tempos, reported_again, CALL_KEY, "inner").unpivot(CALL_KEY, list(DURATIONS), "target", "text")
     return (
-        reports.withColumn("number", parse_number(F.col("text")))
+        reports.withColumn("number", number_in("text"))
         .groupBy(YEAR, CALL_ID, "target")
         .agg(
             F.count_distinct("number").alias("n_values"),

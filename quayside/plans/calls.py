@@ -1,11 +1,14 @@
 """Port calls: their typed attributes and their durations."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import numeric_flag, parse_coordinates, parse_number
+from quayside.functions.numbers import number_in, numeric_flag, parse_coordinates, parse_number
 from quayside.functions.temporal import cyclical_encode, epoch_seconds, month_number, parse_timestamp
 from quayside.functions.text import outlier_mark_to_null, truthy_flag
+from quayside.operators.columns import append_by_name
 from quayside.operators.dedup import first_per_key
 from quayside.schema import CALL_ID, CALL_KEY, DURATIONS, ITEM_ID, PORT, YEAR, Tables
 
@@ -16,13 +19,21 @@ DEFAULT_NAVIGATION = "Longo Curso"
 
 def type_calls(atracacao: DataFrame) -> DataFrame:
     """Give raw call rows their types, row by row. The shipowner is 0 if domestic, else 1."""
+    return atracacao.withColumns(_parsed_dates()).select(*_typed_call_columns())
+
+
+# Building expressions from Python is slow enough to matter in every micro-batch, so they are kept.
+@cache
+def _parsed_dates() -> dict[str, Column]:
+    return {"ts_atrac": parse_timestamp(F.col("data_atracacao")), "mes_num": month_number(F.col("mes"))}
+
+
+@cache
+def _typed_call_columns() -> tuple[Column | str, ...]:
     lon, lat = parse_coordinates(F.col("coordenadas"))
     month_sin, month_cos = cyclical_encode(F.col("mes_num"), 12)
     is_domestic = numeric_flag(F.col("nacionalidade_armador"), default=False)
-    dated = atracacao.withColumns(
-        {"ts_atrac": parse_timestamp(F.col("data_atracacao")), "mes_num": month_number(F.col("mes"))}
-    )
-    return dated.select(
+    return (
         YEAR,
         CALL_ID,
         lon.alias("lon"),
@@ -44,7 +55,7 @@ def type_calls(atracacao: DataFrame) -> DataFrame:
 
 def type_durations(tempos: DataFrame) -> DataFrame:
     """Parse raw duration rows, row by row. Outlier marks are no numbers and become null."""
-    return tempos.select(YEAR, CALL_ID, *(parse_number(F.col(name)).alias(name) for name in DURATIONS))
+    return tempos.select(YEAR, CALL_ID, *map(number_in, DURATIONS))
 
 
 def greatest_durations(tempos: DataFrame) -> DataFrame:
@@ -67,9 +78,11 @@ def known_calls(tables: Tables) -> DataFrame:
 
 
 def calls_with_cargo(tables: Tables) -> DataFrame:
-    """The keys of the calls that have cargo in their own delivery."""
-    named_by_cargo = tables["carga"].select(*CALL_KEY).distinct()
-    return tables["atracacao"].select(*CALL_KEY).distinct().join(named_by_cargo, CALL_KEY)
+    """The keys of the calls that have cargo in their own delivery, found in one shuffle."""
+    sources = ("carga", "atracacao")
+    mentions = append_by_name(tables[name].select(*CALL_KEY, F.lit(True).alias(name)) for name in sources)
+    in_both = F.bool_or("carga") & F.bool_or("atracacao")
+    return mentions.groupBy(*CALL_KEY).agg(in_both.alias("in_both")).where("in_both").select(*CALL_KEY)
 
 
 def calls_with_item_counts(tables: Tables) -> DataFrame:

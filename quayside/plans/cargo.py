@@ -4,10 +4,12 @@ Plans take the raw tables as a dictionary and join those that it holds. With all
 all of its columns; with fewer it has the same rows, and only the columns that those tables give.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import numeric_flag, parse_number, to_hundredths, total_of
+from quayside.functions.numbers import number_in, numeric_flag, to_hundredths, total_of
 from quayside.functions.text import blank_to_null
 from quayside.operators.columns import append_by_name, present
 from quayside.operators.dedup import first_per_key
@@ -85,7 +87,7 @@ FACT_COLUMNS = (
 
 def gross_weight() -> Column:
     """The gross weight of a raw cargo row, in tonnes with two decimals."""
-    return to_hundredths(parse_number(F.col(WEIGHT)))
+    return to_hundredths(number_in(WEIGHT))
 
 
 def distinct_items(carga: DataFrame) -> DataFrame:
@@ -95,19 +97,25 @@ def distinct_items(carga: DataFrame) -> DataFrame:
 
 def type_cargo(carga: DataFrame) -> DataFrame:
     """Give raw cargo rows their types, row by row. Facility codes move aside for their labels."""
-    typed = {name: numeric_flag(F.col(name), default) for name, default in FLAG_DEFAULTS.items()}
-    typed[WEIGHT] = gross_weight()
-    typed["percurso_transporte_interiores"] = blank_to_null(F.col("percurso_transporte_interiores"))
     return (
         carga.select(*raw_schema("carga").names)
-        .withColumns(typed)
+        .withColumns(_typed_cargo_columns())
         .withColumnsRenamed({"origem": "cd_origem", "destino": "cd_destino"})
     )
 
 
+@cache
+def _typed_cargo_columns() -> dict[str, Column]:
+    return {
+        **{name: numeric_flag(F.col(name), default) for name, default in FLAG_DEFAULTS.items()},
+        WEIGHT: gross_weight(),
+        "percurso_transporte_interiores": blank_to_null(F.col("percurso_transporte_interiores")),
+    }
+
+
 def container_totals(lines: DataFrame) -> DataFrame:
     """Per cargo item: `n_rows` container lines, their least code as text, and their net weight."""
-    weighed = lines.withColumn("net_weight", parse_number(F.col("vl_peso_carga_conteinerizada")))
+    weighed = lines.withColumn("net_weight", number_in("vl_peso_carga_conteinerizada"))
     return weighed.groupBy(*ITEM_KEY).agg(
         F.count("*").alias("n_rows"),
         F.min(CONTAINER_CODE).alias(CONTAINER_CODE),
@@ -117,7 +125,7 @@ def container_totals(lines: DataFrame) -> DataFrame:
 
 def movement_totals(tables: Tables) -> DataFrame:
     """Per cargo item: the tonnes moved by region, waterway and river, summed in one shuffle."""
-    tonnes = parse_number(F.col("valor_movimentado"))
+    tonnes = number_in("valor_movimentado")
     stretches = append_by_name(
         tables[table].select(*ITEM_KEY, tonnes.alias(total)) for table, total in MOVEMENT_TABLES.items()
     )

@@ -1,8 +1,9 @@
 """The texts that the four code lists give to the codes on cargo rows."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.embedding.encoder import TEXT
@@ -32,9 +33,13 @@ class CodeList:
 
     def texts(self, tables: Tables) -> DataFrame:
         """The text of every code: a commodity's group, or a label made of a facility's details."""
+        return tables[self.table].select(*self._code_and_text)
+
+    @cached_property
+    def _code_and_text(self) -> tuple[Column, Column]:
         code, *details = map(F.col, CODE_LISTS[self.table])
         text = compose_label(*details) if self.lists_facilities else details[0]
-        return tables[self.table].select(code.alias(self.code), text.alias(self.text))
+        return code.alias(self.code), text.alias(self.text)
 
 
 ALL_CODE_LISTS = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.embedding.encoder import EMBEDDING, TEXT, Encoder
-from quayside.functions.numbers import parse_number
+from quayside.functions.numbers import number_in
 from quayside.operators.columns import present
 from quayside.operators.joins import lookup_join
 from quayside.operators.vectors import mean_vector, vector_widths
@@ -63,7 +63,7 @@ def roll_up(items: DataFrame) -> DataFrame:
     summed = present(items, SUMMED_COLUMNS)
     others = [name for name in items.columns if name not in (*CALL_KEY, ITEM_ID, *summed)]
     return (
-        items.withColumns({name: parse_number(F.col(name)) for name in QUANTITIES})
+        items.withColumns({name: number_in(name) for name in QUANTITIES})
         .groupBy(*CALL_KEY)
         .agg(
             F.count("*").alias("n_items"),
@@ -87,22 +87,21 @@ def port_calls_from_fact(fact: DataFrame) -> DataFrame:
 
 
 def observed_port_calls(tables: Tables, encoder: Encoder | None = None) -> DataFrame:
-    """The port-call table straight from the raw tables, with the durations left as observed.
+    """Port calls straight from the raw tables, with durations as observed and codes for their texts.
 
-    Cargo is rolled up before it meets calls and texts, so those joins see one row per call and a
-    call with very many items is reduced on the map side. Without an encoder there are no vectors.
+    Cargo is rolled up before it meets the calls, so that join sees one row per call, and a call
+    with very many items is reduced on the map side. Without an encoder there are no vectors.
     """
     items = cargo_items(tables)
     calls = roll_up(fill_totals(items)).join(known_calls(tables), CALL_KEY)
     if encoder is not None:
         calls = calls.join(call_vectors(items, tables, encoder), CALL_KEY, "left")
-    calls = fill_texts(describe_codes(calls, tables))
-    return calls.select(*present(calls, PORT_CALL_COLUMNS))
+    return calls
 
 
 def port_calls_from_raw(tables: Tables, encoder: Encoder) -> DataFrame:
     """The same table as `port_calls_from_fact` gives, without storing anything per cargo item."""
-    calls = materialize(observed_port_calls(tables, encoder), [YEAR])
+    calls = materialize(fill_texts(describe_codes(observed_port_calls(tables, encoder), tables)), [YEAR])
     calls = fill_durations(calls, duration_fills(calls, weight="n_items"))
     return calls.select(*present(calls, PORT_CALL_COLUMNS))
 
@@ -140,10 +139,8 @@ def _default_entry() -> Column:
 
 def _encode_entries(tables: Tables, encoder: Encoder) -> DataFrame:
     """A stored, numbered `entry` with a vector for every code, and one for each list's default text."""
-    entries = all_texts(tables)
     entry = F.when(F.col("code").isNull(), _default_entry()).otherwise(F.monotonically_increasing_id())
-    encoded = entries.join(encoder.encode(entries.select(TEXT).distinct()), TEXT)
-    return materialize(encoded.select("slot", "code", entry.alias("entry"), EMBEDDING))
+    return materialize(encoder.encode(all_texts(tables)).select("slot", "code", entry.alias("entry"), EMBEDDING))
 
 
 def _mean_vectors(shares: DataFrame, texts: Sequence[str], width: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import parse_number
+from quayside.functions.numbers import number_in
 from quayside.operators.joins import group_lookup_join, lookup_join
 from quayside.operators.statistics import group_and_overall_medians, medians, tally
 from quayside.plans.code_lists import describe_codes, fill_texts
@@ -25,7 +25,7 @@ from quayside.schema import (
 def throughput_by_commodity(fact: DataFrame) -> DataFrame:
     """Items, calls, tonnes and container units per year, port and commodity group."""
     group = [YEAR, PORT, "grupo_mercadoria"]
-    items = fill_texts(fact).select(*group, CALL_ID, WEIGHT, parse_number(F.col("teu")).alias("teu"))
+    items = fill_texts(fact).select(*group, CALL_ID, WEIGHT, number_in("teu"))
     return items.groupBy(*group).agg(
         F.count("*").alias("n_items"),
         F.count_distinct(CALL_ID).alias("n_calls"),
@@ -82,7 +82,7 @@ def heaviest_lanes(fact: DataFrame, n_lanes: int = 20) -> DataFrame:
 def container_contents(fact: DataFrame, lines: DataFrame, commodities: DataFrame) -> DataFrame:
     """What each port's containers held per year, from all raw container lines of the fact's items."""
     group = "grupo_mercadoria_conteinerizada"
-    lines = lines.select(*ITEM_KEY, CONTAINER_CODE, parse_number(F.col("vl_peso_carga_conteinerizada")).alias("net"))
+    lines = lines.select(*ITEM_KEY, CONTAINER_CODE, number_in("vl_peso_carga_conteinerizada").alias("net"))
     per_item = (
         fill_texts(describe_codes(lines, {"mercadoria_conteinerizada": commodities}))
         .groupBy(*ITEM_KEY, group)

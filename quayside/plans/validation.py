@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import parse_number
+from quayside.functions.numbers import number_in
 from quayside.operators.joins import lookup_join
 from quayside.plans.calls import known_calls
 from quayside.plans.cargo import distinct_items, gross_weight
@@ -30,7 +30,7 @@ def check_cargo(tables: Tables) -> DataFrame:
         "no_call_id": (CALL_ID, F.col(CALL_ID).isNull()),
         "call_in_other_year": (CALL_ID, ~F.array_contains("years", F.col(YEAR))),
         "unknown_call": (CALL_ID, F.col(CALL_ID).isNotNull() & F.col("years").isNull()),
-        "bad_weight": (WEIGHT, parse_number(F.col(WEIGHT)).isNull()),
+        "bad_weight": (WEIGHT, number_in(WEIGHT).isNull()),
     }
     for reason, (code, code_list) in CODE_CHECKS.items():
         items = lookup_join(items, tables[code_list].select(code, F.lit(True).alias(f"in_{code_list}")), [code])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from quayside.operators.columns import suffix_shared_columns
-from quayside.operators.joins import fanout_join, lookup_join
+from quayside.operators.joins import fanout_join, is_small, lookup_join
 from quayside.schema import CALL_KEY, CONTAINER_CODE, ITEM_KEY, YEAR, Tables
 
 WIDE_TABLES = (
@@ -24,10 +24,12 @@ def join_raw_tables(tables: Tables) -> DataFrame:
     """
     cargo, calls, durations, commodities, lines, contents = (tables[name] for name in WIDE_TABLES)
     cargo, calls = suffix_shared_columns(cargo, calls, CALL_KEY, ("_carga", "_atracacao"))
-    timed_calls = fanout_join(calls, durations, CALL_KEY, "inner")
 
     rows = fanout_join(cargo, lines, ITEM_KEY, "left")
-    rows = fanout_join(rows, timed_calls, CALL_KEY, "inner", keys_from=cargo)
+    # Large call tables are joined with each other first, so that the cargo is shuffled by call only once.
+    both_small = is_small(calls) and is_small(durations)
+    for by_call in (calls, durations) if both_small else (fanout_join(calls, durations, CALL_KEY, "inner"),):
+        rows = fanout_join(rows, by_call, CALL_KEY, "inner", keys_from=cargo)
     rows = lookup_join(rows, commodities, ["cd_mercadoria"], "inner", keys_from=cargo)
     rows = lookup_join(rows, contents, [CONTAINER_CODE])
 

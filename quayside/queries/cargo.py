@@ -1,9 +1,8 @@
 """The cargo fact and each of its parts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quayside.functions.numbers import parse_number
+from quayside.functions.numbers import number_in
 from quayside.jobs.cargo import current_cargo, merge_delivery, store_fact
 from quayside.operators.columns import present
 from quayside.plans.calls import greatest_durations, known_calls
@@ -31,8 +30,8 @@ from quayside.sources.scratch import materialize, scratch_folder
 
 def cargo_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cargo item's container units, pieces and gross weight as numbers; bad text is null."""
-    quantities = (parse_number(F.col(name)).alias(name) for name in ("teu", "qt_carga"))
-    return cargo_items(load_tables(spark, data_dir, ["carga"])).select(YEAR, ITEM_ID, *quantities, WEIGHT)
+    items = cargo_items(load_tables(spark, data_dir, ["carga"]))
+    return items.select(YEAR, ITEM_ID, number_in("teu"), number_in("qt_carga"), WEIGHT)
 
 
 CARGO_NUMBERS_SQL = f"""

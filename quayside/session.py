@@ -15,11 +15,19 @@ Result = TypeVar("Result")
 
 SMALL_TABLE_BYTES = "spark.quayside.smallTableBytes"
 HOT_KEY_ROWS = "spark.quayside.hotKeyRows"
+WHOLE_FILE_BYTES = "spark.quayside.wholeFileBytes"
+
+_SESSION_SETTINGS = {
+    # Recording the Python call site of every expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job here generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def start_session(name: str = "quayside", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for the command line. The library itself works with any session and changes none."""
-    return SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    """A session that suits these jobs. The library works with any other too, and changes no setting."""
+    return SparkSession.builder.appName(name).config(map=_SESSION_SETTINGS | dict(settings or {})).getOrCreate()
 
 
 def small_table_bytes(spark: SparkSession) -> int:
@@ -32,6 +40,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "200000"))
 
 
+def whole_file_bytes(spark: SparkSession) -> int:
+    """Size up to which a text file is read by a single task."""
+    return int(spark.conf.get(WHOLE_FILE_BYTES, str(128 << 20)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -1,6 +1,7 @@
 """Semicolon-separated text with a header, read and written without altering a value."""
 
 import csv
+import logging
 import re
 import unicodedata
 from collections.abc import Sequence
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType, StructField, StructType
 
 from quayside.errors import MissingInputError, require_columns
-from quayside.session import small_table_bytes
+from quayside.session import whole_file_bytes
 from quayside.sources import files
+from quayside.sources.quoted_lines import count_broken_records, whole_records
 from quayside.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # UTF-8, ';' between fields, inner quotes doubled, outer spaces kept. An empty field is null.
 TEXT_FORMAT = {
     "header": True,
@@ -42,26 +46,33 @@ def read_delimited(spark: SparkSession, path: str, needed: Sequence[str] = ()) -
     The `needed` columns are found by header name, in any order and spelling, and it is an error if
     one is absent. Further columns keep their headers. A piece whose header differs from the first
     piece's fails the read rather than having its values land in the wrong columns.
+
+    Large files are read by many tasks, also if their values hold line breaks.
     """
     pieces = [entry for entry in files.list_folder(spark, path) if not entry.is_folder and entry.n_bytes]
     if not pieces:
         raise MissingInputError(f"{path} is missing or empty")
-    header = next(csv.reader([files.first_line(spark, pieces[0].path).removeprefix("﻿")], delimiter=";"))
+    header = _header_line(spark, pieces[0])
+    titles = next(csv.reader([header], delimiter=";"))
     spellings = {plain_name(name): name for name in needed}
-    names = [spellings.get(plain_name(title), title) for title in header]
+    names = [spellings.get(plain_name(title), title) for title in titles]
     require_columns(names, needed, path)
 
-    # A reader that allows line breaks in values can't split a file, so large files do without if they can.
-    has_large_piece = max(piece.n_bytes for piece in pieces) > small_table_bytes(spark)
-    by_line = has_large_piece and not _has_open_quotes(spark, path)
-    schema = StructType([StructField(title, StringType()) for title in header])
-    reader = spark.read.options(**TEXT_FORMAT, multiLine=not by_line, enforceSchema=False)
-    return reader.csv(path, schema).toDF(*names)
-
-
-def _has_open_quotes(spark: SparkSession, path: str) -> bool:
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(n_quotes % 2 == 1).count() > 0
+    schema = StructType([StructField(title, StringType()) for title in titles])
+    reader = spark.read.schema(schema).options(**TEXT_FORMAT, enforceSchema=False)
+    if max(piece.n_bytes for piece in pieces) > whole_file_bytes(spark):
+        n_broken = count_broken_records(spark, path)
+        if n_broken == 0:
+            return reader.csv(path).toDF(*names)
+        if n_broken and all(_header_line(spark, piece) == header for piece in pieces):
+            fields = F.from_csv("record", schema.toDDL(), TEXT_FORMAT).alias("fields")
+            return whole_records(spark, path, header).select(fields).select("fields.*").toDF(*names)
+        log.warning("%s has stray quotes or differing headers, so each of its files is read by one task", path)
+    return reader.csv(path, multiLine=True).toDF(*names)
+
+
+def _header_line(spark: SparkSession, piece: files.Entry) -> str:
+    return files.first_line(spark, piece.path).removeprefix("\ufeff")
 
 
 def write_delimited(table: DataFrame, path: str) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.numbers import parse_number
+from quayside.functions.numbers import number_in
 from quayside.plans.calls import known_calls
 from quayside.plans.cargo import gross_weight
 from quayside.plans.port_calls import of_heaviest_item
@@ -27,7 +27,7 @@ def keep_call_totals(cargo: DataFrame, totals: KeyedTable, progress: Progress) -
     details = ("natureza_carga", "cd_mercadoria")
     items = first_arrivals(cargo.where(F.col(CALL_ID).isNotNull()).select(*CALL_KEY, ITEM_ID, "teu", WEIGHT, *details))
     per_call = (
-        items.withColumns({"teu": parse_number(F.col("teu")), WEIGHT: gross_weight(), "heaviest_id": F.col(ITEM_ID)})
+        items.withColumns({"teu": number_in("teu"), WEIGHT: gross_weight(), "heaviest_id": F.col(ITEM_ID)})
         .groupBy(*CALL_KEY)
         .agg(
             F.count("*").alias("n_items"),
