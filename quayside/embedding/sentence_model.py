@@ -9,6 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from quayside.embedding.encoder import EMBEDDING, MAX_TOKENS, TEXT
@@ -45,7 +46,8 @@ class ModelEncoder:
 
         embed = predict_batch_udf(load_checked_model, return_type=ArrayType(FloatType()), batch_size=self.batch_size)
         n_tasks = texts.sparkSession.sparkContext.defaultParallelism
-        return texts.repartition(n_tasks, TEXT).withColumn(EMBEDDING, embed(TEXT))
+        # Partitioning by the text itself would be dropped as redundant, and the few bytes merged into one task.
+        return texts.repartition(n_tasks, F.xxhash64(TEXT)).withColumn(EMBEDDING, embed(TEXT))
 
 
 def sentence_transformer(name: str, device: str | None = None, max_tokens: int = MAX_TOKENS) -> Callable[[], Model]:

@@ -23,7 +23,7 @@ from quayside.schema import (
     WEIGHT,
     call_vector,
 )
-from quayside.session import side_by_side
+from quayside.session import together
 from quayside.sources import files
 
 BASE, COMMODITY, CONTAINER = "x_base", "x_merc", "x_cont"
@@ -71,12 +71,12 @@ class BlockEncoder:
         """Learn from `train`. The widths of the vectors are checked on `all_calls`, if given."""
         columns = {*train.columns, PORT_ENCODED} if {PORT, STAY} <= set(train.columns) else train.columns
         vectors = present(train, map(call_vector, TEXT_COLUMNS))
-        fits = (
+        learned = together(
+            train.sparkSession,
             lambda: vector_widths(train if all_calls is None else all_calls, vectors),
             lambda: OneHotEncoder.fit(train),
             lambda: PortEncoder.fit(train),
         )
-        learned = side_by_side(train.sparkSession, lambda fit: fit(), fits)
         return cls([name for name in NUMERIC_FEATURES if name in columns], *learned)
 
     @property

@@ -1,6 +1,6 @@
 """Indicators for categorical columns, in one layout for every split and every later year."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,9 +36,8 @@ MAX_LEVELS = 100_000
 
 def count_levels(calls: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
     """Each non-null `level_text` of each column, by `column_no`, with its `n_train` calls."""
-    texts = F.array(*(_as_text(calls, name) for name in columns))
     return (
-        calls.select(F.posexplode(texts).alias("column_no", "level_text"))
+        calls.select(F.posexplode(_texts(calls, columns)).alias("column_no", "level_text"))
         .where(F.col("level_text").isNotNull())
         .groupBy("column_no", "level_text")
         .agg(F.count("*").alias("n_train"))
@@ -80,21 +79,13 @@ class OneHotEncoder:
     def transform(self, calls: DataFrame) -> DataFrame:
         """Add `indicators`, and `n_unseen`: the number of columns whose value isn't a known level.
 
-        A null, an unseen value and an absent column all give zeros.
+        A null, an unseen value and an absent column all give zeros. The work is stated as a loop
+        over the columns, because code generated for each of them grows too large for the JVM to compile.
         """
-        places = F.array(
-            *(
-                F.array_position(constant_array(levels, "string"), _as_text(calls, name))
-                for name, levels in self.levels.items()
-            )
-        )
-        blocks = ", ".join(
-            f"if(_places[{at}] > 0, array_insert(array_repeat(0, {len(levels) - 1}), int(_places[{at}]), 1),"
-            f" array_repeat(0, {len(levels)}))"
-            for at, levels in enumerate(self.levels.values())
-        )
+        levels = constant_array(self.levels.values(), "array<string>")
+        places = F.zip_with(levels, _texts(calls, self.levels), lambda known, text: F.array_position(known, text))
         encoded = {
-            "indicators": F.expr(f"concat({blocks})"),
+            "indicators": F.flatten(F.zip_with(levels, "_places", _indicators)),
             "n_unseen": F.size("_places") - F.size(F.array_remove("_places", 0)),
         }
         return calls.withColumn("_places", places).withColumns(encoded).drop("_places")
@@ -107,5 +98,14 @@ class OneHotEncoder:
         return cls(files.read_json(spark, f"{folder}/levels.json"))
 
 
-def _as_text(calls: DataFrame, name: str) -> Column:
-    return (calls[name] if name in calls.columns else F.lit(None)).cast("string")
+def _texts(calls: DataFrame, columns: Iterable[str]) -> Column:
+    """An array of the columns' values as text."""
+    known = set(calls.columns)
+    return F.array(*(F.expr(f"string(`{name}`)" if name in known else "string(null)") for name in columns))
+
+
+def _indicators(levels: Column, place: Column) -> Column:
+    """One column's indicators, from the place of its value among its levels."""
+    n_levels = F.size(levels)
+    with_one = F.array_insert(F.array_repeat(F.lit(0), n_levels - 1), place.cast("int"), 1)
+    return F.when(place > 0, with_one).otherwise(F.array_repeat(F.lit(0), n_levels))

@@ -7,6 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it may hold dots or backticks, as delivered headers do."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def in_order(table: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The named columns, each at its first mention."""
+    return table.selectExpr(*map(quoted, dict.fromkeys(names)))
+
+
 def present(table: DataFrame, names: Iterable[str]) -> list[str]:
     """Those of the names that are columns of the table, in the order given."""
     columns = set(table.columns)

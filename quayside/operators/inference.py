@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.arrays import constant_array
 from quayside.functions.numbers import parse_number
+from quayside.operators.columns import quoted
 
 # From narrowest to widest. A column has the widest type among its values.
 TYPES = ("empty", "integer", "double", "string")
@@ -20,7 +21,7 @@ def infer_types(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Numbers with a decimal comma are 'string', since no standard reader loads them as numbers.
     """
     names = [name for name, kind in rows.dtypes if kind == "string" and name not in by]
-    cells = rows.select(*by, F.posexplode(F.array(*(f"`{name}`" for name in names))).alias("place", "text"))
+    cells = rows.select(*by, F.posexplode(F.array(*map(quoted, names))).alias("place", "text"))
     return (
         cells.groupBy(*by, "place")
         .agg(F.count_if(F.col("text") != "").alias("n_values"), F.max(_type_no(F.col("text"))).alias("type_no"))
@@ -38,7 +39,7 @@ def with_inferred_types(rows: DataFrame) -> DataFrame:
     casts = {"integer": "bigint", "double": "double"}
     found = infer_types(rows).where(F.col("inferred_type").isin(*casts)).collect()
     return rows.withColumns(
-        {each.column_name: F.col(f"`{each.column_name}`").try_cast(casts[each.inferred_type]) for each in found}
+        {each.column_name: F.col(quoted(each.column_name)).try_cast(casts[each.inferred_type]) for each in found}
     )
 
 

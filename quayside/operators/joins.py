@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.session import hot_key_rows, shuffle_partitions, small_table_bytes
+from quayside.operators.columns import quoted
+from quayside.operators.sizing import is_small
+from quayside.session import hot_key_rows, shuffle_partitions
 
 # Only the heaviest keys are salted, which bounds their broadcast. Any other key has at most
 # 1/10,000 of the rows and is joined as it is.
@@ -20,17 +22,6 @@ MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_SLICE = 100
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether everything that a table is computed from fits the broadcast limit.
-
-    It takes the sizes from Spark's file listing and runs no job; a source of unknown size is large.
-    The answer holds for tables that are no larger than their sources. Materialize others first.
-    """
-    sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    n_bytes = sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
-    return n_bytes <= small_table_bytes(table.sparkSession)
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, and into how many `_slices` to cut each.
 
@@ -70,7 +61,7 @@ def lookup_join(
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot = find_hot_keys(rows if keys_from is None else keys_from, keys)
-    return salted_join(rows, lookup, keys, how, hot_left=hot)
+    return _salted_join(rows, lookup, keys, how, hot_left=hot)
 
 
 def group_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -86,11 +77,12 @@ def fanout_join(
     """Like `lookup_join`, for tables that may both repeat a key any number of times."""
     if is_small(right):
         return left.join(F.broadcast(right), list(keys), how)
+    right = right.dropna(subset=list(keys))
     hot_left = find_hot_keys(left if keys_from is None else keys_from, keys)
-    return salted_join(left, right, keys, how, hot_left, find_hot_keys(right, keys))
+    return _salted_join(left, right, keys, how, hot_left, find_hot_keys(right, keys))
 
 
-def salted_join(
+def _salted_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
@@ -123,7 +115,7 @@ def _with_slices(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFr
 
 def _deal(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
     """Put each row in one slice of its key. Its content decides, so a retried task deals alike."""
-    content = F.xxhash64(*(F.col(f"`{name}`") for name in rows.columns))
+    content = F.xxhash64(*map(quoted, rows.columns))
     place = F.when(F.col("_slices") > 1, F.pmod(content, F.col("_slices"))).otherwise(0)
     return _with_slices(rows, hot, keys).withColumn(salt, place.cast("int")).drop("_slices")
 

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import group_lookup_join, is_small
+from quayside.operators.joins import group_lookup_join
+from quayside.operators.sizing import is_small
 from quayside.session import hot_key_rows
 from quayside.sources.scratch import materialize
 

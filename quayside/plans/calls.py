@@ -1,5 +1,6 @@
 """Port calls: their typed attributes and their durations."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -10,16 +11,16 @@ from quayside.functions.temporal import cyclical_encode, epoch_seconds, month_nu
 from quayside.functions.text import outlier_mark_to_null, truthy_flag
 from quayside.operators.columns import append_by_name
 from quayside.operators.dedup import first_per_key
-from quayside.schema import CALL_ID, CALL_KEY, DURATIONS, ITEM_ID, PORT, YEAR, Tables
+from quayside.schema import CALL_ID, CALL_KEY, DURATIONS, ITEM_ID, PORT, YEAR, YEARLY_TABLES, Tables
 
 # What a call is taken to have when it names no state or no kind of navigation.
 DEFAULT_STATE = "São Paulo"
 DEFAULT_NAVIGATION = "Longo Curso"
 
 
-def type_calls(atracacao: DataFrame) -> DataFrame:
+def type_calls(atracacao: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Give raw call rows their types, row by row. The shipowner is 0 if domestic, else 1."""
-    return atracacao.withColumns(_parsed_dates()).select(*_typed_call_columns())
+    return atracacao.withColumns(_parsed_dates()).select(*_typed_call_columns(), *keep)
 
 
 # Building expressions from Python is slow enough to matter in every micro-batch, so they are kept.
@@ -53,15 +54,14 @@ def _typed_call_columns() -> tuple[Column | str, ...]:
     )
 
 
-def type_durations(tempos: DataFrame) -> DataFrame:
-    """Parse raw duration rows, row by row. Outlier marks are no numbers and become null."""
-    return tempos.select(YEAR, CALL_ID, *map(number_in, DURATIONS))
+def greatest_durations(tempos: DataFrame, in_text_order: bool = False) -> DataFrame:
+    """One row per call with its `n_rows` reports and the greatest number given for each duration.
 
-
-def greatest_durations(tempos: DataFrame) -> DataFrame:
-    """One row per call with the greatest number reported for each duration, and `n_rows` reports."""
-    greatest = (F.max(name).alias(name) for name in DURATIONS)
-    return type_durations(tempos).groupBy(*CALL_KEY).agg(F.count("*").alias("n_rows"), *greatest)
+    Outlier marks are no numbers and are skipped. `in_text_order` reproduces legacy tables.
+    """
+    greatest = (last_in_text_order(F.col(name)) if in_text_order else F.max(number_in(name)) for name in DURATIONS)
+    durations = (value.alias(name) for name, value in zip(DURATIONS, greatest))
+    return tempos.groupBy(YEAR, CALL_ID).agg(F.count("*").alias("n_rows"), *durations)
 
 
 def last_in_text_order(text: Column) -> Column:
@@ -69,12 +69,31 @@ def last_in_text_order(text: Column) -> Column:
     return parse_number(F.max(F.translate(outlier_mark_to_null(text), ",", ".")))
 
 
+def timed_calls(atracacao: DataFrame, tempos: DataFrame) -> DataFrame:
+    """One typed row per call, with its `n_duration_rows` and its greatest durations.
+
+    Both tables go into one aggregation rather than two and a join. Either may be a stream.
+    """
+    attributes = YEARLY_TABLES["atracacao"][1:]
+    reports = tempos.select(*CALL_KEY, *map(number_in, DURATIONS), F.lit(True).alias("is_report"))
+    merged = (
+        append_by_name([atracacao.select(*CALL_KEY, *attributes), reports])
+        .groupBy(*CALL_KEY)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count("is_report").alias("n_duration_rows"),
+            *(F.first(name, ignorenulls=True).alias(name) for name in attributes),
+            *(F.max(name).alias(name) for name in DURATIONS),
+        )
+    )
+    return type_calls(merged.where("n_rows > n_duration_rows"), keep=["n_duration_rows", *DURATIONS])
+
+
 def known_calls(tables: Tables) -> DataFrame:
     """One typed row per call, with its durations if `tables` has them."""
-    calls = type_calls(first_per_key(tables["atracacao"], CALL_KEY))
-    if "tempos_atracacao" not in tables:
-        return calls
-    return calls.join(greatest_durations(tables["tempos_atracacao"]).drop("n_rows"), CALL_KEY, "left")
+    if "tempos_atracacao" in tables:
+        return timed_calls(tables["atracacao"], tables["tempos_atracacao"]).drop("n_duration_rows")
+    return type_calls(first_per_key(tables["atracacao"], CALL_KEY))
 
 
 def calls_with_cargo(tables: Tables) -> DataFrame:

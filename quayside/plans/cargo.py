@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numbers import number_in, numeric_flag, to_hundredths, total_of
 from quayside.functions.text import blank_to_null
-from quayside.operators.columns import append_by_name, present
+from quayside.operators.columns import append_by_name, in_order, present
 from quayside.operators.dedup import first_per_key
 from quayside.operators.joins import lookup_join
 from quayside.plans.calls import known_calls
@@ -33,6 +33,7 @@ from quayside.schema import (
     WEIGHT,
     YEAR,
     Tables,
+    missing_flag,
     raw_schema,
 )
 
@@ -85,6 +86,7 @@ FACT_COLUMNS = (
 )
 
 
+@cache
 def gross_weight() -> Column:
     """The gross weight of a raw cargo row, in tonnes with two decimals."""
     return to_hundredths(number_in(WEIGHT))
@@ -147,11 +149,12 @@ def cargo_items(tables: Tables) -> DataFrame:
     return items
 
 
-def build_fact(tables: Tables) -> DataFrame:
+def build_fact(tables: Tables, calls: DataFrame | None = None) -> DataFrame:
     """One row per cargo item whose call is in the same delivery.
 
+    `calls` may take the place of the raw calls, for instance with their durations already filled.
     The long texts are looked up last, so that only short codes are shuffled.
     """
-    berthed = lookup_join(cargo_items(tables), known_calls(tables), CALL_KEY, "inner", keys_from=tables["carga"])
-    fact = describe_codes(berthed, tables)
-    return fact.select(*present(fact, FACT_COLUMNS))
+    calls = known_calls(tables) if calls is None else calls
+    fact = describe_codes(lookup_join(cargo_items(tables), calls, CALL_KEY, "inner", keys_from=tables["carga"]), tables)
+    return in_order(fact, present(fact, (*FACT_COLUMNS, *map(missing_flag, DURATIONS))))

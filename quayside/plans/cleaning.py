@@ -7,22 +7,23 @@ from quayside.functions.temporal import from_epoch_seconds
 from quayside.operators.columns import present
 from quayside.operators.impute import Fills
 from quayside.operators.statistics import medians, modes
+from quayside.plans.calls import calls_with_item_counts
+from quayside.plans.cargo import build_fact
 from quayside.plans.code_lists import fill_texts
-from quayside.schema import CONTAINER_WEIGHT, DURATIONS, MOVEMENT_COLUMNS, PORT, YEAR, missing_flag
+from quayside.schema import CONTAINER_WEIGHT, DURATIONS, MOVEMENT_COLUMNS, PORT, YEAR, Tables, missing_flag
+from quayside.sources.scratch import materialize
 
 PLACE_AND_TIME = ("lon", "lat", "ts_atrac_epoch_s")
 HANDLING_CATEGORIES = ("carga_geral_acondicionamento", "conteiner_estado", "percurso_transporte_interiores")
 
 
-def duration_fills(rows: DataFrame, weight: str | None = None) -> Fills:
-    """The port's median for each missing duration, else the year's. A row counts `weight` times."""
-    return Fills.learn(rows, DURATIONS, medians, scope=YEAR, group=PORT, weight=weight)
+def fill_durations(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """Fill missing durations with the port's median, else the year's. A row counts `weight` times.
 
-
-def fill_durations(rows: DataFrame, fills: Fills) -> DataFrame:
-    """Fill missing durations and flag them, so that they are never mistaken for observations."""
+    Filled durations are flagged, so that they are never mistaken for observations.
+    """
     flags = {missing_flag(name): F.col(name).isNull().cast("int") for name in DURATIONS}
-    return fills.apply(rows.withColumns(flags))
+    return Fills.learn(rows, DURATIONS, medians, scope=YEAR, group=PORT, weight=weight).apply(rows.withColumns(flags))
 
 
 def fill_totals(rows: DataFrame) -> DataFrame:
@@ -30,12 +31,18 @@ def fill_totals(rows: DataFrame) -> DataFrame:
     return rows.fillna(0.0, present(rows, (CONTAINER_WEIGHT, *MOVEMENT_COLUMNS)))
 
 
-def clean_cargo(fact: DataFrame, fills: Fills | None = None) -> DataFrame:
-    """The fact with its durations, totals and commodity groups filled.
+def clean_cargo(fact: DataFrame) -> DataFrame:
+    """A stored fact with its durations, totals and commodity groups filled."""
+    return fill_texts(fill_totals(fill_durations(fact)))
+
+
+def clean_cargo_from_raw(tables: Tables) -> DataFrame:
+    """The same table straight from the raw tables.
 
-    Without `fills`, the fact is read once more to learn them.
+    A call's items share its durations, so they are filled once per call, before the cargo is joined.
     """
-    return fill_texts(fill_totals(fill_durations(fact, fills or duration_fills(fact))))
+    calls = fill_durations(materialize(calls_with_item_counts(tables)), weight="n_items")
+    return fill_texts(fill_totals(build_fact(tables, calls)))
 
 
 def fill_place_and_time(fact: DataFrame) -> DataFrame:

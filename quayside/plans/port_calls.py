@@ -1,19 +1,17 @@
 """The port-call table: cargo rolled up to one row per call, which the models start from."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.embedding.encoder import EMBEDDING, TEXT, Encoder
+from quayside.embedding.encoder import Encoder
 from quayside.functions.numbers import number_in
-from quayside.operators.columns import present
-from quayside.operators.joins import lookup_join
-from quayside.operators.vectors import mean_vector, vector_widths
+from quayside.operators.columns import in_order, present
+from quayside.operators.dedup import first_per_key
+from quayside.plans.call_vectors import CodeVectors, average_item_vectors
 from quayside.plans.calls import known_calls
-from quayside.plans.cargo import CALL_ATTRIBUTES, CARGO_CATEGORIES, CARGO_FLAGS, cargo_items
-from quayside.plans.cleaning import duration_fills, fill_durations, fill_totals
-from quayside.plans.code_lists import all_texts, code_lists_in, describe_codes, fill_texts
+from quayside.plans.cargo import CALL_ATTRIBUTES, CARGO_CATEGORIES, CARGO_FLAGS, cargo_items, gross_weight, type_cargo
+from quayside.plans.cleaning import fill_durations, fill_totals
+from quayside.plans.code_lists import describe_codes, fill_texts
 from quayside.schema import (
     CALL_ID,
     CALL_KEY,
@@ -48,14 +46,15 @@ PORT_CALL_COLUMNS = (
     *map(call_vector, TEXT_COLUMNS),
 )
 
-# The share of an item without a positive weight. It vanishes beside any real weight, and makes the
-# items of a call count equally if none has one.
-_WEIGHTLESS = 2.0**-200
-
 
 def of_heaviest_item(*columns: str) -> Column:
-    """Aggregate: a struct of one item's columns. Null weights come last, ties go to the least id."""
-    return F.min_by(F.struct(*columns), F.struct(F.col(WEIGHT).isNull(), -F.col(WEIGHT), ITEM_ID))
+    """Aggregate: a struct of the columns of a group's heaviest item."""
+    return F.min_by(F.struct(*columns), F.struct(*_heaviest_first(WEIGHT)))
+
+
+def _heaviest_first(weight: str) -> list[Column | str]:
+    """Null weights come last, and ties go to the least id."""
+    return [F.col(weight).isNull(), -F.col(weight), ITEM_ID]
 
 
 def roll_up(items: DataFrame) -> DataFrame:
@@ -77,13 +76,10 @@ def roll_up(items: DataFrame) -> DataFrame:
 def port_calls_from_fact(fact: DataFrame) -> DataFrame:
     """Roll up a stored, cleaned fact, with whichever item vectors have been attached to it."""
     texts = [name for name in TEXT_COLUMNS if item_vector(name) in fact.columns]
-    vectors = [item_vector(name) for name in texts]
-    calls = roll_up(fact.drop(*vectors))
-    if vectors:
-        width = max(vector_widths(fact, vectors).values())
-        shares = fact.select(*CALL_KEY, *_shares(), F.posexplode(F.array(*vectors)).alias("slot", EMBEDDING))
-        calls = calls.join(_mean_vectors(shares, texts, width), CALL_KEY, "left")
-    return calls.select(*present(calls, PORT_CALL_COLUMNS))
+    calls = roll_up(fact.drop(*map(item_vector, texts)))
+    if texts:
+        calls = calls.join(average_item_vectors(fact, texts), CALL_KEY, "left")
+    return in_order(calls, present(calls, PORT_CALL_COLUMNS))
 
 
 def observed_port_calls(tables: Tables, encoder: Encoder | None = None) -> DataFrame:
@@ -94,64 +90,24 @@ def observed_port_calls(tables: Tables, encoder: Encoder | None = None) -> DataF
     """
     items = cargo_items(tables)
     calls = roll_up(fill_totals(items)).join(known_calls(tables), CALL_KEY)
-    if encoder is not None:
-        calls = calls.join(call_vectors(items, tables, encoder), CALL_KEY, "left")
-    return calls
+    if encoder is None:
+        return calls
+    return calls.join(CodeVectors.of(tables, encoder).per_call(items), CALL_KEY, "left")
 
 
-def port_calls_from_raw(tables: Tables, encoder: Encoder) -> DataFrame:
-    """The same table as `port_calls_from_fact` gives, without storing anything per cargo item."""
-    calls = materialize(fill_texts(describe_codes(observed_port_calls(tables, encoder), tables)), [YEAR])
-    calls = fill_durations(calls, duration_fills(calls, weight="n_items"))
-    return calls.select(*present(calls, PORT_CALL_COLUMNS))
-
-
-def call_vectors(items: DataFrame, tables: Tables, encoder: Encoder) -> DataFrame:
-    """Per call and code list in `tables`: the mean of the items' text vectors, by gross weight.
+def port_call_categories(tables: Tables) -> DataFrame:
+    """The same calls without their sums: attributes, durations and the heaviest item's categories.
 
-    No vector is shuffled. Weights are first summed by call and code, which leaves a call at most
-    one row per entry of the code lists. Those rows move to their call and only then get vectors.
+    Copies don't change which item is heaviest. So it is picked as the raw rows are read, and the
+    other items are never shuffled.
     """
-    code_lists = code_lists_in(tables)
-    entries = _encode_entries(tables, encoder)
-    codes = F.posexplode(F.array(*(code_list.code for code_list in code_lists))).alias("slot", "code")
-    listed = entries.where(F.col("code").isNotNull()).select("slot", "code", "entry")
-    uses = lookup_join(items.select(*CALL_KEY, *_shares(), codes), listed, ["slot", "code"])
-    shares = (
-        uses.groupBy(*CALL_KEY, F.coalesce("entry", _default_entry()).alias("entry"))
-        .agg(F.sum("share").alias("share"), F.sum("weight_used").alias("weight_used"))
-        .repartition(*CALL_KEY)
-    )
-    shares = lookup_join(shares, entries.drop("code"), ["entry"], "inner")
-    return _mean_vectors(shares, [code_list.text for code_list in code_lists], encoder.width)
-
+    weighed = tables["carga"].withColumn("tonnes", gross_weight())
+    heaviest = type_cargo(first_per_key(weighed, CALL_KEY, _heaviest_first("tonnes")))
+    return heaviest.drop(ITEM_ID, *SUMMED_COLUMNS).join(known_calls(tables), CALL_KEY)
 
-def _shares() -> tuple[Column, Column]:
-    """An item's `share` in the means, and the same exactly as `weight_used`."""
-    share = F.greatest(F.col(WEIGHT).cast("double"), F.lit(_WEIGHTLESS))
-    return share.alias("share"), F.greatest(WEIGHT, F.lit(0)).alias("weight_used")
 
-
-def _default_entry() -> Column:
-    """Number of the entry that stands for all null and unknown codes of a list."""
-    return -1 - F.col("slot").cast("bigint")
-
-
-def _encode_entries(tables: Tables, encoder: Encoder) -> DataFrame:
-    """A stored, numbered `entry` with a vector for every code, and one for each list's default text."""
-    entry = F.when(F.col("code").isNull(), _default_entry()).otherwise(F.monotonically_increasing_id())
-    return materialize(encoder.encode(all_texts(tables)).select("slot", "code", entry.alias("entry"), EMBEDDING))
-
-
-def _mean_vectors(shares: DataFrame, texts: Sequence[str], width: int) -> DataFrame:
-    """One row per call from rows of `share`, `embedding` and `slot`, the place of a text column."""
-    means = shares.groupBy(*CALL_KEY, "slot").agg(
-        mean_vector(EMBEDDING, "share", width).alias("mean"), F.sum("weight_used").alias("weight_used")
-    )
-    return means.groupBy(*CALL_KEY).agg(
-        F.first("weight_used").cast("decimal(28,2)").alias("weight_used"),
-        *(
-            F.first(F.when(F.col("slot") == slot, F.col("mean")), ignorenulls=True).alias(call_vector(text))
-            for slot, text in enumerate(texts)
-        )
-    )
+def port_calls_from_raw(tables: Tables, encoder: Encoder) -> DataFrame:
+    """The same table as `port_calls_from_fact` gives, without storing anything per cargo item."""
+    calls = materialize(fill_texts(describe_codes(observed_port_calls(tables, encoder), tables)), [YEAR])
+    calls = fill_durations(calls, weight="n_items")
+    return in_order(calls, present(calls, PORT_CALL_COLUMNS))

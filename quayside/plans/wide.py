@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from quayside.operators.columns import suffix_shared_columns
-from quayside.operators.joins import fanout_join, is_small, lookup_join
+from quayside.operators.columns import in_order, suffix_shared_columns
+from quayside.operators.joins import fanout_join, lookup_join
+from quayside.operators.sizing import is_small, spread_if_small
 from quayside.schema import CALL_KEY, CONTAINER_CODE, ITEM_KEY, YEAR, Tables
 
 WIDE_TABLES = (
@@ -25,7 +26,7 @@ def join_raw_tables(tables: Tables) -> DataFrame:
     cargo, calls, durations, commodities, lines, contents = (tables[name] for name in WIDE_TABLES)
     cargo, calls = suffix_shared_columns(cargo, calls, CALL_KEY, ("_carga", "_atracacao"))
 
-    rows = fanout_join(cargo, lines, ITEM_KEY, "left")
+    rows = fanout_join(spread_if_small(cargo), lines, ITEM_KEY, "left")
     # Large call tables are joined with each other first, so that the cargo is shuffled by call only once.
     both_small = is_small(calls) and is_small(durations)
     for by_call in (calls, durations) if both_small else (fanout_join(calls, durations, CALL_KEY, "inner"),):
@@ -34,5 +35,4 @@ def join_raw_tables(tables: Tables) -> DataFrame:
     rows = lookup_join(rows, contents, [CONTAINER_CODE])
 
     sources = (cargo, calls, durations, commodities, lines, contents)
-    in_order = dict.fromkeys([YEAR, *(name for source in sources for name in source.columns)])
-    return rows.selectExpr(*(f"`{name}`" for name in in_order))
+    return in_order(rows, [YEAR, *(name for source in sources for name in source.columns)])

@@ -11,7 +11,6 @@ from quayside.plans.code_lists import describe_codes
 from quayside.plans.wide import WIDE_TABLES, join_raw_tables
 from quayside.queries.common import fact_from, sql_list, sql_number
 from quayside.schema import (
-    CALL_ID,
     COMMODITY_LISTS,
     CONTAINER_CODE,
     CONTAINER_WEIGHT,
@@ -73,7 +72,7 @@ FROM atracacao
 def call_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greatest reported number for each duration of each call, skipping outlier marks."""
     (tempos,) = load_tables(spark, data_dir, ["tempos_atracacao"]).values()
-    return greatest_durations(tempos).select(YEAR, CALL_ID, "n_rows", *DURATIONS)
+    return greatest_durations(tempos)
 
 
 CALL_DURATIONS_SQL = f"""
@@ -83,6 +82,23 @@ GROUP BY file_year, id_atracacao
 """
 
 
+def legacy_call_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each call's durations as legacy tables hold them: the greatest by text order, for reconciling with those."""
+    (tempos,) = load_tables(spark, data_dir, ["tempos_atracacao"]).values()
+    return greatest_durations(tempos, in_text_order=True)
+
+
+LEGACY_CALL_DURATIONS_SQL = f"""
+SELECT file_year, id_atracacao, n_rows, {sql_list(f"{sql_number('@')} AS @", DURATIONS)}
+FROM (
+    SELECT file_year, id_atracacao, count(*) AS n_rows,
+        {sql_list("max(replace(@, ',', '.')) FILTER (@ <> 'Valor Discrepante') AS @", DURATIONS)}
+    FROM tempos_atracacao
+    GROUP BY file_year, id_atracacao
+)
+"""
+
+
 def container_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cargo item's container lines as one commodity code and a total weight."""
     (lines,) = load_tables(spark, data_dir, ["carga_conteinerizada"]).values()

@@ -1,15 +1,14 @@
 """Vectors for the texts of cargo items and calls, from the word-vector encoder beside the raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.embedding.encoder import count_texts
 from quayside.jobs.cargo import store_clean_fact
 from quayside.jobs.embedding import fill_vector_store, store_with_vectors
 from quayside.jobs.work_units import UnitEmbedding
+from quayside.plans.call_vectors import CodeVectors
 from quayside.plans.cargo import cargo_items
 from quayside.plans.code_lists import fill_texts
-from quayside.plans.port_calls import call_vectors
 from quayside.queries.cargo import CARGO_FACT_SQL, WIDE_CARGO_JOIN_SQL, wide_cargo_join
 from quayside.queries.cleaning import CLEAN_FACT_SQL
 from quayside.queries.common import TEXT_TABLES, cargo_and_calls, fact_from, sql_list, word_encoder
@@ -98,7 +97,7 @@ JOIN (
 def weighted_call_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call's four vectors: the means of its cargo's text vectors, weighted by gross weight."""
     tables = cargo_and_calls(spark, data_dir, *TEXT_TABLES)
-    vectors = call_vectors(cargo_items(tables), tables, word_encoder(spark, data_dir))
+    vectors = CodeVectors.of(tables, word_encoder(spark, data_dir)).per_call(cargo_items(tables))
     known = vectors.join(tables["atracacao"].select(*CALL_KEY).distinct(), CALL_KEY)
     return known.select(YEAR, CALL_ID, "weight_used", *map(call_vector, TEXT_COLUMNS))
 

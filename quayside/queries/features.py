@@ -13,7 +13,7 @@ from quayside.features.store import Features, set_shapes
 from quayside.features.targets import LABEL, TARGET, list_labels
 from quayside.jobs.datasets import store_features
 from quayside.plans.calls import known_calls
-from quayside.plans.port_calls import observed_port_calls
+from quayside.plans.port_calls import observed_port_calls, port_call_categories
 from quayside.plans.splits import SPLIT, TRAIN, in_set, with_exact_split
 from quayside.queries.cargo import CALL_DURATIONS_SQL
 from quayside.queries.common import cargo_and_calls, sql_list, sql_number, word_encoder
@@ -37,7 +37,7 @@ def split_port_calls(spark: SparkSession, data_dir: str, table_names: Sequence[s
 
 def _split_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = cargo_and_calls(spark, data_dir)
-    return with_exact_split(observed_port_calls(tables), tables).select(*CALL_KEY, SPLIT, *CATEGORICAL_COLUMNS)
+    return with_exact_split(port_call_categories(tables), tables).select(*CALL_KEY, SPLIT, *CATEGORICAL_COLUMNS)
 
 
 # The statements below start from `calls`: the port-call table with `split`, and `stay` as observed.
@@ -144,7 +144,7 @@ INDICATORS_SQL = f"WITH calls AS ({_CALLS_SQL}) FROM ({_INDICATORS_SQL})"
 
 def align_new_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest year's calls, encoded by levels and port medians that were saved from earlier years."""
-    calls = observed_port_calls(cargo_and_calls(spark, data_dir, "tempos_atracacao"))
+    calls = port_call_categories(cargo_and_calls(spark, data_dir, "tempos_atracacao"))
     calls = materialize(calls.select(*CALL_KEY, PORT, STAY, *CATEGORICAL_COLUMNS))
     (latest,) = calls.agg(F.max(YEAR)).first()
     earlier, new = calls.where(F.col(YEAR) < latest), calls.where(F.col(YEAR) == latest).drop(STAY)

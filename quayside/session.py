@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -20,8 +20,9 @@ WHOLE_FILE_BYTES = "spark.quayside.wholeFileBytes"
 _SESSION_SETTINGS = {
     # Recording the Python call site of every expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One job here generates more classes than the default cache holds.
+    # One job here generates more classes than the default cache holds, and most recur in the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -64,6 +65,11 @@ def side_by_side(
             pool.shutdown(cancel_futures=True)
 
 
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps side by side and return their results."""
+    return side_by_side(spark, lambda step: step(), steps)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows, such as a job's report, as a table whose size Spark knows."""
     schema = StructType.fromDDL(ddl)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.errors import MissingInputError, require_columns
-from quayside.operators.columns import append_by_name
+from quayside.operators.columns import append_by_name, in_order
 from quayside.schema import RAW_TABLES, YEAR, Tables, raw_schema
 from quayside.session import side_by_side
 from quayside.sources import files
@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     if not files.exists(spark, f"{path}/{_SCHEMA}"):
         return spark.read.parquet(path)
     schema = StructType.fromJson(files.read_json(spark, f"{path}/{_SCHEMA}"))
-    return spark.read.schema(schema).parquet(path).to(schema)
+    return in_order(spark.read.schema(schema).parquet(path), schema.names)
 
 
 def save_schema(table: DataFrame, path: str) -> None:

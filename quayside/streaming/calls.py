@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.models.duration_model import DurationModel
 from quayside.models.metrics import PREDICTION
-from quayside.operators.columns import append_by_name
-from quayside.plans.calls import type_calls, type_durations
+from quayside.plans.calls import timed_calls
 from quayside.schema import CALL_ID, CALL_KEY, DURATIONS, PORT, YEAR
 from quayside.sources.keyed_table import KeyedTable
 from quayside.streaming.arrivals import Progress, append_batch
@@ -20,25 +19,14 @@ def timed_calls_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def match_calls_and_durations(
-    atracacao: DataFrame, tempos: DataFrame, timed_calls: KeyedTable, progress: Progress
+    atracacao: DataFrame, tempos: DataFrame, table: KeyedTable, progress: Progress
 ) -> StreamingQuery:
     """Keep a table of calls with their greatest durations current, from two raw feeds in any order.
 
-    Both feeds go into one aggregation, whose state is a single row per call. Early durations wait
-    there until their call arrives, and a later correction updates the stored call.
+    The state is a single row per call. Early durations wait there until their call arrives, and a
+    later correction updates the stored call.
     """
-    calls = type_calls(atracacao).select(*CALL_KEY, F.struct(PORT, "ts_atrac").alias("call"))
-    matched = (
-        append_by_name([calls, type_durations(tempos)])
-        .groupBy(*CALL_KEY)
-        .agg(
-            F.max("call").alias("call"),
-            F.count_if(F.col("call").isNull()).alias("n_duration_rows"),
-            *(F.max(name).alias(name) for name in DURATIONS),
-        )
-        .where(F.col("call").isNotNull())
-    )
-    return progress.start(matched.select("*", "call.*"), timed_calls.upsert, "update")
+    return progress.start(timed_calls(atracacao, tempos), table.upsert, "update")
 
 
 def score_continuously(calls: DataFrame, model_folder: str, path: str, progress: Progress) -> StreamingQuery:

@@ -1,6 +1,8 @@
-"""Comparing a DataFrame with what DuckDB makes of a statement over the same tables."""
+"""Comparing results with what DuckDB makes of a statement, and looking at plans and written files."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -48,6 +50,17 @@ def assert_same_rows(actual: DataFrame, expected: list[tuple], element_error: fl
             assert _is_close(row[at], wanted[at], error), f"{actual.columns[at]}: {row[at]!r} != {wanted[at]!r} in {row}"
 
 
+def plan_of(table: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """When each file was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def _is_close(value, wanted, error: float) -> bool:
     if value == wanted:
         return True
