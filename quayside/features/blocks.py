@@ -80,16 +80,16 @@ class BlockEncoder:
         return cls([name for name in NUMERIC_FEATURES if name in columns], *learned)
 
     @property
-    def base_names(self) -> list[str]:
-        """What each position of the base block means."""
-        routes = [call_vector(text) for text in ROUTE_COLUMNS]
-        elements = [name for route in routes for name in element_names(route, self.widths.get(route, 0))]
-        return [*self.numeric, *self.categories.feature_names, *elements]
+    def feature_names(self) -> dict[str, list[str]]:
+        """What each position of each block means."""
+        vectors = map(call_vector, TEXT_COLUMNS)
+        commodity, container, origin, destination = (element_names(name, self.widths.get(name, 0)) for name in vectors)
+        base = [*self.numeric, *self.categories.feature_names, *origin, *destination]
+        return {BASE: base, COMMODITY: commodity, CONTAINER: container}
 
     @property
     def block_widths(self) -> dict[str, int]:
-        commodity, container = (self.widths.get(call_vector(text), 0) for text in GROUP_COLUMNS)
-        return {BASE: len(self.base_names), COMMODITY: commodity, CONTAINER: container}
+        return {block: len(names) for block, names in self.feature_names.items()}
 
     def transform(self, calls: DataFrame) -> DataFrame:
         """Add the three blocks. The base block holds measures, indicators and both route vectors."""

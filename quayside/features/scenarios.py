@@ -7,12 +7,11 @@ from quayside.features.blocks import BASE, COMMODITY, CONTAINER
 from quayside.features.scaling import Scaler
 from quayside.plans.splits import TRAIN, in_set
 
-SCALED_BASE = "x_base_scaled"
 SCENARIOS = {
-    "C1": (SCALED_BASE,),
-    "C2": (SCALED_BASE, COMMODITY),
-    "C3": (SCALED_BASE, CONTAINER),
-    "C4": (SCALED_BASE, COMMODITY, CONTAINER),
+    "C1": (BASE,),
+    "C2": (BASE, COMMODITY),
+    "C3": (BASE, CONTAINER),
+    "C4": (BASE, COMMODITY, CONTAINER),
 }
 ALL_BLOCKS = "C4"
 
@@ -23,7 +22,8 @@ def fit_base_scaler(features: DataFrame) -> Scaler:
 
 
 def with_scaled_base(features: DataFrame, scaler: Scaler) -> DataFrame:
-    return features.withColumn(SCALED_BASE, scaler.scale(F.col(BASE)))
+    """Standardise the base block. The commodity and container vectors are never scaled."""
+    return features.withColumn(BASE, scaler.scale(F.col(BASE)))
 
 
 def scenario_features(scenario: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.columns import append_by_name
-from quayside.operators.inference import infer_types
+from quayside.operators.inference import infer_types, with_inferred_types
 from quayside.schema import YEAR, YEARLY_TABLES, Tables
 from quayside.session import side_by_side
 from quayside.sources.deliveries import Deliveries
@@ -36,6 +36,12 @@ def ingest_code_lists(spark: SparkSession, raw_folder: str, output_folder: str)
     return dict(zip(lists, side_by_side(spark, store, lists)))
 
 
+def load_with_inferred_types(spark: SparkSession, raw_folder: str, table: str) -> DataFrame:
+    """All years of a delivered table, with the columns that hold only plain numbers loaded as numbers."""
+    deliveries = Deliveries(spark, raw_folder)
+    return with_inferred_types(deliveries.as_text(table, deliveries.years()))
+
+
 def delivered_types(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The type that all values of each delivered file's columns allow, per table and year."""
     deliveries = Deliveries(spark, raw_folder)

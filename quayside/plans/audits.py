@@ -19,6 +19,7 @@ from quayside.schema import (
     ITEM_ID,
     MOVEMENT_TABLES,
     OUTLIER_MARK,
+    PORT,
     WEIGHT,
     YEAR,
     YEARLY_TABLES,
@@ -43,6 +44,12 @@ NUMERIC_TEXT = {
     **dict.fromkeys(MOVEMENT_TABLES, ("valor_movimentado",)),
 }
 
+# The durations that are sums of others.
+DURATION_PARTS = {
+    "t_atracado": ("t_espera_inicio_op", "t_operacao", "t_espera_desatracacao"),
+    "t_estadia": ("t_espera_atracacao", "t_atracado"),
+}
+
 _AUDITED = ["table_name", "column_name", YEAR]
 
 
@@ -135,9 +142,10 @@ def duration_conflicts(tempos: DataFrame) -> DataFrame:
     greatest number.
     """
     reported_again = tempos.groupBy(*CALL_KEY).count().where(F.col("count") > 1)
-    reports = lookup_join(tempos, reported_again, CALL_KEY, "inner").unpivot(CALL_KEY, list(DURATIONS), "target", "text")
     return (
-        reports.withColumn("number", number_in("text"))
+        lookup_join(tempos, reported_again, CALL_KEY, "inner")
+        .unpivot(CALL_KEY, list(DURATIONS), "target", "text")
+        .withColumn("number", number_in("text"))
         .groupBy(YEAR, CALL_ID, "target")
         .agg(
             F.count_distinct("number").alias("n_values"),
@@ -148,3 +156,13 @@ def duration_conflicts(tempos: DataFrame) -> DataFrame:
         .where(F.col("n_values") > 1)
         .withColumn("differs", ~F.col("legacy_value").eqNullSafe(F.col("greatest_value")))
     )
+
+
+def inconsistent_durations(calls: DataFrame, tolerance: float = 0.02) -> DataFrame:
+    """The durations of a call that differ from the sum of their parts by more than `tolerance` hours."""
+    checks = (
+        F.struct(F.lit(total).alias("target"), F.col(total).alias("reported"), sum(map(F.col, parts)).alias("of_parts"))
+        for total, parts in DURATION_PARTS.items()
+    )
+    compared = calls.select(YEAR, CALL_ID, PORT, F.inline(F.array(*checks)))
+    return compared.where(F.abs(F.col("reported") - F.col("of_parts")) > tolerance)

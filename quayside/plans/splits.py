@@ -1,6 +1,6 @@
 """Dividing port calls into training, validation and test sets."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import whole_quotient
@@ -50,5 +50,12 @@ def with_exact_split(calls: DataFrame, tables: Tables, seed: int = SEED) -> Data
     return calls.join(split_exactly(calls_with_cargo(tables), seed).select(*CALL_KEY, SPLIT), CALL_KEY)
 
 
+def leaking_calls(split_calls: DataFrame) -> DataFrame:
+    """The held-out calls of which another delivery is a training call, with the first `train_year`."""
+    train_year = F.min(F.when(in_set(TRAIN), F.col(YEAR))).over(Window.partitionBy(CALL_ID))
+    marked = split_calls.select(YEAR, CALL_ID, SPLIT, train_year.alias("train_year"))
+    return marked.where(~in_set(TRAIN) & F.col("train_year").isNotNull())
+
+
 def _split_at(place: Column, n_train: Column | int, n_validation: Column | int) -> Column:
     return F.when(place <= n_train, TRAIN).when(place <= n_train + n_validation, VALIDATION).otherwise(TEST)

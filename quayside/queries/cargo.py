@@ -144,7 +144,8 @@ def _label_sql(facility_list: str) -> str:
     code, *details = FACILITY_LISTS[facility_list]
     return f"""ifnull((
         SELECT array_to_string(
-            [part FOR part IN [{sql_list("trim(@, ' ')", details)}] IF part NOT IN ('', '-', 'Não se aplica', 'n/a')], ', '
+            [part FOR part IN [{sql_list("trim(@, ' ')", details)}] IF part NOT IN ('', '-', 'Não se aplica', 'n/a')],
+            ', '
         )
         FROM {facility_list} AS facility WHERE facility.{code} = carga.{code}
     ), '') AS {code}"""

@@ -33,8 +33,9 @@ def _filled_sql(source: str, columns: Sequence[str], statistic: str) -> str:
 def _counted_fill_sql(columns: Sequence[str], statistic: str) -> str:
     """The fact's columns after filling, with the number of nulls that each row has lost."""
     n_null = sql_list("(@ IS NULL)::INT", columns, " + ")
-    source = f"SELECT file_year, id_carga, porto_atracacao, {', '.join(columns)}, {n_null} AS n_null FROM ({CARGO_FACT_SQL})"
-    return f"SELECT * EXCLUDE (n_null), n_null - ({n_null}) AS n_filled FROM ({_filled_sql(source, columns, statistic)})"
+    kept = ", ".join((YEAR, ITEM_ID, PORT, *columns))
+    filled = _filled_sql(f"SELECT {kept}, {n_null} AS n_null FROM ({CARGO_FACT_SQL})", columns, statistic)
+    return f"SELECT * EXCLUDE (n_null), n_null - ({n_null}) AS n_filled FROM ({filled})"
 
 
 def clean_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,5 +73,6 @@ def impute_cargo_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FILLED_HANDLING_SQL = _counted_fill_sql(
-    HANDLING_CATEGORIES, "list_min([{'rank': -seen.value::BIGINT, 'text': seen.key} FOR seen IN map_entries(histogram(@))]).text"
+    HANDLING_CATEGORIES,
+    "list_min([{'rank': -seen.value::BIGINT, 'text': seen.key} FOR seen IN map_entries(histogram(@))]).text",
 )

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.embedding.encoder import count_texts
+from quayside.embedding.encoder import count_texts, embed_columns
 from quayside.jobs.cargo import store_clean_fact
 from quayside.jobs.embedding import fill_vector_store, store_with_vectors
 from quayside.jobs.work_units import UnitEmbedding
+from quayside.operators.columns import in_order
+from quayside.operators.vectors import expand_vectors
 from quayside.plans.call_vectors import CodeVectors
 from quayside.plans.cargo import cargo_items
 from quayside.plans.code_lists import fill_texts
@@ -62,6 +64,20 @@ JOIN ({encoded_sql("FROM cells")}) USING (source_text)
 """
 
 
+def embed_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact row's commodity group with its vector beside it, for use without a vector store."""
+    groups = fill_texts(fact_from(spark, data_dir, "mercadoria")).select(YEAR, ITEM_ID, "grupo_mercadoria")
+    names = {"grupo_mercadoria": "grupo_mercadoria_embedding"}
+    return embed_columns(materialize(groups), names, word_encoder(spark, data_dir))
+
+
+COMMODITY_VECTORS_SQL = f"""
+WITH cells AS (FROM ({_TEXT_CELLS_SQL}) WHERE text_column = 'grupo_mercadoria')
+SELECT file_year, id_carga, source_text AS grupo_mercadoria, embedding AS grupo_mercadoria_embedding
+FROM cells JOIN ({encoded_sql("FROM cells")}) USING (source_text)
+"""
+
+
 def embed_side_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector store after embedding the fact's four text columns: a row per item and column."""
     store = VectorStore(spark, scratch_folder(spark, "vectors"))
@@ -87,7 +103,8 @@ def fact_with_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 FACT_WITH_VECTORS_SQL = f"""
 SELECT * FROM ({CLEAN_FACT_SQL})
 JOIN (
-    SELECT file_year, id_carga, {sql_list("any_value(embedding) FILTER (text_column = '@') AS @_embedding", TEXT_COLUMNS)}
+    SELECT file_year, id_carga,
+        {sql_list("any_value(embedding) FILTER (text_column = '@') AS @_embedding", TEXT_COLUMNS)}
     FROM ({ITEM_VECTORS_SQL})
     GROUP BY file_year, id_carga
 ) USING (file_year, id_carga)
@@ -96,10 +113,14 @@ JOIN (
 
 def weighted_call_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call's four vectors: the means of its cargo's text vectors, weighted by gross weight."""
-    tables = cargo_and_calls(spark, data_dir, *TEXT_TABLES)
+    return _call_vectors(spark, data_dir, *TEXT_TABLES)
+
+
+def _call_vectors(spark: SparkSession, data_dir: str, *text_tables: str) -> DataFrame:
+    tables = cargo_and_calls(spark, data_dir, *text_tables)
     vectors = CodeVectors.of(tables, word_encoder(spark, data_dir)).per_call(cargo_items(tables))
     known = vectors.join(tables["atracacao"].select(*CALL_KEY).distinct(), CALL_KEY)
-    return known.select(YEAR, CALL_ID, "weight_used", *map(call_vector, TEXT_COLUMNS))
+    return in_order(known, [YEAR, *known.columns])
 
 
 CALL_VECTORS_SQL = f"""
@@ -125,6 +146,20 @@ GROUP BY ALL
 """
 
 
+def expand_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each call's commodity vector as one column per element, for tools that can't read arrays."""
+    vectors = _call_vectors(spark, data_dir, "mercadoria").drop("weight_used")
+    return expand_vectors(materialize(vectors), list(map(call_vector, TEXT_COLUMNS)))
+
+
+_ELEMENTS_SQL = ", ".join(f"vector[{at + 1}] AS grupo_mercadoria_embedding_peso_{at}" for at in range(32))
+
+EXPANDED_VECTORS_SQL = f"""
+SELECT file_year, id_atracacao, {_ELEMENTS_SQL}
+FROM (SELECT *, grupo_mercadoria_embedding_peso AS vector FROM ({CALL_VECTORS_SQL}))
+"""
+
+
 def wide_join_embed_resume(spark: SparkSession, data_dir: str, pause_after_unit: int = 20) -> DataFrame:
     """The uncleaned join with its commodity vector, embedded in 50 work units with a pause between.
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.features.blocks import NUMERIC_FEATURES, BlockEncoder, as_features
+from quayside.features.blocks import BASE, NUMERIC_FEATURES, BlockEncoder, as_features
 from quayside.features.one_hot import CATEGORICAL_COLUMNS, OneHotEncoder, vocabulary
 from quayside.features.port_encoding import PORT_ENCODED, PortEncoder
-from quayside.features.scenarios import SCALED_BASE, fit_base_scaler, list_scenarios, with_scaled_base
+from quayside.features.scenarios import fit_base_scaler, list_scenarios, with_scaled_base
 from quayside.features.store import Features, set_shapes
 from quayside.features.targets import LABEL, TARGET, list_labels
 from quayside.jobs.datasets import store_features
@@ -174,8 +174,8 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURE_BLOCKS_SQL = f"""
 WITH calls AS ({_CALLS_SQL})
 SELECT file_year, id_atracacao, calls.split,
-    [{sql_list("measures.@", NUMERIC_FEATURES)}] || indicators::FLOAT[] || origem_embedding_peso || destino_embedding_peso
-        AS x_base,
+    [{sql_list("measures.@", NUMERIC_FEATURES)}] || indicators::FLOAT[]
+        || origem_embedding_peso || destino_embedding_peso AS x_base,
     grupo_mercadoria_embedding_peso AS x_merc, grupo_mercadoria_conteinerizada_embedding_peso AS x_cont,
     {sql_list("if(@_missing = 0, @, NULL)::FLOAT AS @", DURATIONS)}
 FROM calls
@@ -212,13 +212,14 @@ def _scaled_features(spark: SparkSession, data_dir: str, table_names: Sequence[s
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call's base block, standardised by the training calls' means and population deviations."""
     scaled = _scaled_features(spark, data_dir, (*YEARLY_TABLES, *FACILITY_LISTS))
-    return scaled.select(YEAR, CALL_ID, SPLIT, SCALED_BASE)
+    return scaled.select(YEAR, CALL_ID, SPLIT, F.col(BASE).alias("x_base_scaled"))
 
 
 _SCALED_SQL = f"""
 WITH blocks AS ({FEATURE_BLOCKS_SQL}),
 cells AS (
-    SELECT file_year, id_atracacao, split, unnest(x_base)::DOUBLE AS x, generate_subscripts(x_base, 1) AS place FROM blocks
+    SELECT file_year, id_atracacao, split, unnest(x_base)::DOUBLE AS x, generate_subscripts(x_base, 1) AS place
+    FROM blocks
 ),
 moments AS (
     SELECT place, avg(x) AS mean, if(min(x) < max(x), stddev_pop(x), 1) AS deviation

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.jobs.cargo import quarantine
 from quayside.plans import audits
+from quayside.plans.calls import known_calls
 from quayside.plans.validation import late_cargo
 from quayside.queries.cargo import CALL_DURATIONS_SQL, CALLS_TYPED_SQL, CARGO_NUMBERS_SQL
 from quayside.queries.common import cargo_and_calls, sql_number
@@ -28,7 +29,8 @@ SELECT file_year, id_carga,
     id_atracacao::VARCHAR AS raw_value
 FROM carga ANTI JOIN atracacao USING (file_year, id_atracacao)
 UNION
-SELECT file_year, id_carga, 'bad_weight', vl_peso_carga_bruta FROM carga WHERE ({sql_number("vl_peso_carga_bruta")}) IS NULL
+SELECT file_year, id_carga, 'bad_weight', vl_peso_carga_bruta
+FROM carga WHERE ({sql_number("vl_peso_carga_bruta")}) IS NULL
 UNION
 SELECT file_year, id_carga, 'unknown_commodity', cd_mercadoria FROM carga ANTI JOIN mercadoria USING (cd_mercadoria)
 UNION
@@ -47,7 +49,8 @@ LATE_CARGO_SQL = f"""
 SELECT late.file_year, late.id_carga, late.id_atracacao, berth.file_year AS call_year,
     porto_atracacao, ts_atrac, t_estadia, vl_peso_carga_bruta
 FROM (
-    FROM (SELECT DISTINCT file_year, id_carga, id_atracacao FROM carga ANTI JOIN atracacao USING (file_year, id_atracacao))
+    FROM (SELECT DISTINCT file_year, id_carga, id_atracacao FROM carga)
+    ANTI JOIN atracacao USING (file_year, id_atracacao)
     JOIN ({CARGO_NUMBERS_SQL}) USING (file_year, id_carga)
 ) AS late
 ASOF JOIN (FROM ({CALLS_TYPED_SQL}) LEFT JOIN ({CALL_DURATIONS_SQL}) USING (file_year, id_atracacao)) AS berth
@@ -77,6 +80,22 @@ WHERE n_values > 1
 """
 
 
+def duration_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stays and berth times that aren't the sum of their parts, and so are doubtful as labels."""
+    return audits.inconsistent_durations(known_calls(load_tables(spark, data_dir, ["atracacao", "tempos_atracacao"])))
+
+
+INCONSISTENT_DURATIONS_SQL = f"""
+FROM (
+    SELECT file_year, id_atracacao, porto_atracacao, unnest(['t_atracado', 't_estadia']) AS target,
+        unnest([t_atracado, t_estadia]) AS reported,
+        unnest([t_espera_inicio_op + t_operacao + t_espera_desatracacao, t_espera_atracacao + t_atracado]) AS of_parts
+    FROM ({CALLS_TYPED_SQL}) JOIN ({CALL_DURATIONS_SQL}) USING (file_year, id_atracacao)
+)
+WHERE abs(reported - of_parts) > 0.02
+"""
+
+
 def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the ten foreign keys and each year: the rows that find their match and those that don't."""
     return audits.join_losses(load_tables(spark, data_dir))

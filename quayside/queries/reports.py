@@ -7,7 +7,7 @@ from quayside.plans import reports
 from quayside.plans.calls import known_calls
 from quayside.queries.cargo import CALL_DURATIONS_SQL, CALLS_TYPED_SQL, CARGO_FACT_SQL
 from quayside.queries.common import fact_from, sql_list, sql_number
-from quayside.schema import FACILITY_LISTS, MOVEMENT_COLUMNS, MOVEMENT_TABLES, PORT, YEAR
+from quayside.schema import FACILITY_LISTS, MOVEMENT_COLUMNS, MOVEMENT_TABLES
 from quayside.sources.delimited import export_decimal_comma, read_delimited
 from quayside.sources.parquet import load_tables
 from quayside.sources.scratch import scratch_folder
@@ -29,7 +29,7 @@ GROUP BY 1, 2, 3
 
 def exported_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """The throughput report as a spreadsheet sees it: exported with decimal commas, read back as text."""
-    report = port_commodity_throughput(spark, data_dir).select(YEAR, PORT, "grupo_mercadoria", "n_items", "weight_total")
+    report = port_commodity_throughput(spark, data_dir).drop("n_calls", "teu_total")
     path = f"{scratch_folder(spark, 'export')}/throughput"
     if export_decimal_comma(report, path):
         return read_delimited(spark, path, report.columns)
@@ -51,8 +51,10 @@ def port_monthly_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MONTHLY_DURATIONS_SQL = f"""
 SELECT porto_atracacao, file_year, mes_num, count(*) AS n_calls,
-    count(t_espera_atracacao) AS n_wait, avg(t_espera_atracacao) AS mean_wait, median(t_espera_atracacao) AS median_wait,
-    count(t_estadia) AS n_stay, avg(t_estadia) AS mean_stay, median(t_estadia) AS median_stay, max(t_estadia) AS max_stay
+    count(t_espera_atracacao) AS n_wait, avg(t_espera_atracacao) AS mean_wait,
+    median(t_espera_atracacao) AS median_wait,
+    count(t_estadia) AS n_stay, avg(t_estadia) AS mean_stay, median(t_estadia) AS median_stay,
+    max(t_estadia) AS max_stay
 FROM ({CALLS_TYPED_SQL}) LEFT JOIN ({CALL_DURATIONS_SQL}) USING (file_year, id_atracacao)
 GROUP BY 1, 2, 3
 """

@@ -14,8 +14,8 @@ from quayside.streaming.arrivals import Progress, append_batch
 
 def timed_calls_table(spark: SparkSession, path: str) -> KeyedTable:
     durations = ", ".join(f"{name} double" for name in DURATIONS)
-    columns = f"{YEAR} int, {CALL_ID} bigint, {PORT} string, ts_atrac timestamp_ntz, n_duration_rows bigint, {durations}"
-    return KeyedTable(spark, path, columns, CALL_KEY)
+    columns = f"{YEAR} int, {CALL_ID} bigint, {PORT} string, ts_atrac timestamp_ntz, n_duration_rows bigint"
+    return KeyedTable(spark, path, f"{columns}, {durations}", CALL_KEY)
 
 
 def match_calls_and_durations(

@@ -47,7 +47,7 @@ def assert_same_rows(actual: DataFrame, expected: list[tuple], element_error: fl
     for row, wanted in zip(sorted(rows, key=order), sorted(expected, key=order)):
         for at, kind in enumerate(kinds):
             error = element_error if "float" in kind else 1e-9
-            assert _is_close(row[at], wanted[at], error), f"{actual.columns[at]}: {row[at]!r} != {wanted[at]!r} in {row}"
+            assert _is_close(row[at], wanted[at], error), f"{actual.columns[at]} should be {wanted[at]!r} in {row}"
 
 
 def plan_of(table: DataFrame) -> str:

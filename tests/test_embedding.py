@@ -50,7 +50,8 @@ def test_any_model_sees_each_text_once_in_small_batches(spark):
         return np.array([[len(text), len(texts) <= 4] for text in texts])
 
     texts = ["x" * (number % 100) for number in range(1000)]
-    assert vectors_of(spark, ModelEncoder(lambda: model, 2, batch_size=4), texts) == {each: [len(each), 1] for each in texts}
+    vectors = vectors_of(spark, ModelEncoder(lambda: model, 2, batch_size=4), texts)
+    assert vectors == {each: [len(each), 1] for each in texts}
     assert n_encoded.value == 100
 
 
@@ -70,7 +71,8 @@ def test_an_onnx_model_is_mean_pooled_without_padding(spark, tmp_path):
 
 def test_mean_vectors_skip_nulls_and_expand_to_columns(spark):
     rows = [(1, [1.0, 5.0], 1), (1, [3.0, 5.0], 3), (1, None, 9), (2, None, 1)]
-    means = local_table(spark, rows, "key int, v array<float>, w int").groupBy("key").agg(mean_vector("v", "w", 2).alias("v"))
+    table = local_table(spark, rows, "key int, v array<float>, w int")
+    means = table.groupBy("key").agg(mean_vector("v", "w", 2).alias("v"))
     expanded = expand_vectors(means, ["v", "absent"])
     assert (expanded.columns, sorted(expanded.collect())) == (["key", "v_0", "v_1"], [(1, 2.5, 5.0), (2, None, None)])
 

@@ -41,7 +41,7 @@ def test_stored_features_use_the_columns_that_exist_and_observed_labels_only(spa
     Features.prepare(calls).save(str(tmp_path))
     features = Features.load(spark, str(tmp_path))
     routes = ["origem_embedding_peso_0", "origem_embedding_peso_1"]
-    assert features.encoder.base_names == ["teu", "porto_encoded", "uf_Alfa", "uf_Beta", *routes]
+    assert features.encoder.feature_names["x_base"] == ["teu", "porto_encoded", "uf_Alfa", "uf_Beta", *routes]
     assert features.rows.orderBy("id_atracacao").select(*BLOCKS, *features.targets).collect() == [
         ([2, 2, 0, 1, 1, 2], [], [], 1),
         ([0, 2, 1, 0, 0, 0], [], [], 3),

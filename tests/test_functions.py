@@ -84,7 +84,8 @@ def test_timestamps(evaluate):
     expected = {
         " 5/3/2019 7:08:09 ": datetime(2019, 3, 5, 7, 8, 9),
         "10/10/1582 00:00:00": datetime(1582, 10, 10),
-        **dict.fromkeys(["31/02/2019 00:00:00", "05/03/2019", "1/1/2019 1:1:60", "1/1/2019 1:1:1\n", "2019-03-05 1:1:1"]),
+        **dict.fromkeys(["31/02/2019 00:00:00", "05/03/2019", "1/1/2019 1:1:60"]),
+        **dict.fromkeys(["1/1/2019 1:1:1\n", "2019-03-05 1:1:1"]),
     }
     assert evaluate(temporal.parse_timestamp, expected) == expected
 

@@ -24,7 +24,8 @@ def test_a_failing_year_keeps_its_output_and_does_not_stop_the_others(spark, raw
     awkward.write_text(raw_dir / "2019" / "2019carga_rio.txt", YEARLY_TABLES["carga_rio"], [("12x", "1")])
     report = cargo.refresh_years(spark, str(raw_dir), str(fact), [2019, 2020, 2030]).collect()
 
-    assert [(row.status, row.n_items is None) for row in report] == [("failed", True), ("built", False), ("missing", True)]
+    assert [row.status for row in report] == ["failed", "built", "missing"]
+    assert [row.n_items is None for row in report] == [True, False, True]
     assert files_under(fact / "file_year=2019") == earlier
     assert read_table(spark, str(fact)).count() == built.n_items + report[1].n_items
 

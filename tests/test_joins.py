@@ -14,7 +14,8 @@ from tests.compare import plan_of
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have key 0, and a third have none."""
-    return local_table(spark, [((0, None, number)[number % 3], number) for number in range(1200)], "key int, number int")
+    rows = [((0, None, number)[number % 3], number) for number in range(1200)]
+    return local_table(spark, rows, "key int, number int")
 
 
 def test_small_lookups_are_broadcast(spark, skewed):
@@ -54,7 +55,8 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, skewed, as_if_large):
 def test_fanout_with_hot_keys_on_both_sides_equals_a_plain_join(spark, skewed, as_if_large, how):
     many, copies = [(0, number) for number in range(50)], [(2, -1)] * 200
     right = local_table(spark, [*many, *copies, (5, 1), *[(None, 3)] * 100], "key int, other int")
-    assert Counter(fanout_join(skewed, right, ["key"], how).collect()) == Counter(skewed.join(right, "key", how).collect())
+    joined = fanout_join(skewed, right, ["key"], how)
+    assert Counter(joined.collect()) == Counter(skewed.join(right, "key", how).collect())
 
 
 def test_group_lookup_matches_null_keys(skewed, as_if_large):

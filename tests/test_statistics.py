@@ -55,7 +55,8 @@ def test_modes_break_ties_in_code_point_order(spark):
 def test_the_second_step_sees_what_the_first_has_filled(spark, weight):
     hours = [("A", 1.0), ("A", None), ("A", None), ("B", 10.0), ("B", 20.0), ("C", None), (None, None)]
     rows = [*((2020, port, value) for port, value in hours), (2021, "A", None)]
-    table = local_table(spark, [(*row, 1, at) for at, row in enumerate(rows)], "year int, port string, x double, n int, at int")
+    numbered = [(*row, 1, at) for at, row in enumerate(rows)]
+    table = local_table(spark, numbered, "year int, port string, x double, n int, at int")
     filled = Fills.learn(table, ["x"], medians, "year", "port", weight).apply(table, "n_filled").orderBy("at").collect()
     assert [row.x for row in filled] == [1, 1, 1, 10, 20, 1, 1, None]
     assert [row.n_filled for row in filled] == [0, 1, 1, 0, 0, 1, 1, 0]

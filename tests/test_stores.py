@@ -1,3 +1,4 @@
+from collections import Counter
 from unittest.mock import Mock
 
 import pytest
@@ -53,7 +54,7 @@ def test_keyed_table_equals_a_dictionary_and_merges_few_versions(spark, tmp_path
     for changes in [{1: "a", None: "b"}, {1: None, 2: "c"}, {None: "d"}, {}, {2: "e"}]:
         table.upsert(local_table(spark, changes.items(), COLUMNS))
         expected |= changes
-        assert sorted(table.read().collect(), key=str) == sorted(local_table(spark, expected.items(), COLUMNS).collect(), key=str)
+        assert Counter(table.read().collect()) == Counter(expected.items())
         assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 2
 
 

@@ -52,7 +52,9 @@ def test_cargo_vectors(spark, tables, play, awkward_dir, tmp_path):
     play(lambda feed, progress: cargo.embed_continuously(feed, lists, encoder, f"{tmp_path}/out", progress), "carga")
     stored = read_appended(spark, f"{tmp_path}/out")
     assert stored.count() == tables["carga"].distinct().count()
-    expected = f"SELECT id_carga, file_year, embedding AS origem_embedding FROM ({ITEM_VECTORS_SQL}) WHERE text_column = 'origem'"
+    expected = f"""
+    SELECT id_carga, file_year, embedding AS origem_embedding FROM ({ITEM_VECTORS_SQL}) WHERE text_column = 'origem'
+    """
     assert_matches_sql(stored.join(build_fact(tables), ITEM_KEY, "left_semi"), expected, awkward_dir)
 
 
