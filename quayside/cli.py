@@ -41,7 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all stages from raw text files to predicted stays, resuming an earlier run."""
-    _show(EndToEnd(spark, args.raw, args.output, _encoder(spark, args), args.max_rounds).run(args.last_stage))
+    job = EndToEnd(spark, args.raw, args.output, _encoder(spark, args), args.max_rounds)
+    _show(job.run(args.last_stage, args.redo))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -53,7 +54,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild years of the cargo fact from raw text files."""
     report = cargo.refresh_years(spark, args.raw, args.output, args.years or Deliveries(spark, args.raw).years())
-    _show(report)
+    _show(cargo.with_stored_sizes(report, args.output))
     return 0 if report.where(report.status != cargo.BUILT).isEmpty() else 1
 
 
@@ -124,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     encoders.add_argument("--sentence-model", help="name or folder of a sentence-transformers model")
     run.add_argument("--width", type=int, required=True, help="length of the encoder's vectors")
     run.add_argument("--last-stage", choices=STAGES, default="predict_stay")
+    run.add_argument("--redo", choices=STAGES, help="compute this stage anew, and all that depend on it")
 
     for command in (_ingest, _refresh):
         add(command, "raw", "output").add_argument("--years", type=int, nargs="+", help="default: all delivered")

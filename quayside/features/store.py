@@ -46,7 +46,8 @@ class Features:
         spark = self.rows.sparkSession
         stored = write_table(self.rows, f"{folder}/rows", [SPLIT])
         self.encoder.save(spark, f"{folder}/encoder")
-        files.mark_finished(spark, f"{folder}/rows", features=self.encoder.feature_names, targets=self.targets)
+        files.write_json(spark, f"{folder}/names.json", self.encoder.feature_names | {"targets": self.targets})
+        files.mark_finished(spark, f"{folder}/rows")
         return Features(stored, self.encoder)
 
     @classmethod

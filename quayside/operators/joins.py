@@ -52,16 +52,18 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     keys_from: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows`, where any key may be hot, to a `lookup` that has few rows per key.
 
     A small lookup is broadcast. A large one is shuffled, with the hot keys salted. `how` is 'left'
     or 'inner'. `keys_from` is a table with much the same keys as `rows` that is cheaper to scan.
+    `spread_by` names columns that tell a key's rows apart; by default all are used, and so read.
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot = find_hot_keys(rows if keys_from is None else keys_from, keys)
-    return _salted_join(rows, lookup, keys, how, hot_left=hot)
+    return _salted_join(rows, lookup, keys, how, hot, spread_by=spread_by)
 
 
 def group_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -87,21 +89,23 @@ def _salted_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str,
-    hot_left: DataFrame | None = None,
+    hot_left: DataFrame | None,
     hot_right: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """The rows of a plain inner or left join, with each side's hot keys spread over many tasks."""
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     salts = []
     if hot_left is not None:
-        left, right = _deal(left, hot_left, keys, "_left_salt"), _copy(right, hot_left, keys, "_left_salt")
-        right = right.drop("_slices")
+        left = _deal(left, hot_left, keys, "_left_salt", spread_by or left.columns)
+        right = _copy(right, hot_left, keys, "_left_salt").drop("_slices")
         salts.append("_left_salt")
     if hot_right is None:
         return left.join(right, [*keys, *salts], how).drop(*salts)
 
-    left, right = _copy(left, hot_right, keys, "_right_salt"), _deal(right, hot_right, keys, "_right_salt")
+    left = _copy(left, hot_right, keys, "_right_salt")
+    right = _deal(right, hot_right, keys, "_right_salt", right.columns)
     salts.append("_right_salt")
     joined = left.join(right.withColumn("_matched", F.lit(True)), [*keys, *salts], how)
     # A key that is hot on the right has partners, so a copy that met an empty slice is no orphan.
@@ -113,9 +117,9 @@ def _with_slices(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFr
     return matched.drop("_key").fillna({"_slices": 1})
 
 
-def _deal(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+def _deal(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str, by: Sequence[str]) -> DataFrame:
     """Put each row in one slice of its key. Its content decides, so a retried task deals alike."""
-    content = F.xxhash64(*map(quoted, rows.columns))
+    content = F.xxhash64(*map(quoted, by))
     place = F.when(F.col("_slices") > 1, F.pmod(content, F.col("_slices"))).otherwise(0)
     return _with_slices(rows, hot, keys).withColumn(salt, place.cast("int")).drop("_slices")
 

@@ -156,5 +156,6 @@ def build_fact(tables: Tables, calls: DataFrame | None = None) -> DataFrame:
     The long texts are looked up last, so that only short codes are shuffled.
     """
     calls = known_calls(tables) if calls is None else calls
-    fact = describe_codes(lookup_join(cargo_items(tables), calls, CALL_KEY, "inner", keys_from=tables["carga"]), tables)
+    berthed = lookup_join(cargo_items(tables), calls, CALL_KEY, "inner", keys_from=tables["carga"], spread_by=[ITEM_ID])
+    fact = describe_codes(berthed, tables)
     return in_order(fact, present(fact, (*FACT_COLUMNS, *map(missing_flag, DURATIONS))))

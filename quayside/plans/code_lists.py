@@ -10,7 +10,7 @@ from quayside.embedding.encoder import TEXT
 from quayside.functions.text import compose_label
 from quayside.operators.columns import append_by_name
 from quayside.operators.joins import lookup_join
-from quayside.schema import CODE_LISTS, CONTAINER_CODE, FACILITY_LISTS, NOT_APPLICABLE, Tables
+from quayside.schema import CALL_ID, CODE_LISTS, CONTAINER_CODE, FACILITY_LISTS, ITEM_ID, NOT_APPLICABLE, Tables
 from quayside.session import local_table
 
 
@@ -69,12 +69,13 @@ def all_texts(tables: Tables) -> DataFrame:
 
 
 def describe_codes(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add the text from each code list in `tables`.
+    """Add the text from each code list in `tables` to rows of items or calls.
 
     A null or unknown code keeps its row, with a null group or an empty facility label.
     """
+    row_id = ITEM_ID if ITEM_ID in rows.columns else CALL_ID
     for code_list in code_lists_in(tables):
-        rows = lookup_join(rows, code_list.texts(tables), [code_list.code])
+        rows = lookup_join(rows, code_list.texts(tables), [code_list.code], spread_by=[row_id])
         if code_list.lists_facilities:
             rows = rows.fillna({code_list.text: code_list.default_text})
     return rows

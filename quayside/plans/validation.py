@@ -7,7 +7,8 @@ from quayside.functions.numbers import number_in
 from quayside.operators.joins import lookup_join
 from quayside.plans.calls import known_calls
 from quayside.plans.cargo import distinct_items, gross_weight
-from quayside.schema import CALL_ID, ITEM_ID, PORT, STAY, WEIGHT, YEAR, Tables
+from quayside.schema import CALL_ID, CALL_KEY, ITEM_ID, PORT, STAY, WEIGHT, YEAR, Tables
+from quayside.sources.scratch import materialize
 
 # The reason given to cargo whose code isn't in a list, with the code's column and that list.
 CODE_CHECKS = {
@@ -25,7 +26,8 @@ def delivery_years(table: DataFrame, id_column: str) -> DataFrame:
 def check_cargo(tables: Tables) -> DataFrame:
     """Every raw cargo item once, with its `problems`: an array of `reason` and `raw_value`."""
     carga = tables["carga"]
-    items = _with_call_years(distinct_items(carga), tables)
+    call_years = delivery_years(tables["atracacao"], CALL_ID)
+    items = lookup_join(distinct_items(carga), call_years, [CALL_ID], keys_from=carga, spread_by=[ITEM_ID])
     checks = {
         "no_call_id": (CALL_ID, F.col(CALL_ID).isNull()),
         "call_in_other_year": (CALL_ID, ~F.array_contains("years", F.col(YEAR))),
@@ -43,16 +45,21 @@ def check_cargo(tables: Tables) -> DataFrame:
 
 
 def late_cargo(tables: Tables) -> DataFrame:
-    """Cargo whose call isn't in its own delivery, matched to the latest earlier delivery that has it."""
-    rows = _with_call_years(tables["carga"], tables)
-    latest_earlier = F.array_max(F.filter("years", lambda year: year < F.col(YEAR)))
+    """Cargo whose call isn't in its own delivery, matched to the latest earlier delivery that has it.
+
+    The calls in question are found first, from keys alone, and are often few enough to broadcast.
+    """
+    carga = tables["carga"]
     is_late = ~F.array_contains("years", F.col(YEAR)) & (F.array_min("years") < F.col(YEAR))
-    late = distinct_items(rows.where(is_late).select(YEAR, ITEM_ID, CALL_ID, WEIGHT, latest_earlier.alias("call_year")))
-    calls = known_calls(tables).withColumnRenamed(YEAR, "call_year")
-    return lookup_join(late, calls, [CALL_ID, "call_year"], "inner").select(
-        YEAR, ITEM_ID, CALL_ID, "call_year", PORT, "ts_atrac", STAY, gross_weight().alias(WEIGHT)
+    late_calls = (
+        carga.select(*CALL_KEY)
+        .distinct()
+        .join(delivery_years(tables["atracacao"], CALL_ID), CALL_ID)
+        .where(is_late)
+        .withColumn("call_year", F.array_max(F.filter("years", lambda year: year < F.col(YEAR))))
+        .join(known_calls(tables).withColumnRenamed(YEAR, "call_year"), [CALL_ID, "call_year"])
     )
-
-
-def _with_call_years(cargo: DataFrame, tables: Tables) -> DataFrame:
-    return lookup_join(cargo, delivery_years(tables["atracacao"], CALL_ID), [CALL_ID], keys_from=tables["carga"])
+    details = ("call_year", PORT, "ts_atrac", STAY)
+    late_calls = materialize(late_calls.select(*CALL_KEY, *details))
+    late = lookup_join(carga, late_calls, CALL_KEY, "inner", spread_by=[ITEM_ID])
+    return distinct_items(late).select(YEAR, ITEM_ID, CALL_ID, *details, gross_weight().alias(WEIGHT))

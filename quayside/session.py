@@ -27,7 +27,7 @@ _SESSION_SETTINGS = {
 
 
 def start_session(name: str = "quayside", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session that suits these jobs. The library works with any other too, and changes no setting."""
+    """A session that suits these jobs. The library works with any other too."""
     return SparkSession.builder.appName(name).config(map=_SESSION_SETTINGS | dict(settings or {})).getOrCreate()
 
 

@@ -4,7 +4,8 @@ No job sets a watermark. A delivery may restate or complete any earlier one, so
 and the state grows with the number of keys. On a cluster, keep it in RocksDB.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,16 @@ class Progress:
         return writer.trigger(**trigger).foreachBatch(store_batch).start()
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """A batch that can be read several times, and whose size Spark knows, for the length of a block."""
+    try:
+        batch.persist().count()
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def append_batch(rows: DataFrame, path: str, batch_no: int) -> None:
     """Add a batch to a table that is divided by year. A repeated batch replaces its own files."""
     numbered = rows.withColumn(_BATCH, F.lit(batch_no).cast("bigint"))

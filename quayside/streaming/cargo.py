@@ -7,15 +7,15 @@ from quayside.embedding.encoder import TEXT, Encoder, encode_distinct, look_up_v
 from quayside.plans.cargo import build_fact, type_cargo
 from quayside.plans.code_lists import all_texts, code_lists_in, describe_codes, fill_texts
 from quayside.schema import ITEM_ID, YEAR, YEARLY_TABLES, Tables, item_vector
-from quayside.sources.scratch import materialize
-from quayside.streaming.arrivals import Progress, append_batch, first_arrivals
+from quayside.streaming.arrivals import Progress, append_batch, cached, first_arrivals
 
 
 def build_fact_continuously(cargo: DataFrame, tables: Tables, path: str, progress: Progress) -> StreamingQuery:
     """Add each arriving raw cargo item to a stored fact, once. `tables` holds the other ten tables."""
 
     def store_batch(batch: DataFrame, batch_no: int) -> None:
-        append_batch(build_fact(_tables_around(materialize(batch), tables)), path, batch_no)
+        with cached(batch):
+            append_batch(build_fact(_tables_around(batch, tables)), path, batch_no)
 
     return progress.start(first_arrivals(cargo), store_batch, "append")
 
@@ -40,8 +40,9 @@ def embed_continuously(
     names = {code_list.text: item_vector(code_list.text) for code_list in code_lists_in(code_lists)}
 
     def store_batch(batch: DataFrame, batch_no: int) -> None:
-        embedded = look_up_vectors(fill_texts(describe_codes(materialize(batch), code_lists)), vectors, names)
-        append_batch(embedded.select(YEAR, ITEM_ID, *names.values()), path, batch_no)
+        with cached(batch):
+            embedded = look_up_vectors(fill_texts(describe_codes(batch, code_lists)), vectors, names)
+            append_batch(embedded.select(YEAR, ITEM_ID, *names.values()), path, batch_no)
 
     codes = type_cargo(cargo).select(YEAR, ITEM_ID, *(code_list.code for code_list in code_lists_in(code_lists)))
     return progress.start(first_arrivals(codes), store_batch, "append")

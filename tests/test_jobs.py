@@ -17,12 +17,16 @@ from tests.compare import assert_matches_sql, files_under
 
 def test_a_failing_year_keeps_its_output_and_does_not_stop_the_others(spark, raw_dir, tmp_path):
     fact = tmp_path / "fact"
-    (built,) = cargo.refresh_years(spark, str(raw_dir), str(fact), [2019]).collect()
+
+    def refresh(*years):
+        return cargo.with_stored_sizes(cargo.refresh_years(spark, str(raw_dir), str(fact), years), str(fact)).collect()
+
+    (built,) = refresh(2019)
     earlier = files_under(fact / "file_year=2019")
 
     # An id corrupted for the test.
     awkward.write_text(raw_dir / "2019" / "2019carga_rio.txt", YEARLY_TABLES["carga_rio"], [("12x", "1")])
-    report = cargo.refresh_years(spark, str(raw_dir), str(fact), [2019, 2020, 2030]).collect()
+    report = refresh(2019, 2020, 2030)
 
     assert [row.status for row in report] == ["failed", "built", "missing"]
     assert [row.n_items is None for row in report] == [True, False, True]
@@ -67,6 +71,15 @@ def test_all_stages_from_text_files_with_restarts(spark, raw_dir, tmp_path):
     assert [row.run_no for row in job.run().collect()] == [1, 1, 1, 2, 2, 2, 3, 3]
 
 
+def test_a_new_delivery_is_taken_up_by_redoing_the_first_stage(spark, raw_dir, awkward_dir, tmp_path):
+    job = EndToEnd(spark, str(raw_dir), f"{tmp_path}/out", word_encoder(spark, awkward_dir))
+    before = job.run(last_stage="embed_side_tables").collect()
+    awkward.write_text(raw_dir / "2019" / "2019carga.txt", YEARLY_TABLES["carga"], [])
+    fact, clean, vectors = job.run(last_stage="embed_side_tables", redo="cargo_fact").collect()
+    assert fact.run_no == clean.run_no == vectors.run_no == 2
+    assert fact.n_rows == clean.n_rows == vectors.n_rows / 4 < before[0].n_rows
+
+
 def test_command_line(spark, raw_dir, tmp_path):
     assert main(["ingest", str(raw_dir), f"{tmp_path}/tables", "--years", "2020"]) == 0
     assert main(["query", "reports.leading_trade_lanes", f"{tmp_path}/tables", f"{tmp_path}/lanes"]) == 0

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.errors import MissingColumnError, MissingInputError
 from quayside.plans.cargo import build_fact
 from quayside.plans.port_calls import observed_port_calls
+from quayside.plans.wide import join_raw_tables
 from quayside.queries.common import word_encoder
 from quayside.queries.reports import port_commodity_throughput
 from quayside.sources.parquet import load_tables
@@ -18,7 +20,10 @@ def test_port_calls_need_neither_python_nor_all_pairs(spark, awkward_dir):
     assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop", plan)
 
 
-def test_a_report_reads_only_the_cargo_columns_that_it_uses(spark, awkward_dir):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_report_reads_only_the_cargo_columns_that_it_uses(spark, awkward_dir, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
     plan = plan_of(port_commodity_throughput(spark, awkward_dir))
     (read,) = re.findall(r"ReadSchema: struct<(id_carga.*)>", plan)
     assert re.findall(r"(\w+):", read) == [
@@ -47,3 +52,10 @@ def test_absent_tables_and_columns_are_named(spark, tmp_path):
     spark.range(1).toDF("cd_mercadoria").write.parquet(f"{tmp_path}/mercadoria.parquet")
     with pytest.raises(MissingColumnError, match="mercadoria lacks .* grupo_mercadoria"):
         load_tables(spark, str(tmp_path), ["mercadoria"])
+
+
+def test_the_wide_join_keeps_both_of_a_shared_column(spark, awkward_dir):
+    tables = load_tables(spark, awkward_dir)
+    noted = {name: tables[name].withColumn("obs. geral", F.lit(name)) for name in ("carga", "atracacao")}
+    row = join_raw_tables(tables | noted).first()
+    assert (row["obs. geral_carga"], row["obs. geral_atracacao"]) == ("carga", "atracacao")
