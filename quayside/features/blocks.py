@@ -10,8 +10,8 @@ from quayside.features.one_hot import OneHotEncoder
 from quayside.features.port_encoding import PORT_ENCODED, PortEncoder
 from quayside.functions.arrays import zeros
 from quayside.functions.numbers import number_in, to_feature
-from quayside.operators.columns import present, with_null_columns
-from quayside.operators.vectors import element_names, vector_widths
+from quayside.operators.columns import with_null_columns
+from quayside.operators.vectors import element_names
 from quayside.schema import (
     CONTAINER_WEIGHT,
     GROUP_COLUMNS,
@@ -67,17 +67,11 @@ class BlockEncoder:
     ports: PortEncoder
 
     @classmethod
-    def fit(cls, train: DataFrame, all_calls: DataFrame | None = None) -> "BlockEncoder":
-        """Learn from `train`. The widths of the vectors are checked on `all_calls`, if given."""
+    def fit(cls, train: DataFrame, widths: dict[str, int]) -> "BlockEncoder":
+        """Learn from training calls. `widths` gives the length of each vector column that is to be used."""
         columns = {*train.columns, PORT_ENCODED} if {PORT, STAY} <= set(train.columns) else train.columns
-        vectors = present(train, map(call_vector, TEXT_COLUMNS))
-        learned = together(
-            train.sparkSession,
-            lambda: vector_widths(train if all_calls is None else all_calls, vectors),
-            lambda: OneHotEncoder.fit(train),
-            lambda: PortEncoder.fit(train),
-        )
-        return cls([name for name in NUMERIC_FEATURES if name in columns], *learned)
+        learned = together(train.sparkSession, lambda: OneHotEncoder.fit(train), lambda: PortEncoder.fit(train))
+        return cls([name for name in NUMERIC_FEATURES if name in columns], widths, *learned)
 
     @property
     def feature_names(self) -> dict[str, list[str]]:

@@ -9,8 +9,9 @@ from quayside.errors import MissingInputError
 from quayside.features.blocks import BASE, BLOCKS, COMMODITY, CONTAINER, BlockEncoder
 from quayside.features.targets import observed_only
 from quayside.operators.columns import present
+from quayside.operators.vectors import vector_widths
 from quayside.plans.splits import SETS, SPLIT, TRAIN, in_set
-from quayside.schema import CALL_ID, DURATIONS, STAY, YEAR
+from quayside.schema import CALL_ID, DURATIONS, STAY, TEXT_COLUMNS, YEAR, call_vector
 from quayside.session import local_table
 from quayside.sources import files
 from quayside.sources.parquet import read_table, write_table
@@ -30,7 +31,8 @@ class Features:
     def prepare(cls, calls: DataFrame) -> "Features":
         """Encode split calls with what their training calls teach. Reads `calls` several times."""
         calls = observed_only(calls)
-        encoder = BlockEncoder.fit(calls.where(in_set(TRAIN)), calls)
+        widths = vector_widths(calls, present(calls, map(call_vector, TEXT_COLUMNS)))
+        encoder = BlockEncoder.fit(calls.where(in_set(TRAIN)), widths)
         return cls(encoder.transform(calls).select(YEAR, CALL_ID, SPLIT, *BLOCKS, *present(calls, DURATIONS)), encoder)
 
     @property
@@ -57,8 +59,8 @@ class Features:
         return cls(read_table(spark, f"{folder}/rows"), BlockEncoder.load(spark, f"{folder}/encoder"))
 
 
-def set_shapes(encoded: DataFrame) -> DataFrame:
-    """Calls, items, labels and block widths of 'all' encoded calls and of each set, empty or not."""
+def set_shapes(calls: DataFrame, encoder: BlockEncoder) -> DataFrame:
+    """Calls, items, labels and block widths of 'all' split calls and of each set, empty or not."""
     is_fully_labelled = F.size(F.array_compact(F.array(*DURATIONS))) == len(DURATIONS)
     counts = {
         "n_calls": F.count("*"),
@@ -67,15 +69,12 @@ def set_shapes(encoded: DataFrame) -> DataFrame:
         "n_fully_labelled": F.count_if(is_fully_labelled),
     }
     widths = {"base_width": BASE, "merc_width": COMMODITY, "cont_width": CONTAINER}
-    per_split = encoded.groupBy(SPLIT).agg(
-        *(count.alias(name) for name, count in counts.items()),
-        *(F.max(F.size(block)).alias(name) for name, block in widths.items()),
-    )
+    per_split = observed_only(calls).groupBy(SPLIT).agg(*(count.alias(name) for name, count in counts.items()))
     members = {(name, split) for set_name, splits in SETS.items() for split in splits for name in (set_name, "all")}
-    sets = local_table(encoded.sparkSession, sorted(members), f"set_name string, {SPLIT} string")
+    sets = local_table(calls.sparkSession, sorted(members), f"set_name string, {SPLIT} string")
     return (
         sets.join(per_split, SPLIT, "left")
         .groupBy("set_name")
-        .agg(*(F.sum(name).alias(name) for name in counts), *(F.max(name).alias(name) for name in widths))
-        .fillna(0, list(counts))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+        .withColumns({name: F.when(F.col("n_calls") > 0, encoder.block_widths[widths[name]]) for name in widths})
     )

@@ -12,13 +12,26 @@ from quayside.features.scenarios import fit_base_scaler, list_scenarios, with_sc
 from quayside.features.store import Features, set_shapes
 from quayside.features.targets import LABEL, TARGET, list_labels
 from quayside.jobs.datasets import store_features
+from quayside.operators.columns import with_null_columns
 from quayside.plans.calls import known_calls
 from quayside.plans.port_calls import observed_port_calls, port_call_categories
 from quayside.plans.splits import SPLIT, TRAIN, in_set, with_exact_split
 from quayside.queries.cargo import CALL_DURATIONS_SQL
 from quayside.queries.common import cargo_and_calls, sql_list, sql_number, word_encoder
 from quayside.queries.datasets import PORT_CALLS_SQL, SPLITS_SQL
-from quayside.schema import CALL_ID, CALL_KEY, DURATIONS, FACILITY_LISTS, PORT, RAW_TABLES, STAY, YEAR, YEARLY_TABLES
+from quayside.schema import (
+    CALL_ID,
+    CALL_KEY,
+    DURATIONS,
+    FACILITY_LISTS,
+    PORT,
+    RAW_TABLES,
+    STAY,
+    TEXT_COLUMNS,
+    YEAR,
+    YEARLY_TABLES,
+    call_vector,
+)
 from quayside.sources.parquet import load_tables
 from quayside.sources.scratch import materialize, scratch_folder
 
@@ -186,8 +199,13 @@ JOIN ({_INDICATORS_SQL}) USING (file_year, id_atracacao)
 
 def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls, items, labels and feature widths of the whole data set and of each of its sets."""
-    calls = split_port_calls(spark, data_dir)
-    return set_shapes(BlockEncoder.fit(calls.where(in_set(TRAIN)), calls).transform(calls))
+    tables = cargo_and_calls(spark, data_dir, "tempos_atracacao")
+    calls = with_exact_split(observed_port_calls(tables), tables)
+    calls = materialize(calls.select(SPLIT, "n_items", PORT, *DURATIONS, *CATEGORICAL_COLUMNS))
+    # The layout depends on which measures and vectors there are, not on their values.
+    train = with_null_columns(calls.where(in_set(TRAIN)), dict.fromkeys(NUMERIC_FEATURES, "double"))
+    widths = dict.fromkeys(map(call_vector, TEXT_COLUMNS), word_encoder(spark, data_dir).width)
+    return set_shapes(calls, BlockEncoder.fit(train, widths))
 
 
 DATASET_SHAPE_SQL = f"""

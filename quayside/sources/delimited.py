@@ -45,7 +45,7 @@ def read_delimited(spark: SparkSession, path: str, needed: Sequence[str] = ()) -
 
     The `needed` columns are found by header name, in any order and spelling, and it is an error if
     one is absent. Further columns keep their headers. A piece whose header differs from the first
-    piece's fails the read rather than having its values land in the wrong columns.
+    piece's, or a record with too few or too many fields, fails the read rather than losing values.
 
     Large files are read by many tasks, also if their values hold line breaks.
     """
@@ -59,13 +59,14 @@ def read_delimited(spark: SparkSession, path: str, needed: Sequence[str] = ()) -
     require_columns(names, needed, path)
 
     schema = StructType([StructField(title, StringType()) for title in titles])
-    reader = spark.read.schema(schema).options(**TEXT_FORMAT, enforceSchema=False)
+    options = TEXT_FORMAT | {"mode": "FAILFAST", "enforceSchema": False}
+    reader = spark.read.schema(schema).options(**options)
     if max(piece.n_bytes for piece in pieces) > whole_file_bytes(spark):
         n_broken = count_broken_records(spark, path)
         if n_broken == 0:
             return reader.csv(path).toDF(*names)
         if n_broken and all(_header_line(spark, piece) == header for piece in pieces):
-            fields = F.from_csv("record", schema.toDDL(), TEXT_FORMAT).alias("fields")
+            fields = F.from_csv("record", schema.toDDL(), options).alias("fields")
             return whole_records(spark, path, header).select(fields).select("fields.*").toDF(*names)
         log.warning("%s has stray quotes or differing headers, so each of its files is read by one task", path)
     return reader.csv(path, multiLine=True).toDF(*names)

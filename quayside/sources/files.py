@@ -1,6 +1,7 @@
 """Listings and small metadata files, through Hadoop so that any of the cluster's storage works."""
 
 import json
+import uuid
 from contextlib import closing
 from typing import Any, NamedTuple
 
@@ -56,13 +57,13 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new, random name in `parent`. That folder goes away when the application ends."""
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return folder
 
 
 def first_line(spark: SparkSession, path: str) -> str:

@@ -91,33 +91,27 @@ def years_in(table: DataFrame) -> list[int]:
     return sorted(year for (year,) in table.select(YEAR).distinct().collect())
 
 
-def find_year_files(spark: SparkSession, folder: str, pattern: str) -> list[tuple[int, str]]:
-    """Year and path of the files that match a pattern. The year follows the name's first underscore."""
-    matches = (entry for entry in files.list_folder(spark, folder) if fnmatchcase(entry.name, pattern))
-    return [(int(re.split(r"[_.]", entry.name)[1]), entry.path) for entry in matches]
+def read_year_files(spark: SparkSession, folder: str, pattern: str, years: Sequence[int] | None = None) -> DataFrame:
+    """Append yearly files such as 'df_*_atracacoes.parquet' by column name, by default those of all years.
 
+    A file's year is the piece of its name after the first underscore.
+    """
 
-def read_year_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Append yearly files such as 'df_*_atracacoes.parquet' by column name, each with its year."""
-
-    def read(found: tuple[int, str]) -> DataFrame:
-        year, path = found
-        return read_table(spark, path).drop(YEAR).select(F.lit(year).alias(YEAR), "*")
+    def read(entry: files.Entry) -> DataFrame:
+        year = int(re.split(r"[_.]", entry.name)[1])
+        return read_table(spark, entry.path).drop(YEAR).select(F.lit(year).alias(YEAR), "*")
 
-    matches = find_year_files(spark, folder, pattern)
+    matches = [entry for entry in files.list_folder(spark, folder) if fnmatchcase(entry.name, pattern)]
     if not matches:
         raise MissingInputError(f"no file in {folder} matches {pattern}")
-    return append_by_name(side_by_side(spark, read, matches))
+    rows = append_by_name(side_by_side(spark, read, matches))
+    return rows if years is None else rows.where(F.col(YEAR).isin(*years))
 
 
 def write_year_files(table: DataFrame, folder: str, pattern: str, years: Iterable[int]) -> None:
-    """Write each year to the pattern's name with the year for its '*'.
-
-    An earlier file of a year that the table no longer has is left without rows.
-    """
-    spark = table.sparkSession
+    """Write each year to the pattern's name with the year for its '*'. Other years' files stay."""
 
     def write(year: int) -> None:
         write_table(table.where(F.col(YEAR) == year).drop(YEAR), f"{folder}/{pattern.replace('*', str(year))}")
 
-    side_by_side(spark, write, {*years, *(year for year, _ in find_year_files(spark, folder, pattern))})
+    side_by_side(table.sparkSession, write, years)

@@ -2,7 +2,6 @@
 
 import re
 import tempfile
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    folder = f"{shared_folder(spark)}/quayside-{purpose}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return files.make_temporary_folder(spark, shared_folder(spark), f"quayside-{purpose}")
 
 
 def materialize(table: DataFrame, divide_by: Sequence[str] = ()) -> DataFrame:

@@ -32,7 +32,8 @@ ODD_TIMES = (
 )
 ODD_TEXTS = (
     *(None, "", " ", "-", " - ", "n/a", "N/A", "Não se aplica", "\xa0cais", 'berço "2"; sul', "a\\b", '"', "#1"),
-    *("cais\nnovo", "Porto de MAR", "porto de mar", "café", "café", "港 𝔹", "～", "\U0001d539", "sal " * 300 + "mar"),
+    *("cais\nnovo", "Porto de MAR", "porto de mar", "café", "cafe\u0301", "港 𝔹", "～", "\U0001d539"),
+    "sal " * 300 + "mar",
 )
 WORDS = ("cais", "porto", "de", "mar", "sal", "café", "berço", "2", "港", "não", "se", "sul", "novo")
 PORTS = ("Sul", "Sul", "Sul", "sul", "Sul ", "Norte", 'Ilha; "velha"', "Sem Tempos", "", None)

@@ -60,7 +60,7 @@ def test_held_out_labels_change_no_feature(calls):
 
 
 def test_later_calls_keep_the_layout_or_are_refused(calls):
-    encoder = BlockEncoder.fit(calls.where("split = 'train'"))
+    encoder = BlockEncoder.fit(calls.where("split = 'train'"), {"origem_embedding_peso": 2})
     assert encoder.transform(calls.select("teu").limit(1)).first().x_base == [2, 3, 0, 0, 0, 0]
     with pytest.raises(Exception, match="must have 2 elements"):
         encoder.transform(calls.withColumn("origem_embedding_peso", F.array(F.lit(1.0)))).collect()

@@ -41,11 +41,11 @@ def test_year_files_are_appended_by_column_name(spark, tmp_path):
         read_year_files(spark, str(tmp_path), "df_*_other.parquet")
 
 
-def test_a_rewrite_empties_the_file_of_a_vanished_year(spark, tmp_path):
+def test_a_rewrite_replaces_only_its_own_years(spark, tmp_path):
     for years in ([2019, 2020], [2020]):
         table = local_table(spark, [(year, len(years)) for year in years], "file_year int, n int")
         write_year_files(table, str(tmp_path), "df_*_calls.parquet", years)
-    assert read_year_files(spark, str(tmp_path), "df_*_calls.parquet").collect() == [(2020, 1)]
+    assert read_year_files(spark, str(tmp_path), "df_*_calls.parquet").collect() == [(2019, 2), (2020, 1)]
 
 
 def test_keyed_table_equals_a_dictionary_and_merges_few_versions(spark, tmp_path):
