@@ -18,11 +18,14 @@ from quayside.sources.parquet import read_table, replace_partitions, save_schema
 
 _BATCH = "batch_no"
 
+# By default Spark silently skips a file that was written a week before the newest one.
+_ANY_AGE = "36500d"
+
 
 def arriving_files(spark: SparkSession, inbox: str, schema: StructType, batch_bytes: int = 64 << 30) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under `inbox`, about `batch_bytes` at a time."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
-    return reader.parquet(inbox)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
+    return reader.schema(schema).parquet(inbox)
 
 
 def arriving_table(spark: SparkSession, inbox: str, table: str) -> DataFrame:
@@ -39,7 +42,8 @@ def first_arrivals(cargo: DataFrame) -> DataFrame:
 class Progress:
     """Where a job saves its progress and state, and how often it looks for new files.
 
-    Without an `interval`, such as '1 minute', it handles what has arrived and then stops.
+    Without an `interval`, such as '1 minute', it handles what has arrived and then stops. Output is
+    stored by batch number, so a job that gets a new progress folder needs a new output folder too.
     """
 
     folder: str

@@ -1,4 +1,7 @@
-"""Each job is restarted for every delivery, and once made to repeat a batch that it had stored."""
+"""Each job is restarted for a delivery that is a year old, and made to repeat a batch that it had stored."""
+
+import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -29,8 +32,11 @@ def play(spark, tmp_path):
         rows, progress = awkward.make_tables(), tmp_path / "progress"
         for number in range(2):
             for name in names:
-                (tmp_path / name).mkdir(exist_ok=True)
-                pq.write_table(awkward.as_arrow(name, rows[name][number::2]), tmp_path / name / f"{number}.parquet")
+                file = tmp_path / name / f"{number}.parquet"
+                file.parent.mkdir(exist_ok=True)
+                pq.write_table(awkward.as_arrow(name, rows[name][number::2]), file)
+                written = time.time() - number * 365 * 86400
+                os.utime(file, (written, written))
             feeds = [arriving_table(spark, f"{tmp_path}/{name}", name) for name in names]
             start(*feeds, Progress(str(progress))).awaitTermination()
         for commit in ("1", ".1.crc"):
