@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,14 @@ _POSITION = "_position"
 # `monotonically_increasing_id` keeps the row's place in its task in this many low bits.
 _PLACE_BITS = 33
 
+# Rows that differ only in this many low bits stay together, so that a unit isn't cut into tiny files.
+_RUN_BITS = 13
+
+
+class _Span(NamedTuple):
+    first: int
+    last: int
+
 
 @dataclass(frozen=True)
 class UnitEmbedding:
@@ -52,18 +61,12 @@ class UnitEmbedding:
         pending = [unit for unit in spans if unit not in finished and (last_unit is None or unit <= last_unit)]
         if not pending:
             return []
-        frozen = read_table(self.spark, self._input_path)
-
-        def rows_of(units: Sequence[int]) -> DataFrame:
-            position = F.col(_POSITION)
-            unit_no = F.coalesce(*(F.when(position.between(*spans[unit]), unit) for unit in units))
-            return frozen.where(position.between(spans[units[0]][0], spans[units[-1]][1])).withColumn(UNIT, unit_no)
-
-        vectors = encode_distinct(rows_of(pending), [self.text_column], encoder)
+        vectors = encode_distinct(self._rows_of(pending, spans), [self.text_column], encoder)
         run_no = self._output.next_run_no()
 
         def commit(units: Sequence[int]) -> None:
-            embedded = look_up_vectors(rows_of(units), vectors, {self.text_column: item_vector(self.text_column)})
+            rows = self._spread(self._rows_of(units, spans), spans[units[0]].first, spans[units[-1]].last)
+            embedded = look_up_vectors(rows, vectors, {self.text_column: item_vector(self.text_column)})
             self._output.write(embedded.drop(_POSITION), units, run_no)
 
         starts = range(0, len(pending), self.units_per_commit)
@@ -75,7 +78,20 @@ class UnitEmbedding:
         schema = read_table(self.spark, self._input_path).drop(_POSITION).schema
         return self._output.read(schema.add(item_vector(self.text_column), ArrayType(FloatType())).add(UNIT, "integer"))
 
-    def _spans(self, rows: DataFrame) -> dict[int, tuple[int, int]]:
+    def _rows_of(self, units: Sequence[int], spans: dict[int, _Span]) -> DataFrame:
+        position = F.col(_POSITION)
+        unit_no = F.coalesce(*(F.when(position.between(*spans[unit]), unit) for unit in units))
+        in_range = position.between(spans[units[0]].first, spans[units[-1]].last)
+        return read_table(self.spark, self._input_path).where(in_range).withColumn(UNIT, unit_no)
+
+    def _spread(self, rows: DataFrame, first: int, last: int) -> DataFrame:
+        """Rows that fewer tasks wrote than there are cores are dealt out again, in runs."""
+        n_cores = self.spark.sparkContext.defaultParallelism
+        if (last - first) >> _PLACE_BITS >= n_cores:
+            return rows
+        return rows.repartition(n_cores, F.shiftright(_POSITION, _RUN_BITS))
+
+    def _spans(self, rows: DataFrame) -> dict[int, _Span]:
         """The first and last position of each unit. Freezes the input unless a run has done so."""
         if files.finished_mark(self.spark, self._input_path) is None:
             frozen = write_table(rows.withColumn(_POSITION, F.monotonically_increasing_id()), self._input_path)
@@ -83,4 +99,4 @@ class UnitEmbedding:
             spans = cut_into_chunks(numbered, self.n_units).groupBy("chunk_no").agg(F.min(_POSITION), F.max(_POSITION))
             files.mark_finished(self.spark, self._input_path, units=sorted(spans.collect()))
         units = files.finished_mark(self.spark, self._input_path)["units"]
-        return {unit: (first, last) for unit, first, last in units}
+        return {unit: _Span(first, last) for unit, first, last in units}

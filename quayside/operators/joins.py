@@ -7,6 +7,7 @@ found and salted here.
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,15 +74,23 @@ def group_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], h
     return lookup_join(rows.withColumn("_group", group), lookup, ["_group"], how).drop("_group")
 
 
-def fanout_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, keys_from: DataFrame | None = None
-) -> DataFrame:
+def fanout_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like `lookup_join`, for tables that may both repeat a key any number of times."""
     if is_small(right):
         return left.join(F.broadcast(right), list(keys), how)
     right = right.dropna(subset=list(keys))
-    hot_left = find_hot_keys(left if keys_from is None else keys_from, keys)
-    return _salted_join(left, right, keys, how, hot_left, find_hot_keys(right, keys))
+    return _salted_join(left, right, keys, how, find_hot_keys(left, keys), find_hot_keys(right, keys))
+
+
+def tell_copies_apart(table: DataFrame, name: str) -> DataFrame:
+    """Add each row's place in its Parquet file, so that salting spreads even exact copies.
+
+    A table that doesn't come straight from Parquet has no such places and is returned as it is.
+    """
+    try:
+        return table.withColumn(name, table.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        return table
 
 
 def _salted_join(

@@ -4,6 +4,7 @@ Plans take the raw tables as a dictionary and join those that it holds. With all
 all of its columns; with fewer it has the same rows, and only the columns that those tables give.
 """
 
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -134,28 +135,43 @@ def movement_totals(tables: Tables) -> DataFrame:
     return stretches.groupBy(*ITEM_KEY).agg(*(F.sum(total).alias(total) for total in MOVEMENT_TABLES.values()))
 
 
+def item_totals(tables: Tables) -> list[DataFrame]:
+    """The container and movement tables among `tables`, reduced to one row per cargo item."""
+    totals = []
+    if "carga_conteinerizada" in tables:
+        totals.append(container_totals(tables["carga_conteinerizada"]).drop("n_rows"))
+    if any(table in tables for table in MOVEMENT_TABLES):
+        totals.append(movement_totals(tables))
+    return totals
+
+
+def with_totals(items: DataFrame, totals: Iterable[DataFrame]) -> DataFrame:
+    """Add `item_totals` to items, and the sum of the movements if they are among them."""
+    for per_item in totals:
+        items = items.join(per_item, ITEM_KEY, "left")
+    movements = present(items, MOVEMENT_TABLES.values())
+    return items.withColumn(MOVEMENT_TOTAL, total_of(*map(F.col, movements))) if movements else items
+
+
 def cargo_items(tables: Tables) -> DataFrame:
     """One typed row per cargo item with its container and movement totals, known call or not.
 
     The child tables are reduced to one row per item first. That keeps the grain, and lets the joins
     use the partitioning that dropping the copies has left.
     """
-    items = type_cargo(distinct_items(tables["carga"]))
-    if "carga_conteinerizada" in tables:
-        items = items.join(container_totals(tables["carga_conteinerizada"]).drop("n_rows"), ITEM_KEY, "left")
-    if any(table in tables for table in MOVEMENT_TABLES):
-        items = items.join(movement_totals(tables), ITEM_KEY, "left")
-        items = items.withColumn(MOVEMENT_TOTAL, total_of(*map(F.col, MOVEMENT_TABLES.values())))
-    return items
+    return with_totals(type_cargo(distinct_items(tables["carga"])), item_totals(tables))
+
+
+def build_fact(tables: Tables) -> DataFrame:
+    """One row per cargo item whose call is in the same delivery."""
+    return assemble_fact(cargo_items(tables), known_calls(tables), tables)
 
 
-def build_fact(tables: Tables, calls: DataFrame | None = None) -> DataFrame:
-    """One row per cargo item whose call is in the same delivery.
+def assemble_fact(items: DataFrame, calls: DataFrame, tables: Tables) -> DataFrame:
+    """The fact from typed items and calls. `tables` holds the items' raw rows and the code lists.
 
-    `calls` may take the place of the raw calls, for instance with their durations already filled.
     The long texts are looked up last, so that only short codes are shuffled.
     """
-    calls = known_calls(tables) if calls is None else calls
-    berthed = lookup_join(cargo_items(tables), calls, CALL_KEY, "inner", keys_from=tables["carga"], spread_by=[ITEM_ID])
+    berthed = lookup_join(items, calls, CALL_KEY, "inner", keys_from=tables["carga"], spread_by=[ITEM_ID])
     fact = describe_codes(berthed, tables)
     return in_order(fact, present(fact, (*FACT_COLUMNS, *map(missing_flag, DURATIONS))))

@@ -8,7 +8,7 @@ from quayside.operators.columns import present
 from quayside.operators.impute import Fills
 from quayside.operators.statistics import medians, modes
 from quayside.plans.calls import calls_with_item_counts
-from quayside.plans.cargo import build_fact
+from quayside.plans.cargo import assemble_fact, cargo_items
 from quayside.plans.code_lists import fill_texts
 from quayside.schema import CONTAINER_WEIGHT, DURATIONS, MOVEMENT_COLUMNS, PORT, YEAR, Tables, missing_flag
 from quayside.sources.scratch import materialize
@@ -42,7 +42,7 @@ def clean_cargo_from_raw(tables: Tables) -> DataFrame:
     A call's items share its durations, so they are filled once per call, before the cargo is joined.
     """
     calls = fill_durations(materialize(calls_with_item_counts(tables)), weight="n_items")
-    return fill_texts(fill_totals(build_fact(tables, calls)))
+    return fill_texts(fill_totals(assemble_fact(cargo_items(tables), calls, tables)))
 
 
 def fill_place_and_time(fact: DataFrame) -> DataFrame:

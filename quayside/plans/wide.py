@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from quayside.operators.columns import in_order, suffix_shared_columns
-from quayside.operators.joins import fanout_join, lookup_join
+from quayside.operators.joins import fanout_join, lookup_join, tell_copies_apart
 from quayside.operators.sizing import is_small, spread_if_small
 from quayside.schema import CALL_KEY, CONTAINER_CODE, ITEM_KEY, YEAR, Tables
 
@@ -23,16 +23,19 @@ def join_raw_tables(tables: Tables) -> DataFrame:
     Cargo without a call, durations or a known commodity is dropped, and repeated rows multiply.
     Further columns that cargo and calls share end in '_carga' and '_atracacao'.
     """
-    cargo, calls, durations, commodities, lines, contents = (tables[name] for name in WIDE_TABLES)
-    cargo, calls = suffix_shared_columns(cargo, calls, CALL_KEY, ("_carga", "_atracacao"))
+    sources = {name: tables[name] for name in WIDE_TABLES}
+    sources["carga"], sources["atracacao"] = suffix_shared_columns(
+        tables["carga"], tables["atracacao"], CALL_KEY, ("_carga", "_atracacao")
+    )
+    cargo, calls, durations, commodities, lines, contents = (
+        tell_copies_apart(source, f"_place_in_{name}") for name, source in sources.items()
+    )
 
     rows = fanout_join(spread_if_small(cargo), lines, ITEM_KEY, "left")
     # Large call tables are joined with each other first, so that the cargo is shuffled by call only once.
     both_small = is_small(calls) and is_small(durations)
     for by_call in (calls, durations) if both_small else (fanout_join(calls, durations, CALL_KEY, "inner"),):
-        rows = fanout_join(rows, by_call, CALL_KEY, "inner", keys_from=cargo)
-    rows = lookup_join(rows, commodities, ["cd_mercadoria"], "inner", keys_from=cargo)
+        rows = fanout_join(rows, by_call, CALL_KEY, "inner")
+    rows = lookup_join(rows, commodities, ["cd_mercadoria"], "inner")
     rows = lookup_join(rows, contents, [CONTAINER_CODE])
-
-    sources = (cargo, calls, durations, commodities, lines, contents)
-    return in_order(rows, [YEAR, *(name for source in sources for name in source.columns)])
+    return in_order(rows, [YEAR, *(name for source in sources.values() for name in source.columns)])

@@ -21,8 +21,8 @@ from quayside.sources.vector_store import VectorStore
 
 
 def stored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key and the four texts of every fact row, stored by year."""
-    return materialize(fact_from(spark, data_dir, *TEXT_TABLES).select(*ITEM_KEY, *TEXT_COLUMNS), [YEAR])
+    """The key and the four texts of every fact row, stored."""
+    return materialize(fact_from(spark, data_dir, *TEXT_TABLES).select(*ITEM_KEY, *TEXT_COLUMNS))
 
 
 def encoded_sql(texts: str) -> str:

@@ -57,11 +57,10 @@ class Progress:
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """A batch that can be read several times, and whose size Spark knows, for the length of a block."""
+def cached(batch: DataFrame) -> Iterator[int]:
+    """Keep a batch for the length of a block, so that it can be read several times. Gives its row count."""
     try:
-        batch.persist().count()
-        yield batch
+        yield batch.persist().count()
     finally:
         batch.unpersist()
 

@@ -1,32 +1,51 @@
 """Building the cargo fact and the cargo vectors continuously."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.embedding.encoder import TEXT, Encoder, encode_distinct, look_up_vectors
-from quayside.plans.cargo import build_fact, type_cargo
+from quayside.operators.sizing import is_small
+from quayside.plans.calls import known_calls
+from quayside.plans.cargo import assemble_fact, item_totals, type_cargo, with_totals
 from quayside.plans.code_lists import all_texts, code_lists_in, describe_codes, fill_texts
-from quayside.schema import ITEM_ID, YEAR, YEARLY_TABLES, Tables, item_vector
+from quayside.schema import CALL_KEY, ITEM_ID, ITEM_KEY, YEAR, Tables, item_vector
+from quayside.session import side_by_side
+from quayside.sources.scratch import materialize
 from quayside.streaming.arrivals import Progress, append_batch, cached, first_arrivals
 
+_MAX_BROADCAST_KEYS = 500_000
 
-def build_fact_continuously(cargo: DataFrame, tables: Tables, path: str, progress: Progress) -> StreamingQuery:
-    """Add each arriving raw cargo item to a stored fact, once. `tables` holds the other ten tables."""
 
-    def store_batch(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            append_batch(build_fact(_tables_around(batch, tables)), path, batch_no)
+class ContinuousFact:
+    """Builds the cargo fact from arriving raw cargo, while the other ten raw tables stand still.
+
+    Those are typed and reduced once, when this is made, so that batches only look rows up in them.
+    """
+
+    def __init__(self, tables: Tables):
+        self._tables = tables
+        lookups = [known_calls(tables), *item_totals(tables)]
+        self._calls, *self._totals = side_by_side(lookups[0].sparkSession, materialize, lookups)
+
+    def start(self, cargo: DataFrame, path: str, progress: Progress) -> StreamingQuery:
+        """Add each arriving item whose call is known to the fact stored at `path`, once."""
+
+        def store_batch(batch: DataFrame, batch_no: int) -> None:
+            with cached(batch) as n_rows:
+                append_batch(self._fact_of(batch, n_rows), path, batch_no)
 
-    return progress.start(first_arrivals(cargo), store_batch, "append")
+        return progress.start(first_arrivals(cargo), store_batch, "append")
 
+    def _fact_of(self, batch: DataFrame, n_rows: int) -> DataFrame:
+        def needed(lookup: DataFrame, key: list[str]) -> DataFrame:
+            """A small batch picks out its rows as a lookup is read, so that the rest isn't shuffled."""
+            if n_rows > _MAX_BROADCAST_KEYS or is_small(lookup):
+                return lookup
+            return lookup.join(F.broadcast(batch.select(*key)), key, "left_semi")
 
-def _tables_around(batch: DataFrame, tables: Tables) -> Tables:
-    """The raw tables cut down to a batch's items and calls, so that only those rows get aggregated."""
-    around = dict(tables, carga=batch)
-    for name in YEARLY_TABLES.keys() & tables.keys() - {"carga"}:
-        key = [YEARLY_TABLES[name][0], YEAR]
-        around[name] = tables[name].join(batch.select(*key).distinct(), key, "left_semi")
-    return around
+        items = with_totals(type_cargo(batch), (needed(totals, ITEM_KEY) for totals in self._totals))
+        return assemble_fact(items, needed(self._calls, CALL_KEY), self._tables | {"carga": batch})
 
 
 def embed_continuously(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.columns import append_by_name, suffix_shared_columns
 from quayside.operators.dedup import first_per_key
-from quayside.operators.joins import fanout_join, find_hot_keys, group_lookup_join, lookup_join
+from quayside.operators.joins import fanout_join, find_hot_keys, group_lookup_join, lookup_join, tell_copies_apart
 from quayside.operators.sizing import is_small
 from quayside.session import local_table
 from tests.compare import plan_of
@@ -41,16 +41,27 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
     assert Counter(joined.collect()) == Counter(skewed.join(lookup, "key", how).collect())
 
 
-def test_a_hot_key_is_spread_over_all_tasks(spark, skewed, as_if_large):
-    spark.conf.set("spark.sql.adaptive.enabled", False)
+def assert_spread(joined):
+    """No task has most of the rows with key 0."""
+    joined.sparkSession.conf.set("spark.sql.adaptive.enabled", False)
     try:
-        joined = lookup_join(skewed, skewed.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
-        tasks = Counter(row.task for row in joined.collect() if row.key == 0)
+        tasks = Counter(task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == 0)
     finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
+        joined.sparkSession.conf.unset("spark.sql.adaptive.enabled")
     assert len(tasks) > 2 and max(tasks.values()) <= 0.6 * tasks.total()
 
 
+def test_a_hot_key_is_spread_over_all_tasks(skewed, as_if_large):
+    assert_spread(lookup_join(skewed, skewed.groupBy("key").count(), ["key"]))
+
+
+def test_exact_copies_are_spread_too(spark, as_if_large, tmp_path):
+    local_table(spark, [(0, "same")] * 1000, "key int, name string").coalesce(1).write.parquet(f"{tmp_path}/copies")
+    copies, single = spark.read.parquet(f"{tmp_path}/copies"), local_table(spark, [(0,)], "key int")
+    assert tell_copies_apart(single, "place") is single
+    assert_spread(fanout_join(single, tell_copies_apart(copies, "place"), ["key"], "left"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_fanout_with_hot_keys_on_both_sides_equals_a_plain_join(spark, skewed, as_if_large, how):
     many, copies = [(0, number) for number in range(50)], [(2, -1)] * 200

@@ -48,8 +48,12 @@ def play(spark, tmp_path):
     return through
 
 
-def test_cargo_fact(spark, tables, play, awkward_dir, tmp_path):
-    play(lambda feed, progress: cargo.build_fact_continuously(feed, tables, f"{tmp_path}/out", progress), "carga")
+@pytest.mark.parametrize("is_large", [False, True])
+def test_cargo_fact(spark, tables, play, awkward_dir, tmp_path, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    fact = cargo.ContinuousFact(tables)
+    play(lambda feed, progress: fact.start(feed, f"{tmp_path}/out", progress), "carga")
     assert_matches_sql(read_appended(spark, f"{tmp_path}/out"), CARGO_FACT_SQL, awkward_dir)
 
 
