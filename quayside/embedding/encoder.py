@@ -40,7 +40,8 @@ def look_up_vectors(rows: DataFrame, vectors: DataFrame, names: Mapping[str, str
     """Add the vector of each text column in `names`, under the name that it maps to."""
     for text_column, vector_column in names.items():
         keyed = rows.withColumn(TEXT, F.coalesce(text_column, F.lit("")))
-        rows = lookup_join(keyed, vectors.withColumnRenamed(EMBEDDING, vector_column), [TEXT]).drop(TEXT)
+        named = vectors.withColumnRenamed(EMBEDDING, vector_column)
+        rows = lookup_join(keyed, named, [TEXT], is_dense=True).drop(TEXT)
     return rows
 
 

@@ -45,7 +45,7 @@ class WordVectorEncoder:
         words = F.slice(F.regexp_extract_all(F.lower(TEXT), F.lit(_TOKEN), 0), 1, self.max_tokens)
         tokens = texts.select("*", F.explode_outer(words).alias("token_text"), F.lit(1).alias("once"))
         return (
-            lookup_join(tokens, self.known_words(), ["token_text"])
+            lookup_join(tokens, self.known_words(), ["token_text"], is_dense=True)
             .groupBy(*texts.columns)
             .agg(
                 F.count("token_vector").cast("int").alias("n_known"),

@@ -20,7 +20,10 @@ from quayside.session import hot_key_rows, shuffle_partitions
 MAX_HOT_KEYS = 10_000
 
 # How often a key that is just hot is expected to appear in the sample that looks for hot keys.
-_SAMPLED_ROWS_PER_SLICE = 100
+_SAMPLED_ROWS_WHEN_HOT = 100
+
+# Slices for a key that is just hot. They are small, so that it matters little which meet in a task.
+_SLICES_WHEN_HOT = 8
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -30,18 +33,18 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     Null is a key like any other here. Gives None if no key is hot.
     """
     spark = rows.sparkSession
-    slice_rows = hot_key_rows(spark)
-    share = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
-    slices = F.least(F.ceil(F.count("*") / (share * slice_rows)), F.lit(8 * shuffle_partitions(spark)))
+    threshold = hot_key_rows(spark)
+    share = min(1.0, _SAMPLED_ROWS_WHEN_HOT / threshold)
+    slices = F.ceil(F.least("heat", F.lit(shuffle_partitions(spark))) * _SLICES_WHEN_HOT)
     hot = (
         rows.select(*keys)
         .sample(share, seed=0)
         .groupBy(F.struct(*keys).alias("_key"))
-        .agg(F.count("*").alias("_n_sampled"), slices.cast("int").alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_n_sampled"))
+        .agg((F.count("*") / (share * threshold)).alias("heat"))
+        .where(F.col("heat") > 1)
+        .orderBy(F.desc("heat"))
         .limit(MAX_HOT_KEYS)
-        .drop("_n_sampled")
+        .select("_key", slices.cast("int").alias("_slices"))
         .toArrow()
     )
     return spark.createDataFrame(hot) if hot.num_rows else None
@@ -54,14 +57,16 @@ def lookup_join(
     how: str = "left",
     keys_from: DataFrame | None = None,
     spread_by: Sequence[str] = (),
+    is_dense: bool = False,
 ) -> DataFrame:
     """Join `rows`, where any key may be hot, to a `lookup` that has few rows per key.
 
     A small lookup is broadcast. A large one is shuffled, with the hot keys salted. `how` is 'left'
     or 'inner'. `keys_from` is a table with much the same keys as `rows` that is cheaper to scan.
     `spread_by` names columns that tell a key's rows apart; by default all are used, and so read.
+    `is_dense` tells the size check that the lookup is mostly vectors.
     """
-    if is_small(lookup):
+    if is_small(lookup, is_dense):
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot = find_hot_keys(rows if keys_from is None else keys_from, keys)
     return _salted_join(rows, lookup, keys, how, hot, spread_by=spread_by)

@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame
 
 from quayside.session import small_table_bytes
 
+_DENSE_ALLOWANCE = 8
 
-def is_small(table: DataFrame) -> bool:
+
+def is_small(table: DataFrame, is_dense: bool = False) -> bool:
     """Whether everything that a table is computed from fits the broadcast limit.
 
     It takes the sizes from Spark's file listing and runs no job; a source of unknown size is large.
     The answer holds for tables that are no larger than their sources. Materialize others first.
+
+    The limit allows for text that grows manyfold when loaded. Dense data, such as vectors, hardly
+    grows and may be several times larger.
     """
     sources = table._jdf.queryExecution().analyzed().collectLeaves()
     n_bytes = sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
-    return n_bytes <= small_table_bytes(table.sparkSession)
+    return n_bytes <= small_table_bytes(table.sparkSession) * (_DENSE_ALLOWANCE if is_dense else 1)
 
 
 def spread_if_small(table: DataFrame) -> DataFrame:

@@ -56,13 +56,13 @@ class CodeVectors:
         the code lists have. Those rows move to their call and only then get their vectors.
         """
         codes = _shares(items, [code_list.code for code_list in self.code_lists], "code")
-        uses = lookup_join(codes, self.entries.drop(EMBEDDING), ["slot", "code"])
+        uses = lookup_join(codes, self.entries.drop(EMBEDDING), ["slot", "code"], is_dense=True)
         shares = (
             uses.groupBy(*CALL_KEY, F.coalesce("entry", _default_entry()).alias("entry"))
             .agg(F.sum("share").alias("share"), F.sum("weight_used").alias("weight_used"))
             .repartition(*CALL_KEY)
         )
-        shares = lookup_join(shares, self.entries.drop("code"), ["entry"], "inner")
+        shares = lookup_join(shares, self.entries.drop("code"), ["entry"], "inner", is_dense=True)
         return _means(shares, [code_list.text for code_list in self.code_lists], self.width)
 
 

@@ -29,7 +29,7 @@ def test_large_and_unmeasured_sources_are_not_small(spark):
 
 
 def test_hot_keys_include_null(skewed, as_if_large):
-    assert {row._key.key: row._slices for row in find_hot_keys(skewed, ["key"]).collect()} == {0: 10, None: 10}
+    assert {row._key.key: row._slices for row in find_hot_keys(skewed, ["key"]).collect()} == {0: 32, None: 32}
     assert find_hot_keys(skewed, ["number"]) is None
 
 
