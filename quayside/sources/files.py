@@ -38,6 +38,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host of the storage that it lies on."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def require_path(spark: SparkSession, path: str, what: str) -> None:
     if not exists(spark, path):
         raise MissingInputError(f"{what} not found at {path}")
@@ -84,10 +90,14 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(_java_class(spark, "org.apache.commons.io.IOUtils").toByteArray(stream))
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     with closing(system.create(location, True)) as stream:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(content)
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    write_bytes(spark, path, json.dumps(content, indent=2).encode())
 
 
 def mark_finished(spark: SparkSession, folder: str, **facts: Any) -> None:
