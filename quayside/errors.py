@@ -11,6 +11,14 @@ class MissingColumnError(ValueError):
     """An input lacks a column that a job needs."""
 
 
+class MalformedTextError(ValueError):
+    """A delimited file can't be read without guessing at its values."""
+
+
+class MixedEncodersError(ValueError):
+    """A store holds vectors of another encoder than the one that is to add to it."""
+
+
 def require_columns(present: Iterable[str], needed: Iterable[str], source: str) -> None:
     """Raise an error that names `source` and every needed column that it lacks."""
     present = set(present)

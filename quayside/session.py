@@ -1,7 +1,8 @@
 """The Spark session: how to start one, the settings read from it, and running jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -15,7 +16,6 @@ Result = TypeVar("Result")
 
 SMALL_TABLE_BYTES = "spark.quayside.smallTableBytes"
 HOT_KEY_ROWS = "spark.quayside.hotKeyRows"
-WHOLE_FILE_BYTES = "spark.quayside.wholeFileBytes"
 
 _SESSION_SETTINGS = {
     # Recording the Python call site of every expression takes longer than building the expression.
@@ -31,6 +31,19 @@ def start_session(name: str = "quayside", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map=_SESSION_SETTINGS | dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings for which the user hasn't chosen a value."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def small_table_bytes(spark: SparkSession) -> int:
     """Stored size up to which a table may be broadcast."""
     return int(spark.conf.get(SMALL_TABLE_BYTES, str(10 << 20)))
@@ -41,11 +54,6 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "200000"))
 
 
-def whole_file_bytes(spark: SparkSession) -> int:
-    """Size up to which a text file is read by a single task."""
-    return int(spark.conf.get(WHOLE_FILE_BYTES, str(128 << 20)))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -1,23 +1,20 @@
 """Semicolon-separated text with a header, read and written without altering a value."""
 
 import csv
-import logging
 import re
 import unicodedata
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, StringType, StructField, StructType
+from pyspark.sql.types import FractionalType
 
 from quayside.errors import MissingInputError, require_columns
-from quayside.session import whole_file_bytes
+from quayside.operators.columns import quoted
 from quayside.sources import files
-from quayside.sources.quoted_lines import count_broken_records, whole_records
+from quayside.sources.quoted_lines import fields_of_record, read_records
 from quayside.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # UTF-8, ';' between fields, inner quotes doubled, outer spaces kept. An empty field is null.
 TEXT_FORMAT = {
     "header": True,
@@ -47,33 +44,23 @@ def read_delimited(spark: SparkSession, path: str, needed: Sequence[str] = ()) -
     one is absent. Further columns keep their headers. A piece whose header differs from the first
     piece's, or a record with too few or too many fields, fails the read rather than losing values.
 
-    Large files are read by many tasks, also if their values hold line breaks.
+    Files are read in splits, also if their values hold line breaks or stray quotes.
     """
     pieces = [entry for entry in files.list_folder(spark, path) if not entry.is_folder and entry.n_bytes]
     if not pieces:
         raise MissingInputError(f"{path} is missing or empty")
-    header = _header_line(spark, pieces[0])
+    header = files.first_line(spark, pieces[0].path).removeprefix("\ufeff")
     titles = next(csv.reader([header], delimiter=";"))
     spellings = {plain_name(name): name for name in needed}
     names = [spellings.get(plain_name(title), title) for title in titles]
     require_columns(names, needed, path)
 
-    schema = StructType([StructField(title, StringType()) for title in titles])
-    options = TEXT_FORMAT | {"mode": "FAILFAST", "enforceSchema": False}
-    reader = spark.read.schema(schema).options(**options)
-    if max(piece.n_bytes for piece in pieces) > whole_file_bytes(spark):
-        n_broken = count_broken_records(spark, path)
-        if n_broken == 0:
-            return reader.csv(path).toDF(*names)
-        if n_broken and all(_header_line(spark, piece) == header for piece in pieces):
-            fields = F.from_csv("record", schema.toDDL(), options).alias("fields")
-            return whole_records(spark, path, header).select(fields).select("fields.*").toDF(*names)
-        log.warning("%s has stray quotes or differing headers, so each of its files is read by one task", path)
-    return reader.csv(path, multiLine=True).toDF(*names)
-
-
-def _header_line(spark: SparkSession, piece: files.Entry) -> str:
-    return files.first_line(spark, piece.path).removeprefix("\ufeff")
+    split = read_records(spark, path, header).withColumn("fields", fields_of_record())
+    complaint = F.concat(F.lit(f"MALFORMED record in {path}, which should have {len(names)} fields: "), "record")
+    checked = F.when(F.size("fields") == len(names), F.col("fields")).otherwise(F.raise_error(complaint))
+    # Behind a generator, a record is split once, and not again for each filter on one of its values.
+    rows = split.select(F.explode(F.array(checked)).alias("fields"))
+    return rows.selectExpr(*(f"nullif(fields[{at}], '') AS {quoted(name)}" for at, name in enumerate(names)))
 
 
 def write_delimited(table: DataFrame, path: str) -> None:

@@ -63,6 +63,38 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
 
 
+def all_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The paths of the files at any depth of a folder, by their names relative to it."""
+    found = {}
+    for entry in list_folder(spark, folder):
+        if entry.is_folder:
+            found |= {f"{entry.name}/{name}": path for name, path in all_files(spark, entry.path).items()}
+        else:
+            found[entry.name] = entry.path
+    return found
+
+
+def zip_folder(spark: SparkSession, folder: str, path: str) -> None:
+    """Stream a folder's files into a new ZIP archive."""
+    system, location = _locate(spark, path)
+    with closing(_java_class(spark, "java.util.zip.ZipOutputStream")(system.create(location, False))) as archive:
+        archive.setLevel(0)
+        for name, file in all_files(spark, folder).items():
+            archive.putNextEntry(_java_class(spark, "java.util.zip.ZipEntry")(name))
+            with _opened(spark, file) as stream:
+                stream.transferTo(archive)
+
+
+def sha256(spark: SparkSession, path: str) -> str:
+    with _opened(spark, path) as stream:
+        return _java_class(spark, "org.apache.commons.codec.digest.DigestUtils").sha256Hex(stream)
+
+
+def _opened(spark: SparkSession, path: str) -> closing:
+    system, location = _locate(spark, path)
+    return closing(system.open(location))
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new, random name in `parent`. That folder goes away when the application ends."""
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
@@ -72,6 +104,12 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has created in this run."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a UTF-8 text file, which may be compressed."""
     system, location = _locate(spark, path)

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from quayside.session import HOT_KEY_ROWS, SMALL_TABLE_BYTES, WHOLE_FILE_BYTES, start_session
+from quayside.session import HOT_KEY_ROWS, SMALL_TABLE_BYTES, start_session
 from tests import awkward
 
 
@@ -26,11 +26,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths meant for large ones: no broadcast, salted keys, split files."""
+    """Make small inputs take the paths meant for large ones: no broadcast, and salted keys."""
     settings = {
         SMALL_TABLE_BYTES: 0,
         HOT_KEY_ROWS: 40,
-        WHOLE_FILE_BYTES: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
     for name, value in settings.items():
@@ -50,6 +49,11 @@ def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """The made-up, awkward raw tables as Parquet."""
