@@ -17,7 +17,7 @@ from quayside.llm.arrays import starts_run
 from quayside.llm.corpus import TEXT
 from quayside.llm.words import text_bytes
 from quayside.llm.workers import map_slices
-from quayside.session import shuffle_partitions
+from quayside.session import default_settings, shuffle_partitions
 from quayside.sources.scratch import materialize
 
 # Integer fields travel byte by byte: the first bytes of all records, then the second ones, and so on.
@@ -124,10 +124,5 @@ def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def store_and_release(table: DataFrame) -> DataFrame:
     """Materialize a table, and have Spark free the disk space of its shuffles as soon as it is stored."""
-    settings = table.sparkSession.conf
-    earlier = settings.get(_CLEAN_UP_SHUFFLES)
-    settings.set(_CLEAN_UP_SHUFFLES, "true")
-    try:
+    with default_settings(table.sparkSession, {_CLEAN_UP_SHUFFLES: "true"}):
         return materialize(table)
-    finally:
-        settings.set(_CLEAN_UP_SHUFFLES, earlier)

@@ -42,14 +42,6 @@ def repeats_by_document(
     by_key = Exchange(dtype, bucket_bits(texts))
     by_document = Exchange(repack_fields(dtype[fields]), by_key.bits)
 
-    def spread(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        records, routes = occurrences_in(batch)
-        records["count"] = 1
-        order = np.argsort(records["key"])
-        records = records.take(order)
-        is_surplus = _settle(records, count_up_to)
-        return records, np.where(is_surplus, mix(records[DOC_ID]), routes[order])
-
     def count(_: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         for records in count_repeats(portions, dtype, count_up_to):
             records = repack_fields(records[fields]).take(np.argsort(records[DOC_ID]))
@@ -59,8 +51,17 @@ def repeats_by_document(
         records = np.concatenate(list(portions))
         yield summarize(records.take(np.lexsort([records[name] for name in reversed(fields)])))
 
-    repeated = by_key.receive(by_key.send(texts, spread), count, PACKED)
-    return store_and_release(by_document.receive(repeated, gather, schema))
+    sent = by_key.send(texts, lambda batch: spread_occurrences(*occurrences_in(batch), count_up_to))
+    return store_and_release(by_document.receive(by_key.receive(sent, count, PACKED), gather, schema))
+
+
+def spread_occurrences(records: np.ndarray, routes: np.ndarray, count_up_to: int) -> tuple[np.ndarray, np.ndarray]:
+    """The records sorted by key and with a count, and their routes, which lead the surplus of a hot key elsewhere."""
+    order = np.argsort(records["key"])
+    records = records.take(order)
+    records["count"] = 1
+    is_surplus = _settle(records, count_up_to)
+    return records, np.where(is_surplus, mix(records[DOC_ID]), routes[order])
 
 
 def count_repeats(

@@ -16,7 +16,8 @@ from quayside.llm.arrays import bounds_of
 from quayside.llm.corpus import TEXT, valid_text
 from quayside.llm.tokenizer import PieceTable, read_definition, worker_tokenizer
 from quayside.llm.words import Words
-from quayside.llm.workers import per_text, ship_library, slices
+from quayside.llm.workers import per_text, slices
+from quayside.sources.shipping import ship_library
 
 SAMPLE_DOCUMENTS = 2000
 

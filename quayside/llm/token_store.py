@@ -18,9 +18,10 @@ from quayside.errors import MissingInputError
 from quayside.llm.arrays import as_lists, bounds_of, ranges
 from quayside.llm.corpus import DOC_ID, TEXT, valid_text
 from quayside.llm.tokenizer import PieceTable, read_definition, worker_tokenizer
-from quayside.llm.workers import ship_library, slices
+from quayside.llm.workers import slices
 from quayside.operators.joins import lookup_join
 from quayside.sources import files
+from quayside.sources.shipping import ship_library
 
 STRIPE_BYTES = 16 << 20
 ROWS_PER_INDEX_ENTRY = 1000
