@@ -1,8 +1,6 @@
 """Comparing results with what DuckDB makes of a statement, and looking at plans and written files."""
 
 import math
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -51,9 +49,8 @@ def assert_same_rows(actual: DataFrame, expected: list[tuple], element_error: fl
 
 
 def plan_of(table: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        table.explain("formatted")
-    return printed.getvalue()
+    """What `explain("formatted")` prints. Redirecting the output instead wouldn't be safe in threads."""
+    return table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
 
 
 def files_under(folder: Path) -> dict[Path, int]:
