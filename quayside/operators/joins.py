@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.columns import quoted
-from quayside.operators.sizing import is_small
+from quayside.operators.sizing import is_small, is_small_when_loaded
 from quayside.session import hot_key_rows, shuffle_partitions
 
 # Only the heaviest keys are salted, which bounds their broadcast. Any other key has at most
@@ -81,10 +81,11 @@ def group_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], h
 
 def fanout_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like `lookup_join`, for tables that may both repeat a key any number of times."""
-    if is_small(right):
+    if is_small_when_loaded(right):
         return left.join(F.broadcast(right), list(keys), how)
     right = right.dropna(subset=list(keys))
-    return _salted_join(left, right, keys, how, find_hot_keys(left, keys), find_hot_keys(right, keys))
+    hot_left, hot_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
+    return _salted_join(left, right, keys, how, hot_left, hot_right, never_broadcast=True)
 
 
 def tell_copies_apart(table: DataFrame, name: str) -> DataFrame:
@@ -106,8 +107,16 @@ def _salted_join(
     hot_left: DataFrame | None,
     hot_right: DataFrame | None = None,
     spread_by: Sequence[str] = (),
+    never_broadcast: bool = False,
 ) -> DataFrame:
-    """The rows of a plain inner or left join, with each side's hot keys spread over many tasks."""
+    """The rows of a plain inner or left join, with each side's hot keys spread over many tasks.
+
+    `never_broadcast` overrules Spark, which would judge a table of repeated rows by its stored size.
+    """
+
+    def join(one: DataFrame, other: DataFrame) -> DataFrame:
+        return one.join(other.hint("merge") if never_broadcast else other, [*keys, *salts], how)
+
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     salts = []
@@ -116,12 +125,12 @@ def _salted_join(
         right = _copy(right, hot_left, keys, "_left_salt").drop("_slices")
         salts.append("_left_salt")
     if hot_right is None:
-        return left.join(right, [*keys, *salts], how).drop(*salts)
+        return join(left, right).drop(*salts)
 
     left = _copy(left, hot_right, keys, "_right_salt")
     right = _deal(right, hot_right, keys, "_right_salt", right.columns)
     salts.append("_right_salt")
-    joined = left.join(right.withColumn("_matched", F.lit(True)), [*keys, *salts], how)
+    joined = join(left, right.withColumn("_matched", F.lit(True)))
     # A key that is hot on the right has partners, so a copy that met an empty slice is no orphan.
     return joined.where(F.col("_matched") | (F.col("_slices") == 1)).drop(*salts, "_matched", "_slices")
 

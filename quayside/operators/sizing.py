@@ -1,11 +1,16 @@
 """Decisions that depend on how large a table is."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quayside.operators.columns import quoted
 from quayside.session import small_table_bytes
 
+# How many times the stored limit a broadcast may take in memory, and so how large dense data may be stored.
 _DENSE_ALLOWANCE = 8
 
+_FIELD_BYTES = 8
+
 
 def is_small(table: DataFrame, is_dense: bool = False) -> bool:
     """Whether everything that a table is computed from fits the broadcast limit.
@@ -21,6 +26,20 @@ def is_small(table: DataFrame, is_dense: bool = False) -> bool:
     return n_bytes <= small_table_bytes(table.sparkSession) * (_DENSE_ALLOWANCE if is_dense else 1)
 
 
+def is_small_when_loaded(table: DataFrame) -> bool:
+    """Like `is_small`, for a table that may repeat its rows, and so be any multiple of its stored size.
+
+    A table that passes as stored is measured, by one job over it.
+    """
+    if not is_small(table):
+        return False
+    of_any_length = (quoted(name) for name, kind in table.dtypes if not kind.endswith("int"))
+    lengths = (f"ifnull(octet_length(string({name})), 0)" for name in of_any_length)
+    row_bytes = " + ".join([f"{_FIELD_BYTES * (1 + len(table.columns))}L", *lengths])
+    (n_bytes,) = table.agg(F.sum(F.expr(row_bytes))).first()
+    return (n_bytes or 0) <= small_table_bytes(table.sparkSession) * _DENSE_ALLOWANCE
+
+
 def spread_if_small(table: DataFrame) -> DataFrame:
     """Deal a small table out to all cores, which its few file splits would leave idle during heavy work."""
     return table.repartition(table.sparkSession.sparkContext.defaultParallelism) if is_small(table) else table

@@ -143,7 +143,7 @@ def duration_conflicts(tempos: DataFrame) -> DataFrame:
     """
     reported_again = tempos.groupBy(*CALL_KEY).count().where(F.col("count") > 1)
     return (
-        lookup_join(tempos, reported_again, CALL_KEY, "inner")
+        lookup_join(tempos.select(*CALL_KEY, *DURATIONS).distinct(), reported_again, CALL_KEY, "inner", tempos)
         .unpivot(CALL_KEY, list(DURATIONS), "target", "text")
         .withColumn("number", number_in("text"))
         .groupBy(YEAR, CALL_ID, "target")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numbers import number_in
 from quayside.operators.joins import lookup_join
+from quayside.operators.sizing import is_small
 from quayside.plans.calls import known_calls
 from quayside.plans.cargo import distinct_items, gross_weight
 from quayside.schema import CALL_ID, CALL_KEY, ITEM_ID, PORT, STAY, WEIGHT, YEAR, Tables
@@ -61,5 +62,7 @@ def late_cargo(tables: Tables) -> DataFrame:
     )
     details = ("call_year", PORT, "ts_atrac", STAY)
     late_calls = materialize(late_calls.select(*CALL_KEY, *details))
-    late = lookup_join(carga, late_calls, CALL_KEY, "inner", spread_by=[ITEM_ID])
+    # A salt can't part the copies of one item, so they are dropped first if the cargo has to be shuffled.
+    items = carga if is_small(late_calls) else distinct_items(carga)
+    late = lookup_join(items, late_calls, CALL_KEY, "inner", keys_from=carga, spread_by=[ITEM_ID])
     return distinct_items(late).select(YEAR, ITEM_ID, CALL_ID, *details, gross_weight().alias(WEIGHT))

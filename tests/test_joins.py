@@ -28,6 +28,13 @@ def test_large_and_unmeasured_sources_are_not_small(spark):
     assert not is_small(spark.createDataFrame(spark.sparkContext.emptyRDD(), "key int"))
 
 
+def test_many_rows_in_a_tiny_file_take_the_salted_path(spark, skewed, tmp_path):
+    spark.range(3_000_000).selectExpr("2 AS key", "repeat('x', 20) AS name").write.parquet(f"{tmp_path}/lines")
+    lines = spark.read.parquet(f"{tmp_path}/lines")
+    joined = fanout_join(skewed, lines, ["key"], "inner")
+    assert is_small(lines) and "SortMergeJoin" in plan_of(joined) and "_right_salt" in plan_of(joined)
+
+
 def test_hot_keys_include_null(skewed, as_if_large):
     assert {row._key.key: row._slices for row in find_hot_keys(skewed, ["key"]).collect()} == {0: 32, None: 32}
     assert find_hot_keys(skewed, ["number"]) is None
