@@ -1,7 +1,8 @@
 """What all streaming jobs share: reading arriving files, running, and appending exactly once.
 
 No job sets a watermark. A delivery may restate or complete any earlier one, so no row is too late,
-and the state grows with the number of keys. On a cluster, keep it in RocksDB.
+and the state grows with the number of keys. It is kept on disk, in RocksDB, unless the session names
+another state store.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quayside.schema import ITEM_KEY, YEAR, raw_schema
+from quayside.session import default_settings
 from quayside.sources.parquet import read_table, replace_partitions, save_schema
 
 _BATCH = "batch_no"
@@ -21,6 +23,12 @@ _BATCH = "batch_no"
 # By default Spark silently skips a file that was written a week before the newest one.
 _ANY_AGE = "36500d"
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def arriving_files(spark: SparkSession, inbox: str, schema: StructType, batch_bytes: int = 64 << 30) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under `inbox`, about `batch_bytes` at a time."""
@@ -53,14 +61,15 @@ class Progress:
         """Spark repeats the last batch after a failure, so `store_batch` must be safe to repeat."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.folder)
-        return writer.trigger(**trigger).foreachBatch(store_batch).start()
+        with default_settings(stream.sparkSession, _STATE_ON_DISK):
+            return writer.trigger(**trigger).foreachBatch(store_batch).start()
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[int]:
-    """Keep a batch for the length of a block, so that it can be read several times. Gives its row count."""
+def cached(batch: DataFrame) -> Iterator[dict[int, int]]:
+    """Keep a batch for the length of a block, so that it can be read several times. Gives its rows per year."""
     try:
-        yield batch.persist().count()
+        yield dict(batch.persist().groupBy(YEAR).count().collect())
     finally:
         batch.unpersist()
 

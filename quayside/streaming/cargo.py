@@ -20,27 +20,31 @@ _MAX_BROADCAST_KEYS = 500_000
 class ContinuousFact:
     """Builds the cargo fact from arriving raw cargo, while the other ten raw tables stand still.
 
-    Those are typed and reduced once, when this is made, so that batches only look rows up in them.
+    Those are typed and reduced once, when this is made, and stored by year, so that a batch only
+    looks rows up in its own years.
     """
 
     def __init__(self, tables: Tables):
         self._tables = tables
         lookups = [known_calls(tables), *item_totals(tables)]
-        self._calls, *self._totals = side_by_side(lookups[0].sparkSession, materialize, lookups)
+        self._calls, *self._totals = side_by_side(
+            lookups[0].sparkSession, lambda lookup: materialize(lookup, [YEAR]), lookups
+        )
 
     def start(self, cargo: DataFrame, path: str, progress: Progress) -> StreamingQuery:
         """Add each arriving item whose call is known to the fact stored at `path`, once."""
 
         def store_batch(batch: DataFrame, batch_no: int) -> None:
-            with cached(batch) as n_rows:
-                append_batch(self._fact_of(batch, n_rows), path, batch_no)
+            with cached(batch) as rows_per_year:
+                append_batch(self._fact_of(batch, rows_per_year), path, batch_no)
 
         return progress.start(first_arrivals(cargo), store_batch, "append")
 
-    def _fact_of(self, batch: DataFrame, n_rows: int) -> DataFrame:
+    def _fact_of(self, batch: DataFrame, rows_per_year: dict[int, int]) -> DataFrame:
         def needed(lookup: DataFrame, key: list[str]) -> DataFrame:
             """A small batch picks out its rows as a lookup is read, so that the rest isn't shuffled."""
-            if n_rows > _MAX_BROADCAST_KEYS or is_small(lookup):
+            lookup = lookup.where(F.col(YEAR).isin(list(rows_per_year)))
+            if sum(rows_per_year.values()) > _MAX_BROADCAST_KEYS or is_small(lookup):
                 return lookup
             return lookup.join(F.broadcast(batch.select(*key)), key, "left_semi")
 

@@ -11,7 +11,7 @@ from quayside.plans.port_calls import of_heaviest_item
 from quayside.schema import CALL_ID, CALL_KEY, ITEM_ID, PORT, WEIGHT, YEAR
 from quayside.sources.keyed_table import KeyedTable
 from quayside.sources.scratch import materialize
-from quayside.streaming.arrivals import Progress, first_arrivals
+from quayside.streaming.arrivals import Progress, cached, first_arrivals
 
 
 def call_totals_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -51,19 +51,20 @@ def keep_port_totals(cargo: DataFrame, atracacao: DataFrame, totals: KeyedTable,
     sums are added to the table as it was before the batch, which makes a repeat harmless.
     """
     month = F.trunc(F.col("ts_atrac").cast("date"), "month").alias("berth_month")
-    calls = materialize(known_calls({"atracacao": atracacao}).select(*CALL_KEY, PORT, month))
+    calls = materialize(known_calls({"atracacao": atracacao}).select(*CALL_KEY, PORT, month), [YEAR])
 
     def store_batch(batch: DataFrame, batch_no: int) -> None:
         per_call = batch.groupBy(*CALL_KEY).agg(
             F.count("*").alias("n_items"), F.sum(WEIGHT).alias("weight_total"), F.max(WEIGHT).alias("heaviest")
         )
-        added = per_call.join(calls, CALL_KEY).drop(*CALL_KEY)
-        updated = added.unionByName(totals.read(before=batch_no)).groupBy(*totals.keys).agg(
-            F.sum("n_items").alias("n_items"),
-            F.sum("weight_total").alias("weight_total"),
-            F.max("heaviest").alias("heaviest"),
-        )
-        totals.replace(updated, batch_no)
+        with cached(per_call) as calls_per_year:
+            added = per_call.join(calls.where(F.col(YEAR).isin(list(calls_per_year))), CALL_KEY).drop(*CALL_KEY)
+            updated = added.unionByName(totals.read(before=batch_no)).groupBy(*totals.keys).agg(
+                F.sum("n_items").alias("n_items"),
+                F.sum("weight_total").alias("weight_total"),
+                F.max("heaviest").alias("heaviest"),
+            )
+            totals.replace(updated, batch_no)
 
     items = first_arrivals(cargo.select(*CALL_KEY, ITEM_ID, WEIGHT)).withColumn(WEIGHT, gross_weight())
     return progress.start(items, store_batch, "append")

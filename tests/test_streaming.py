@@ -1,6 +1,7 @@
 """Each job is restarted for a delivery that is a year old, and made to repeat a batch that it had stored."""
 
 import os
+import re
 import time
 
 import pyarrow.parquet as pq
@@ -14,11 +15,12 @@ from quayside.queries.cargo import CARGO_FACT_SQL
 from quayside.queries.common import word_encoder
 from quayside.queries.embedding import ITEM_VECTORS_SQL
 from quayside.schema import ITEM_KEY
+from quayside.session import default_settings
 from quayside.sources.parquet import load_tables
 from quayside.streaming import calls, cargo, totals
-from quayside.streaming.arrivals import Progress, arriving_table, read_appended
+from quayside.streaming.arrivals import STATE_STORE, Progress, arriving_table, read_appended
 from tests import awkward
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -44,6 +46,7 @@ def play(spark, tmp_path):
         repeat = start(*feeds, Progress(str(progress)))
         repeat.awaitTermination()
         assert repeat.recentProgress[0]["batchId"] == 1 and repeat.recentProgress[0]["numInputRows"] > 0
+        assert "RocksDB" in (progress / "offsets" / "1").read_text() and spark.conf.get(STATE_STORE, None) is None
 
     return through
 
@@ -57,6 +60,17 @@ def test_cargo_fact(spark, tables, play, awkward_dir, tmp_path, request, is_larg
     assert_matches_sql(read_appended(spark, f"{tmp_path}/out"), CARGO_FACT_SQL, awkward_dir)
 
 
+def test_a_batch_reads_only_its_own_years_and_keeps_the_chosen_state_store(spark, tables, tmp_path, monkeypatch):
+    plans, on_heap = [], spark.conf.get(STATE_STORE)
+    monkeypatch.setattr(cargo, "append_batch", lambda rows, *_: plans.append(plan_of(rows)))
+    tables["carga"].where("file_year = 2020").write.parquet(f"{tmp_path}/inbox")
+    feed, progress = arriving_table(spark, f"{tmp_path}/inbox", "carga"), tmp_path / "progress"
+    with default_settings(spark, {STATE_STORE: on_heap}):
+        cargo.ContinuousFact(tables).start(feed, f"{tmp_path}/out", Progress(str(progress))).awaitTermination()
+    assert len(re.findall(r"PartitionFilters: .*= 2020", plans[0])) == 3
+    assert on_heap in (progress / "offsets" / "0").read_text()
+
+
 def test_cargo_vectors(spark, tables, play, awkward_dir, tmp_path):
     lists, encoder = {"instalacao_origem": tables["instalacao_origem"]}, word_encoder(spark, awkward_dir)
     play(lambda feed, progress: cargo.embed_continuously(feed, lists, encoder, f"{tmp_path}/out", progress), "carga")
