@@ -1,7 +1,7 @@
 """A table with one current row per key, kept in plain Parquet."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,9 @@ class KeyedTable:
     leaves the previous table readable, and writing a version again after a restart is harmless.
     Once a read would have to merge `max_versions`, the next update stores the whole table instead.
     There must be only one writer at a time.
+
+    After storing a whole table, the writer removes the versions that it has made itself and that neither
+    this table nor the one before it needs. What an earlier writer left is never removed.
     """
 
     spark: SparkSession
@@ -30,6 +33,7 @@ class KeyedTable:
     columns: str
     keys: Sequence[str]
     max_versions: int = 32
+    _own_versions: set[int] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current table, or the table as it was before a version."""
@@ -59,8 +63,17 @@ class KeyedTable:
 
     def _store(self, rows: DataFrame, version: int, is_whole: bool) -> None:
         folder = self._folder(version)
+        if not files.exists(self.spark, folder):
+            self._own_versions.add(version)
         rows.to(StructType.fromDDL(self.columns)).write.mode("overwrite").parquet(folder, compression=CODEC)
         files.mark_finished(self.spark, folder, is_whole=is_whole)
+        if is_whole:
+            self._retire(before=min(self._live_versions(version), default=version))
+
+    def _retire(self, before: int) -> None:
+        for version in sorted(version for version in self._own_versions if version < before):
+            files.remove_own_folder(self.spark, self._folder(version))
+            self._own_versions.remove(version)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_VERSION}={version}"

@@ -91,17 +91,20 @@ def years_in(table: DataFrame) -> list[int]:
     return sorted(year for (year,) in table.select(YEAR).distinct().collect())
 
 
-def read_year_files(spark: SparkSession, folder: str, pattern: str, years: Sequence[int] | None = None) -> DataFrame:
-    """Append yearly files such as 'df_*_atracacoes.parquet' by column name, by default those of all years.
+def year_files(spark: SparkSession, folder: str, pattern: str) -> list[tuple[int, str]]:
+    """The year and path of each file such as 'df_*_atracacoes.parquet'. The year follows the first underscore."""
+    matches = (entry for entry in files.list_folder(spark, folder) if fnmatchcase(entry.name, pattern))
+    return [(int(re.split(r"[_.]", entry.name)[1]), entry.path) for entry in matches]
 
-    A file's year is the piece of its name after the first underscore.
-    """
 
-    def read(entry: files.Entry) -> DataFrame:
-        year = int(re.split(r"[_.]", entry.name)[1])
-        return read_table(spark, entry.path).drop(YEAR).select(F.lit(year).alias(YEAR), "*")
+def read_year_files(spark: SparkSession, folder: str, pattern: str, years: Sequence[int] | None = None) -> DataFrame:
+    """Append `year_files` by column name, by default those of all years."""
+
+    def read(match: tuple[int, str]) -> DataFrame:
+        year, path = match
+        return read_table(spark, path).drop(YEAR).select(F.lit(year).alias(YEAR), "*")
 
-    matches = [entry for entry in files.list_folder(spark, folder) if fnmatchcase(entry.name, pattern)]
+    matches = year_files(spark, folder, pattern)
     if not matches:
         raise MissingInputError(f"no file in {folder} matches {pattern}")
     rows = append_by_name(side_by_side(spark, read, matches))

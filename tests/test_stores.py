@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.errors import MissingInputError
+from quayside.jobs.datasets import store_port_calls, store_splits
 from quayside.session import local_table
 from quayside.sources.keyed_table import KeyedTable
-from quayside.sources.parquet import read_table, read_year_files, write_table, write_year_files
+from quayside.sources.parquet import partition_numbers, read_table, read_year_files, write_table, write_year_files
 from quayside.sources.scratch import materialize, shared_folder
 
 COLUMNS = "key int, name string"
@@ -48,6 +49,22 @@ def test_a_rewrite_replaces_only_its_own_years(spark, tmp_path):
     assert read_year_files(spark, str(tmp_path), "df_*_calls.parquet").collect() == [(2019, 2), (2020, 1)]
 
 
+def test_a_year_that_has_gone_does_not_reach_the_splits(spark, tmp_path):
+    calls = local_table(spark, [(2019, 1), (2020, 2)], "file_year int, id_atracacao bigint")
+    for rebuilt in (calls, calls.where("file_year = 2020")):
+        store_port_calls(rebuilt, f"{tmp_path}/calls")
+    assert [row.file_year for row in store_splits(spark, f"{tmp_path}/calls", f"{tmp_path}/sets").collect()] == [2020]
+
+
+def test_a_writer_retires_only_its_own_outdated_versions(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), COLUMNS, ["key"]).replace(local_table(spark, [(0, "earlier run")], COLUMNS), 0)
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"])
+    for version in range(1, 6):
+        table.replace(local_table(spark, [(version, "this run")], COLUMNS), version)
+    assert partition_numbers(spark, str(tmp_path), "version") == [0, 4, 5]
+    assert (table.read(before=5).first().key, table.read().first().key) == (4, 5)
+
+
 def test_keyed_table_equals_a_dictionary_and_merges_few_versions(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"], max_versions=2), {}
     assert table.read().isEmpty()
