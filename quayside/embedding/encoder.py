@@ -1,11 +1,12 @@
 """What a text encoder is, and how one is applied to a large table."""
 
-from collections.abc import Mapping, Sequence
-from typing import Protocol
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.errors import MixedEncodersError
 from quayside.operators.joins import lookup_join
 from quayside.sources.scratch import materialize
 
@@ -17,14 +18,30 @@ MAX_TOKENS = 256
 
 
 class Encoder(Protocol):
-    """Anything that turns texts into vectors of one width."""
+    """Anything that turns texts into vectors of one width. Encoders with the same `identity` give the same vectors."""
 
+    identity: str
     width: int
 
     def encode(self, texts: DataFrame) -> DataFrame:
         """Add `embedding`, an array of floats, to distinct rows that have a non-null `source_text`."""
 
 
+def encoder_facts(encoder: Encoder) -> dict[str, Any]:
+    """What the mark of stored vectors records about their encoder."""
+    return {"encoder": encoder.identity, "width": encoder.width}
+
+
+def require_same_encoder(encoder: Encoder, marks: Iterable[Mapping[str, Any]], store: str) -> None:
+    """Refuse to put an encoder's vectors beside those of another, which can't be compared with them."""
+    for mark in marks:
+        if not encoder_facts(encoder).items() <= mark.items():
+            raise MixedEncodersError(
+                f"{store} holds vectors of {mark.get('encoder', 'an unknown encoder')}, not of {encoder.identity};"
+                " embed everything anew or use another folder"
+            )
+
+
 def count_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct texts in the columns, null as the empty text, each with its `n_uses`."""
     texts = F.array(*(F.coalesce(name, F.lit("")) for name in columns))

@@ -1,18 +1,22 @@
 """Encoders that run a pretrained model inside Spark's Python workers.
 
-The loaders return closures, which are sent to the workers whole and import their libraries there.
+The loaders are closures, which are sent to the workers whole and import their libraries there. A model's
+folder may lie on any storage that Spark reads, and is shipped to the executors from there.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import SparkFiles
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from quayside.embedding.encoder import EMBEDDING, MAX_TOKENS, TEXT
+from quayside.sources import files
+from quayside.sources.shipping import ship_folder
 
 BATCH_SIZE = 128
 
@@ -23,9 +27,11 @@ Model = Callable[[list[str]], np.ndarray]
 class ModelEncoder:
     """Encodes with any function from a list of texts to a matrix of `width` columns.
 
-    `load_model` is called once in each worker, and the texts are spread over all of them.
+    `load_model` is called once in each worker, and the texts are spread over all of them. `identity`
+    must change whenever the model does.
     """
 
+    identity: str
     load_model: Callable[[], Model]
     width: int
     batch_size: int = BATCH_SIZE
@@ -50,39 +56,54 @@ class ModelEncoder:
         return texts.repartition(n_tasks, F.xxhash64(TEXT)).withColumn(EMBEDDING, embed(TEXT))
 
 
-def sentence_transformer(name: str, device: str | None = None, max_tokens: int = MAX_TOKENS) -> Callable[[], Model]:
-    """Loader for a model of the sentence-transformers package, which the executors must have."""
+def sentence_encoder(spark: SparkSession, model: str, width: int) -> ModelEncoder:
+    """The encoder for a folder with an ONNX export, or else for a model of the sentence-transformers package."""
+    make = onnx_sentence_model if files.exists(spark, f"{model}/model.onnx") else sentence_transformer
+    return make(spark, model, width)
+
+
+def sentence_transformer(
+    spark: SparkSession, model: str, width: int, device: str | None = None, max_tokens: int = MAX_TOKENS
+) -> ModelEncoder:
+    """Encodes with the sentence-transformers package, which the executors must have. Vectors aren't normalised.
+
+    `model` is a folder, or a name that the package resolves on each executor.
+    """
+    shipped = ship_folder(spark, model) if files.exists(spark, model) else None
 
     def load() -> Model:
         try:
             from sentence_transformers import SentenceTransformer
         except ImportError as error:
             raise ImportError("install sentence-transformers on the executors, or use an ONNX export") from error
-        model = SentenceTransformer(name, device=device)
-        model.max_seq_length = max_tokens
-        return lambda texts: model.encode(texts, batch_size=len(texts), normalize_embeddings=False)
+        network = SentenceTransformer(SparkFiles.get(shipped) if shipped else model, device=device)
+        network.max_seq_length = max_tokens
+        return lambda texts: network.encode(texts, batch_size=len(texts), normalize_embeddings=False)
 
-    return load
+    version = _content_digest(spark, model) if shipped else model
+    return ModelEncoder(f"sentence transformer {version}, {max_tokens} tokens", load, width)
 
 
-def onnx_sentence_model(folder: str, max_tokens: int = MAX_TOKENS) -> Callable[[], Model]:
-    """Loader for a sentence model exported as `model.onnx` and `tokenizer.json`.
+def onnx_sentence_model(spark: SparkSession, folder: str, width: int, max_tokens: int = MAX_TOKENS) -> ModelEncoder:
+    """Encodes with a sentence model exported as `model.onnx` and `tokenizer.json`.
 
-    Every executor must be able to open `folder`. A text's vector is the mean of its tokens' output
-    states, not normalised.
+    A text's vector is the mean of its tokens' output states, not normalised.
     """
+    for name in ("model.onnx", "tokenizer.json"):
+        files.require_path(spark, f"{folder}/{name}", "a part of the sentence model")
+    shipped = ship_folder(spark, folder)
 
     def load() -> Model:
         import onnxruntime
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
+        tokenizer = Tokenizer.from_file(SparkFiles.get(f"{shipped}/tokenizer.json"))
         tokenizer.enable_truncation(max_tokens)
         tokenizer.enable_padding(pad_id=(tokenizer.padding or {}).get("pad_id", 0))
         options = onnxruntime.SessionOptions()
         # Spark already runs one worker per core.
         options.intra_op_num_threads = 1
-        network = onnxruntime.InferenceSession(f"{folder}/model.onnx", options)
+        network = onnxruntime.InferenceSession(SparkFiles.get(f"{shipped}/model.onnx"), options)
 
         def encode(texts: list[str]) -> np.ndarray:
             tokenized = tokenizer.encode_batch(texts)
@@ -94,4 +115,9 @@ def onnx_sentence_model(folder: str, max_tokens: int = MAX_TOKENS) -> Callable[[
 
         return encode
 
-    return load
+    return ModelEncoder(f"ONNX model {_content_digest(spark, folder)}, {max_tokens} tokens", load, width)
+
+
+def _content_digest(spark: SparkSession, folder: str) -> str:
+    """The same for two folders whose files have the same content, wherever they lie."""
+    return format(sum(int(files.sha256(spark, file), 16) for file in files.all_files(spark, folder).values()), "x")

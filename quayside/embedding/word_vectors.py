@@ -1,6 +1,7 @@
 """An encoder that averages word vectors, as a join and a grouping."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,11 @@ class WordVectorEncoder:
         require_columns(vocabulary.columns, ["token_text", "token_vector"], path)
         return cls(vocabulary, width)
 
+    @cached_property
+    def identity(self) -> str:
+        (digest,) = self.vocabulary.agg(F.bit_xor(F.xxhash64("token_text", "token_vector"))).first()
+        return f"word vectors {(digest or 0) % (1 << 64):016x}, {self.max_tokens} tokens"
+
     def known_words(self) -> DataFrame:
         is_finite = F.forall("token_vector", lambda element: finite_or_null(element).isNotNull())
         sound = self.vocabulary.where((F.size("token_vector") == self.width) & is_finite)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from quayside.embedding.encoder import Encoder, encode_distinct, look_up_vectors
+from quayside.embedding.encoder import Encoder, encode_distinct, encoder_facts, look_up_vectors, require_same_encoder
 from quayside.operators.numbering import cut_into_chunks, number_rows
 from quayside.schema import item_vector
 from quayside.session import side_by_side
@@ -55,19 +55,23 @@ class UnitEmbedding:
         return MarkedTable(self.spark, f"{self.folder}/embedded", UNIT)
 
     def run(self, rows: DataFrame, encoder: Encoder, last_unit: int | None = None) -> list[int]:
-        """Embed the unfinished units, up to `last_unit` if given, and return their numbers."""
+        """Embed the unfinished units, up to `last_unit` if given, and return their numbers.
+
+        It is an error if another encoder made the finished ones.
+        """
         spans = self._spans(rows)
         finished = self._output.finished()
+        require_same_encoder(encoder, finished.values(), self.folder)
         pending = [unit for unit in spans if unit not in finished and (last_unit is None or unit <= last_unit)]
         if not pending:
             return []
         vectors = encode_distinct(self._rows_of(pending, spans), [self.text_column], encoder)
-        run_no = self._output.next_run_no()
+        run_no, facts = self._output.next_run_no(), encoder_facts(encoder)
 
         def commit(units: Sequence[int]) -> None:
             rows = self._spread(self._rows_of(units, spans), spans[units[0]].first, spans[units[-1]].last)
             embedded = look_up_vectors(rows, vectors, {self.text_column: item_vector(self.text_column)})
-            self._output.write(embedded.drop(_POSITION), units, run_no)
+            self._output.write(embedded.drop(_POSITION), units, run_no, **facts)
 
         starts = range(0, len(pending), self.units_per_commit)
         side_by_side(self.spark, commit, [pending[start : start + self.units_per_commit] for start in starts], 3)

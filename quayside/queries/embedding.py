@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.embedding.encoder import count_texts, embed_columns
+from quayside.embedding.encoder import Encoder, count_texts, embed_columns
+from quayside.embedding.sentence_model import sentence_encoder
 from quayside.jobs.cargo import store_clean_fact
 from quayside.jobs.embedding import fill_vector_store, store_with_vectors
 from quayside.jobs.work_units import UnitEmbedding
@@ -19,6 +20,9 @@ from quayside.sources.parquet import load_tables
 from quayside.sources.scratch import materialize, scratch_folder
 from quayside.sources.vector_store import VectorStore
 
+# The width of the common small multilingual sentence models.
+SENTENCE_WIDTH = 384
+
 
 def stored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and the four texts of every fact row, stored."""
@@ -80,8 +84,19 @@ FROM cells JOIN ({encoded_sql("FROM cells")}) USING (source_text)
 
 def embed_side_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector store after embedding the fact's four text columns: a row per item and column."""
+    return _filled_store(spark, data_dir, word_encoder(spark, data_dir))
+
+
+def embed_with_sentence_model(
+    spark: SparkSession, data_dir: str, model: str | None = None, width: int = SENTENCE_WIDTH
+) -> DataFrame:
+    """The same from your pretrained sentence model, by default the one in `sentence_model` beside the tables."""
+    return _filled_store(spark, data_dir, sentence_encoder(spark, model or f"{data_dir}/sentence_model", width))
+
+
+def _filled_store(spark: SparkSession, data_dir: str, encoder: Encoder) -> DataFrame:
     store = VectorStore(spark, scratch_folder(spark, "vectors"))
-    fill_vector_store(stored_texts(spark, data_dir), store, word_encoder(spark, data_dir))
+    fill_vector_store(stored_texts(spark, data_dir), store, encoder)
     return store.read_all().drop("run_no")
 
 

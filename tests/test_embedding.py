@@ -1,14 +1,20 @@
+import re
+import sys
 from collections import Counter
+from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from quayside.embedding.encoder import embed_columns
-from quayside.embedding.sentence_model import ModelEncoder, onnx_sentence_model
+from quayside.embedding.sentence_model import ModelEncoder, sentence_encoder
 from quayside.embedding.word_vectors import WordVectorEncoder
-from quayside.jobs.embedding import fill_vector_store, store_with_vectors
+from quayside.errors import MixedEncodersError
+from quayside.jobs.embedding import fill_vector_store, store_with_vectors, with_stored_vectors
 from quayside.jobs.work_units import UnitEmbedding
 from quayside.operators.vectors import expand_vectors, mean_vector
 from quayside.plans.item_vectors import attach_vectors
@@ -17,7 +23,7 @@ from quayside.schema import TEXT_COLUMNS
 from quayside.session import local_table
 from quayside.sources.parquet import write_table
 from quayside.sources.vector_store import VectorStore, find_vectors
-from tests.compare import assert_matches_sql, files_under
+from tests.compare import assert_matches_sql, files_under, plan_of
 
 WORDS = {"sal": [1.0, 0.0], "mar": [0.0, 4.0], "aplica": [2.0, 2.0]}
 
@@ -51,20 +57,21 @@ def test_any_model_sees_each_text_once_in_small_batches(spark):
         return np.array([[len(text), len(texts) <= 4] for text in texts])
 
     texts = ["x" * (number % 100) for number in range(1000)]
-    vectors = vectors_of(spark, ModelEncoder(lambda: model, 2, batch_size=4), texts)
+    vectors = vectors_of(spark, ModelEncoder("lengths", lambda: model, 2, batch_size=4), texts)
     assert vectors == {each: [len(each), 1] for each in texts}
     assert n_encoded.value == 100
 
 
 def test_a_model_of_another_width_is_refused(spark):
     with pytest.raises(Exception, match="width 3"):
-        vectors_of(spark, ModelEncoder(lambda: lambda texts: np.zeros((len(texts), 2)), 3), ["sal"])
+        vectors_of(spark, ModelEncoder("zeros", lambda: lambda texts: np.zeros((len(texts), 2)), 3), ["sal"])
 
 
-def test_an_onnx_model_is_mean_pooled_without_padding(tmp_path, monkeypatch):
+def test_an_onnx_model_is_mean_pooled_without_padding(spark, tmp_path, monkeypatch):
     tokenizer = Tokenizer(models.WordLevel({"[PAD]": 0, "sal": 1, "mar": 2}, unk_token="[PAD]"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
     tokenizer.save(f"{tmp_path}/tokenizer.json")
+    (tmp_path / "model.onnx").touch()
     # A network made up for the test, which gives every token a fixed state.
     states = np.array([[9.0, 9.0], WORDS["sal"], WORDS["mar"]])
     network = SimpleNamespace(
@@ -72,7 +79,31 @@ def test_an_onnx_model_is_mean_pooled_without_padding(tmp_path, monkeypatch):
     )
     monkeypatch.setattr("onnxruntime.InferenceSession", lambda *_: network)
     expected = {"sal": [1.0, 0.0], "sal mar": [0.5, 2.0], "sal " * 256 + "mar": [1.0, 0.0], "": [0.0, 0.0]}
-    assert onnx_sentence_model(str(tmp_path))()(list(expected)).tolist() == list(expected.values())
+    encoder = sentence_encoder(spark, tmp_path.as_uri(), 2)
+    (tmp_path / "tokenizer.json").write_text("Only the shipped copy may be read.")
+    assert encoder.load_model()(list(expected)).tolist() == list(expected.values()) and encoder.batch_size == 128
+    assert encoder.identity != sentence_encoder(spark, str(tmp_path), 2).identity
+
+
+def test_a_sentence_transformer_is_shipped_and_set_up(spark, tmp_path, monkeypatch):
+    # A package and a model folder made up for the test.
+    package = Mock()
+    monkeypatch.setitem(sys.modules, "sentence_transformers", package)
+    (tmp_path / "1_Pooling").mkdir()
+    (tmp_path / "1_Pooling" / "config.json").write_text("{}")
+
+    encoder = sentence_encoder(spark, tmp_path.as_uri(), 2)
+    encoder.load_model()(["sal"] * encoder.batch_size)
+    (folder,), network = package.SentenceTransformer.call_args.args, package.SentenceTransformer.return_value
+    assert Path(folder) != tmp_path and Path(folder, "1_Pooling", "config.json").read_text() == "{}"
+    assert network.max_seq_length == 256
+    assert network.encode.call_args.kwargs == {"batch_size": 128, "normalize_embeddings": False}
+
+
+def test_a_model_gets_batches_of_128_by_default(spark):
+    encoder = ModelEncoder("batch sizes", lambda: lambda texts: np.full((len(texts), 1), len(texts)), 1)
+    n_texts = 300 * spark.sparkContext.defaultParallelism
+    assert max(vectors_of(spark, encoder, map(str, range(n_texts))).values()) == [128]
 
 
 def test_mean_vectors_skip_nulls_and_expand_to_columns(spark):
@@ -109,6 +140,35 @@ def test_a_year_without_vectors_is_reported_and_skipped(spark, fact, encoder, tm
     assert "2020 has no vectors" in caplog.text
 
 
+def test_a_half_embedded_year_is_reported_and_skipped(spark, fact, encoder, tmp_path, caplog):
+    store, clean = VectorStore(spark, f"{tmp_path}/vectors"), write_table(fact, f"{tmp_path}/clean", ["file_year"])
+    fill_vector_store(clean, store, encoder, text_columns=TEXT_COLUMNS[:3])
+    assert store_with_vectors(spark, f"{tmp_path}/clean", store, f"{tmp_path}/out").isEmpty()
+    fill_vector_store(clean, store, encoder, [2020])
+    (row,) = store_with_vectors(spark, f"{tmp_path}/clean", store, f"{tmp_path}/out").collect()
+    assert row[-4:] == tuple(WORDS[text] for text in row[2:6]) and "2019 has no vectors for destino;" in caplog.text
+
+
+def test_attaching_shuffles_no_vector(spark, fact, encoder, tmp_path):
+    store = VectorStore(spark, str(tmp_path))
+    fill_vector_store(fact, store, encoder)
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput.*", plan_of(with_stored_vectors(fact, store, [2019, 2020])))
+    assert len(shuffled) == 2 and not re.search("embedding#", "".join(shuffled))
+
+
+def test_another_encoder_is_refused_unless_all_is_made_anew(spark, fact, encoder, tmp_path):
+    other = replace(encoder, vocabulary=encoder.vocabulary.where("token_text != 'mar'"))
+    store, units = VectorStore(spark, f"{tmp_path}/vectors"), UnitEmbedding(spark, f"{tmp_path}/units", "origem", 2)
+    fill_vector_store(fact, store, encoder, [2019], ["origem"])
+    units.run(fact, encoder, last_unit=1)
+    with pytest.raises(MixedEncodersError):
+        fill_vector_store(fact, store, other, [2020], ["destino"], keep_from_run=2)
+    with pytest.raises(MixedEncodersError):
+        units.run(fact, other)
+    fill_vector_store(fact, store, other, keep_from_run=2)
+    assert sorted(store.read("origem").collect()) == [(1, [0.0, 0.0], 2019, 2), (1, [1.0, 0.0], 2020, 2)]
+
+
 def test_vectors_are_found_by_schema_in_an_untidy_store(spark, tmp_path, caplog):
     assert find_vectors(spark, str(tmp_path)) == {}
     columns = "file_year int, id_carga bigint, origem_embedding array<float>"
