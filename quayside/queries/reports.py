@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.plans import reports
 from quayside.plans.calls import known_calls
+from quayside.plans.congestion import ships_found_on_arrival
 from quayside.queries.cargo import CALL_DURATIONS_SQL, CALLS_TYPED_SQL, CARGO_FACT_SQL
 from quayside.queries.common import fact_from, sql_list, sql_number
 from quayside.schema import FACILITY_LISTS, MOVEMENT_COLUMNS, MOVEMENT_TABLES
@@ -124,3 +125,27 @@ SELECT file_year, uf, instalacao_portuaria_em_rio, count(*) AS n_items,
 FROM ({CARGO_FACT_SQL})
 GROUP BY 1, 2, 3
 """
+
+
+def port_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ships that each call found waiting and at berth when it reached its port, beside its own wait."""
+    return ships_found_on_arrival(known_calls(load_tables(spark, data_dir, ["atracacao", "tempos_atracacao"])))
+
+
+SHIPS_FOUND_SQL = f"""
+WITH visits AS (
+    SELECT id_atracacao, file_year, porto_atracacao, t_espera_atracacao, ts_atrac_epoch_s AS berthing,
+        berthing - if(t_espera_atracacao >= 0, round(t_espera_atracacao * 3600), NULL) AS arrival,
+        berthing + if(t_atracado >= 0, round(t_atracado * 3600), NULL) AS departure
+    FROM ({CALLS_TYPED_SQL}) LEFT JOIN ({CALL_DURATIONS_SQL}) USING (file_year, id_atracacao)
+    QUALIFY row_number() OVER (PARTITION BY id_atracacao ORDER BY file_year DESC) = 1
+)
+SELECT own.id_atracacao, own.file_year, own.porto_atracacao, own.arrival AS arrival_epoch_s, own.t_espera_atracacao,
+    if(own.porto_atracacao IS NULL OR own.arrival IS NULL, NULL,
+        count(*) FILTER (other.arrival <= own.arrival AND own.arrival < other.berthing)) AS n_waiting,
+    if(own.porto_atracacao IS NULL OR own.arrival IS NULL, NULL,
+        count(*) FILTER (other.berthing <= own.arrival AND own.arrival < other.departure)) AS n_berthed
+FROM visits AS own
+LEFT JOIN visits AS other ON own.porto_atracacao = other.porto_atracacao AND own.id_atracacao <> other.id_atracacao
+GROUP BY 1, 2, 3, 4, 5
+"""
