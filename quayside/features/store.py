@@ -11,7 +11,7 @@ from quayside.features.targets import observed_only
 from quayside.operators.columns import present
 from quayside.operators.vectors import vector_widths
 from quayside.plans.splits import SETS, SPLIT, TRAIN, in_set
-from quayside.schema import CALL_ID, DURATIONS, STAY, TEXT_COLUMNS, YEAR, call_vector
+from quayside.schema import CALL_ID, CALL_KEY, DURATIONS, STAY, TEXT_COLUMNS, YEAR, call_vector
 from quayside.session import local_table
 from quayside.sources import files
 from quayside.sources.parquet import read_table, write_table
@@ -59,22 +59,26 @@ class Features:
         return cls(read_table(spark, f"{folder}/rows"), BlockEncoder.load(spark, f"{folder}/encoder"))
 
 
-def set_shapes(calls: DataFrame, encoder: BlockEncoder) -> DataFrame:
-    """Calls, items, labels and block widths of 'all' split calls and of each set, empty or not."""
-    is_fully_labelled = F.size(F.array_compact(F.array(*DURATIONS))) == len(DURATIONS)
+def set_shapes(rows: DataFrame, calls: DataFrame) -> DataFrame:
+    """Calls, items, labels and block widths of 'all' feature rows and of each set, empty or not.
+
+    `calls` gives each row its `n_items`.
+    """
+    widths = {"base_width": BASE, "merc_width": COMMODITY, "cont_width": CONTAINER}
     counts = {
         "n_calls": F.count("*"),
         "n_items": F.sum("n_items"),
         "n_labelled": F.count(STAY),
-        "n_fully_labelled": F.count_if(is_fully_labelled),
+        "n_fully_labelled": F.count_if(F.size(F.array_compact(F.array(*DURATIONS))) == len(DURATIONS)),
     }
-    widths = {"base_width": BASE, "merc_width": COMMODITY, "cont_width": CONTAINER}
-    per_split = observed_only(calls).groupBy(SPLIT).agg(*(count.alias(name) for name, count in counts.items()))
-    members = {(name, split) for set_name, splits in SETS.items() for split in splits for name in (set_name, "all")}
-    sets = local_table(calls.sparkSession, sorted(members), f"set_name string, {SPLIT} string")
-    return (
-        sets.join(per_split, SPLIT, "left")
-        .groupBy("set_name")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
-        .withColumns({name: F.when(F.col("n_calls") > 0, encoder.block_widths[widths[name]]) for name in widths})
+    widest = [F.max(name).alias(name) for name in widths]
+    per_split = (
+        rows.withColumns({name: F.array_size(block) for name, block in widths.items()})
+        .join(calls.select(*CALL_KEY, "n_items"), CALL_KEY)
+        .groupBy(SPLIT)
+        .agg(*(count.alias(name) for name, count in counts.items()), *widest)
     )
+    members = {(name, split) for set_name, splits in SETS.items() for split in splits for name in (set_name, "all")}
+    sets = local_table(rows.sparkSession, sorted(members), f"set_name string, {SPLIT} string")
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in counts)
+    return sets.join(per_split, SPLIT, "left").groupBy("set_name").agg(*totals, *widest)

@@ -86,9 +86,10 @@ def observed_port_calls(tables: Tables, encoder: Encoder | None = None) -> DataF
     """Port calls straight from the raw tables, with durations as observed and codes for their texts.
 
     Cargo is rolled up before it meets the calls, so that join sees one row per call, and a call
-    with very many items is reduced on the map side. Without an encoder there are no vectors.
+    with very many items is reduced on the map side. Without an encoder there are no vectors. With one,
+    the items are stored first, since both the sums and the vectors are made from them.
     """
-    items = cargo_items(tables)
+    items = cargo_items(tables) if encoder is None else materialize(cargo_items(tables))
     calls = roll_up(fill_totals(items)).join(known_calls(tables), CALL_KEY)
     if encoder is None:
         return calls

@@ -5,33 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.features.blocks import BASE, NUMERIC_FEATURES, BlockEncoder, as_features
+from quayside.features.blocks import BASE, NUMERIC_FEATURES, as_features
 from quayside.features.one_hot import CATEGORICAL_COLUMNS, OneHotEncoder, vocabulary
 from quayside.features.port_encoding import PORT_ENCODED, PortEncoder
 from quayside.features.scenarios import fit_base_scaler, list_scenarios, with_scaled_base
 from quayside.features.store import Features, set_shapes
 from quayside.features.targets import LABEL, TARGET, list_labels
 from quayside.jobs.datasets import store_features
-from quayside.operators.columns import with_null_columns
 from quayside.plans.calls import known_calls
 from quayside.plans.port_calls import observed_port_calls, port_call_categories
-from quayside.plans.splits import SPLIT, TRAIN, in_set, with_exact_split
+from quayside.plans.splits import SPLIT, TRAIN, in_set, split_exactly, with_exact_split
 from quayside.queries.cargo import CALL_DURATIONS_SQL
 from quayside.queries.common import cargo_and_calls, sql_list, sql_number, word_encoder
 from quayside.queries.datasets import PORT_CALLS_SQL, SPLITS_SQL
-from quayside.schema import (
-    CALL_ID,
-    CALL_KEY,
-    DURATIONS,
-    FACILITY_LISTS,
-    PORT,
-    RAW_TABLES,
-    STAY,
-    TEXT_COLUMNS,
-    YEAR,
-    YEARLY_TABLES,
-    call_vector,
-)
+from quayside.schema import CALL_ID, CALL_KEY, DURATIONS, FACILITY_LISTS, PORT, RAW_TABLES, STAY, YEAR, YEARLY_TABLES
 from quayside.sources.parquet import load_tables
 from quayside.sources.scratch import materialize, scratch_folder
 
@@ -42,10 +29,14 @@ def split_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_exact_split(known_calls(tables), tables)
 
 
+def stored_port_calls(spark: SparkSession, data_dir: str, table_names: Sequence[str] = tuple(RAW_TABLES)) -> DataFrame:
+    """The port-call table with its vectors and observed durations, stored."""
+    return materialize(observed_port_calls(load_tables(spark, data_dir, table_names), word_encoder(spark, data_dir)))
+
+
 def split_port_calls(spark: SparkSession, data_dir: str, table_names: Sequence[str] = tuple(RAW_TABLES)) -> DataFrame:
-    """The port-call table with its vectors, observed durations and split, stored."""
-    tables = load_tables(spark, data_dir, table_names)
-    return materialize(with_exact_split(observed_port_calls(tables, word_encoder(spark, data_dir)), tables))
+    """The same with each call's split."""
+    return materialize(split_exactly(stored_port_calls(spark, data_dir, table_names)).drop("row_no", "in_refit"))
 
 
 def _split_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +51,8 @@ FROM ({PORT_CALLS_SQL}) JOIN ({SPLITS_SQL}) USING (file_year, id_atracacao)
 """
 
 
-def target_labels(spark: SparkSession, data_dir: str, targets: Sequence[str] = ("t_total",)) -> DataFrame:
-    """The observed durations of the requested targets by call and split; unknown names alone mean all six."""
+def target_labels(spark: SparkSession, data_dir: str, targets: Sequence[str] = ()) -> DataFrame:
+    """The observed durations of the requested targets by call and split. Without a known name, all six."""
     labels = list_labels(split_durations(spark, data_dir), [*CALL_KEY, SPLIT], targets)
     return labels.select(YEAR, CALL_ID, TARGET, SPLIT, LABEL)
 
@@ -198,14 +189,10 @@ JOIN ({_INDICATORS_SQL}) USING (file_year, id_atracacao)
 
 
 def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calls, items, labels and feature widths of the whole data set and of each of its sets."""
-    tables = cargo_and_calls(spark, data_dir, "tempos_atracacao")
-    calls = with_exact_split(observed_port_calls(tables), tables)
-    calls = materialize(calls.select(SPLIT, "n_items", PORT, *DURATIONS, *CATEGORICAL_COLUMNS))
-    # The layout depends on which measures and vectors there are, not on their values.
-    train = with_null_columns(calls.where(in_set(TRAIN)), dict.fromkeys(NUMERIC_FEATURES, "double"))
-    widths = dict.fromkeys(map(call_vector, TEXT_COLUMNS), word_encoder(spark, data_dir).width)
-    return set_shapes(calls, BlockEncoder.fit(train, widths))
+    """The calls, items, labels and feature widths of the whole data set and of each set, measured as stored."""
+    calls = split_port_calls(spark, data_dir)
+    stored = Features.prepare(calls).save(scratch_folder(spark, "features")).rows
+    return set_shapes(stored, calls)
 
 
 DATASET_SHAPE_SQL = f"""

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quayside.errors import MissingColumnError, MissingInputError
@@ -10,6 +11,8 @@ from quayside.plans.cargo import build_fact
 from quayside.plans.port_calls import observed_port_calls
 from quayside.plans.wide import join_raw_tables
 from quayside.queries.common import word_encoder
+from quayside.queries.datasets import port_call_table
+from quayside.queries.features import split_port_calls
 from quayside.queries.reports import port_commodity_throughput
 from quayside.sources.parquet import load_tables
 from tests.compare import plan_of
@@ -46,6 +49,19 @@ def test_cargo_and_its_four_child_tables_take_three_shuffles(spark, awkward_dir,
     assert plan.count("hashpartitioning(id_carga") == 3
 
 
+@pytest.mark.parametrize("query", [port_call_table, split_port_calls])
+def test_port_calls_take_one_pass_over_the_cargo(spark, awkward_dir, monkeypatch, query):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    plans.append(plan_of(query(spark, awkward_dir)))
+    assert ["".join(plans).count(f"/{name}.parquet") for name in ("carga", "carga_conteinerizada")] == [1, 1]
+
+
 def test_absent_tables_and_columns_are_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="mercadoria.parquet"):
         load_tables(spark, str(tmp_path), ["mercadoria"])
