@@ -2,17 +2,21 @@
 
 import argparse
 import importlib
+import json
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.embedding.encoder import Encoder
-from quayside.embedding.sentence_model import ModelEncoder, onnx_sentence_model, sentence_transformer
+from quayside.embedding.sentence_model import onnx_sentence_model, sentence_transformer
 from quayside.embedding.word_vectors import WordVectorEncoder
-from quayside.errors import MissingColumnError, MissingInputError
+from quayside.errors import MalformedTextError, MissingColumnError, MissingInputError, MixedEncodersError
 from quayside.jobs import cargo, ingest, training
+from quayside.jobs.datasets import PORT_CALL_FILES
 from quayside.jobs.end_to_end import STAGES, EndToEnd
+from quayside.jobs.yearly import YearlyStages
+from quayside.models.backtest import backtest, backtest_metrics
 from quayside.models.boosting import MAX_ROUNDS
 from quayside.models.experiment import SEEDS, summarize
 from quayside.models.metrics import regression_metrics
@@ -20,7 +24,7 @@ from quayside.models.tuning import N_TRIALS, trial_table
 from quayside.session import start_session
 from quayside.sources.delimited import export_decimal_comma
 from quayside.sources.deliveries import Deliveries
-from quayside.sources.parquet import read_table, write_table
+from quayside.sources.parquet import read_table, read_year_files, write_table
 
 log = logging.getLogger("quayside")
 
@@ -34,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return args.command(SparkSession.getActiveSession() or start_session(), args) or 0
-    except (MissingInputError, MissingColumnError) as error:
+    except (MissingInputError, MissingColumnError, MalformedTextError, MixedEncodersError) as error:
         log.error("%s", error)
         return 1
 
@@ -45,6 +49,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(job.run(args.last_stage, args.redo))
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry newly delivered years to their port-call files, leaving the finished years untouched."""
+    _show(YearlyStages(spark, args.raw, args.output, _encoder(spark, args)).run())
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the raw text files as Parquet tables."""
     ingest.ingest_code_lists(spark, args.raw, args.output)
@@ -77,6 +86,12 @@ def _refit(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(regression_metrics(scored, ["target"]))
 
 
+def _backtest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Predict each year's stays in a folder of port-call files from the earlier years alone."""
+    predictions = backtest(read_year_files(spark, args.calls, PORT_CALL_FILES), args.max_rounds)
+    _show(backtest_metrics(write_table(predictions, args.output)).orderBy(1, 2))
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score a stored port-call table with a saved model."""
     training.score_calls(read_table(spark, args.calls), args.model, args.output)
@@ -85,7 +100,7 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on ingested tables and store its result."""
     store = export_decimal_comma if args.spreadsheet else write_table
-    store(args.name(spark, args.tables), args.output)
+    store(args.name(spark, args.tables, **args.arguments), args.output)
 
 
 def _show(report: DataFrame) -> None:
@@ -95,8 +110,9 @@ def _show(report: DataFrame) -> None:
 def _encoder(spark: SparkSession, args: argparse.Namespace) -> Encoder:
     if args.word_vectors:
         return WordVectorEncoder.load(spark, args.word_vectors, args.width)
-    loader = onnx_sentence_model(args.onnx_model) if args.onnx_model else sentence_transformer(args.sentence_model)
-    return ModelEncoder(loader, args.width)
+    if args.onnx_model:
+        return onnx_sentence_model(spark, args.onnx_model, args.width)
+    return sentence_transformer(spark, args.sentence_model, args.width)
 
 
 def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
@@ -119,11 +135,12 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     run = add(_run, "raw", "output")
-    encoders = run.add_mutually_exclusive_group(required=True)
-    encoders.add_argument("--word-vectors", help="Parquet table of token_text and token_vector")
-    encoders.add_argument("--onnx-model", help="folder with model.onnx and tokenizer.json")
-    encoders.add_argument("--sentence-model", help="name or folder of a sentence-transformers model")
-    run.add_argument("--width", type=int, required=True, help="length of the encoder's vectors")
+    for options in (run, add(_update, "raw", "output")):
+        encoders = options.add_mutually_exclusive_group(required=True)
+        encoders.add_argument("--word-vectors", help="Parquet table of token_text and token_vector")
+        encoders.add_argument("--onnx-model", help="folder with model.onnx and tokenizer.json")
+        encoders.add_argument("--sentence-model", help="name or folder of a sentence-transformers model")
+        options.add_argument("--width", type=int, required=True, help="length of the encoder's vectors")
     run.add_argument("--last-stage", choices=STAGES, default="predict_stay")
     run.add_argument("--redo", choices=STAGES, help="compute this stage anew, and all that depend on it")
 
@@ -137,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     refit = add(_refit, "features", "params", "output")
     for options in (tune, experiment, refit):
         options.add_argument("--targets", nargs="+", default=(), help="default: all six durations")
-    for options in (run, tune, experiment, refit):
+    for options in (run, tune, experiment, refit, add(_backtest, "calls", "output")):
         options.add_argument("--max-rounds", type=int, default=MAX_ROUNDS)
 
     add(_score, "calls", "model", "output")
@@ -145,5 +162,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", type=_find_query, help="module and function, such as reports.leading_trade_lanes")
     query.add_argument("tables")
     query.add_argument("output")
+    query.add_argument("--arguments", type=json.loads, default={}, help='as JSON, such as {"max_rounds": 500}')
     query.add_argument("--spreadsheet", action="store_true", help="write text with decimal commas, not Parquet")
     return parser

@@ -1,10 +1,11 @@
 import json
+from unittest.mock import Mock
 
 import pytest
 
 from quayside.cli import main
 from quayside.errors import MissingInputError
-from quayside.jobs import cargo
+from quayside.jobs import cargo, yearly
 from quayside.jobs.datasets import read_set
 from quayside.jobs.end_to_end import STAGES, EndToEnd
 from quayside.queries.common import word_encoder
@@ -46,12 +47,17 @@ def test_every_item_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_pa
     assert not accepted.isEmpty() and len(both) == len(set(both)) and set(both) == set(tables["carga"].collect())
 
 
-def test_all_stages_from_text_files_with_restarts(spark, raw_dir, tmp_path):
+@pytest.fixture
+def delivered_tables(tmp_path):
+    """The awkward tables in `tmp_path` as text can hold them, without empty strings."""
     as_delivered = {
         name: [{column: None if value == "" else value for column, value in row.items()} for row in rows]
         for name, rows in awkward.make_tables().items()
     }
     awkward.write_parquet(as_delivered, tmp_path)
+
+
+def test_all_stages_from_text_files_with_restarts(spark, raw_dir, tmp_path, delivered_tables):
     job = EndToEnd(spark, str(raw_dir), f"{tmp_path}/out", word_encoder(spark, str(tmp_path)), max_rounds=2)
 
     assert job.run(last_stage="embed_side_tables").count() == 3
@@ -71,7 +77,35 @@ def test_all_stages_from_text_files_with_restarts(spark, raw_dir, tmp_path):
     assert [row.run_no for row in job.run().collect()] == [1, 1, 1, 2, 2, 2, 3, 3]
 
 
-def test_a_new_delivery_is_taken_up_by_redoing_the_first_stage(spark, raw_dir, awkward_dir, tmp_path):
+def test_a_new_year_is_taken_up_without_touching_the_others(spark, raw_dir, tmp_path, delivered_tables, monkeypatch):
+    *earlier, new = awkward.YEARS
+    (raw_dir / str(new)).rename(tmp_path / "on its way")
+    job = yearly.YearlyStages(spark, str(raw_dir), f"{tmp_path}/out", word_encoder(spark, str(tmp_path)))
+    job.run()
+    stored = files_under(tmp_path / "out")
+    finished = {path: time for path, time in stored.items() if path.parent.name not in yearly.YEARLY_STAGES}
+
+    (tmp_path / "on its way").rename(raw_dir / str(new))
+    for year in earlier:
+        (raw_dir / str(year) / f"{year}carga.txt").write_text("Corrupted for the test, since it must not be read.")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(yearly, "write_year_files", Mock(side_effect=ConnectionError))
+        job.run()
+    runs = job.run().where(f"file_year = {new}").collect()
+    assert [(row.stage, row.run_no) for row in runs] == list(zip(yearly.YEARLY_STAGES, [2, 2, 2, 2, 3]))
+    assert_matches_sql(job.port_calls().drop("run_no"), PORT_CALLS_SQL, str(tmp_path))
+
+    complete = files_under(tmp_path / "out")
+    job.run()
+    assert finished.items() <= complete.items() and files_under(tmp_path / "out") == complete
+
+    for year in earlier:
+        (raw_dir / str(year)).rename(tmp_path / f"archived {year}")
+    job.run(redo="cargo_fact")
+    assert {(row.file_year, row.run_no) for row in job.port_calls().collect()} == {(new, 4)}
+
+
+def test_a_corrected_delivery_is_taken_up_by_redoing_the_first_stage(spark, raw_dir, awkward_dir, tmp_path):
     job = EndToEnd(spark, str(raw_dir), f"{tmp_path}/out", word_encoder(spark, awkward_dir))
     before = job.run(last_stage="embed_side_tables").collect()
     awkward.write_text(raw_dir / "2019" / "2019carga.txt", YEARLY_TABLES["carga"], [])
