@@ -44,6 +44,34 @@ def starts_run(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """What `argsort` gives, in half the time: the leading bits are sorted with their places in the lower ones."""
+    n_bits = len(hashes).bit_length()
+    tagged = np.sort(hashes >> n_bits << n_bits | np.arange(len(hashes), dtype=np.uint64))
+    order = (tagged & (1 << n_bits) - 1).view(np.int64)
+    tied = np.flatnonzero((tagged[1:] ^ tagged[:-1]) >> n_bits == 0)
+    is_sorted = np.all(hashes[order[tied]] <= hashes[order[tied + 1]])
+    return order if is_sorted else order[np.argsort(hashes[order], kind="stable")]
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes in rising order, and the place of each given one among them."""
+    order = hash_order(hashes)
+    in_order, which = hashes[order], np.empty(len(hashes), np.int64)
+    firsts = np.flatnonzero(starts_run(in_order))
+    which[order] = owners_of(np.diff(firsts, append=len(hashes)))
+    return in_order[firsts], which
+
+
+def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different rows in the order of their first occurrence, and the place of each given one among them."""
+    width = matrix.shape[1]
+    row_type = pa.binary(width * matrix.itemsize)
+    rows = pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix.ravel())]).dictionary_encode()
+    different = np.frombuffer(rows.dictionary.buffers()[1], matrix.dtype, width * len(rows.dictionary))
+    return different.reshape(-1, width), rows.indices.to_numpy()
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 

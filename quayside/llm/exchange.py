@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import starts_run
+from quayside.llm.arrays import distinct_rows, owners_of, starts_run
 from quayside.llm.corpus import TEXT
 from quayside.llm.words import text_bytes
 from quayside.llm.workers import map_slices
@@ -21,9 +21,10 @@ from quayside.session import default_settings, shuffle_partitions
 from quayside.sources.scratch import materialize
 
 # Integer fields travel byte by byte: the first bytes of all records, then the second ones, and so on.
-# That turns their unused high bytes into runs that the shuffle's compression removes. Other fields,
-# which must come last, travel as they are.
+# That turns their unused high bytes into runs that the shuffle's compression removes. Other fields must
+# come last. Each different combination of them travels once per row, and the records carry its number.
 PACKED = "bucket int, integers binary, others binary"
+_NUMBER = np.dtype("<u4")
 
 _SENT_AT_ONCE_BYTES = 4 << 20
 _MOST_BYTES_PER_BUCKET = 8 << 20
@@ -76,25 +77,33 @@ class Exchange:
         leading[1:] -= leading[:-1] * ~is_first[1:]
 
         integers, others = self._bytes_of(records)
-        planes = np.empty(integers.size, np.uint8)
-        for byte, places in enumerate(self._places(bounds)):
-            planes[places] = integers[:, byte]
+        others, other_bounds, numbers = _number_rows(others, bounds)
+        columns = [*integers.T, *numbers.T]
+        planes = np.empty(len(columns) * len(records), np.uint8)
+        for column, places in zip(columns, _places(bounds, len(columns))):
+            planes[places] = column
         return pa.record_batch(
             {
                 "bucket": buckets[is_first].astype(np.int32),
-                "integers": _binary(planes, bounds * integers.shape[1]),
-                "others": _binary(others.ravel(), bounds * others.shape[1]),
+                "integers": _binary(planes, bounds * len(columns)),
+                "others": _binary(others.ravel(), other_bounds * others.shape[1]),
             }
         )
 
     def unpack(self, rows: pa.RecordBatch) -> np.ndarray:
-        planes, byte_bounds = text_bytes(rows["integers"])
-        planes, bounds = np.frombuffer(planes, np.uint8), byte_bounds // self._integer_bytes
-        records = np.empty(bounds[-1], self.dtype)
+        n_other_bytes = self.dtype.itemsize - self._integer_bytes
+        n_number_bytes = _NUMBER.itemsize if n_other_bytes else 0
+        planes, bounds = text_bytes(rows["integers"])
+        planes, bounds = np.frombuffer(planes, np.uint8), bounds // (self._integer_bytes + n_number_bytes)
+        records, numbers = np.empty(bounds[-1], self.dtype), np.empty((bounds[-1], n_number_bytes), np.uint8)
         integers, others = self._bytes_of(records)
-        for byte, places in enumerate(self._places(bounds)):
-            integers[:, byte] = planes[places]
-        others[:] = np.frombuffer(text_bytes(rows["others"])[0], np.uint8).reshape(others.shape)
+        columns = [*integers.T, *numbers.T]
+        for column, places in zip(columns, _places(bounds, len(columns))):
+            column[:] = planes[places]
+        if n_other_bytes:
+            different, other_bounds = text_bytes(rows["others"])
+            places = numbers.view(_NUMBER)[:, 0] + np.repeat(other_bounds[:-1] // n_other_bytes, np.diff(bounds))
+            others[:] = np.frombuffer(different, np.uint8).reshape(-1, n_other_bytes).take(places, axis=0)
 
         leading = records[self.dtype.names[0]]
         sums = np.insert(np.cumsum(leading), 0, 0)
@@ -108,18 +117,31 @@ class Exchange:
     def _bytes_of(self, records: np.ndarray) -> list[np.ndarray]:
         return np.hsplit(records.view(np.uint8).reshape(-1, self.dtype.itemsize), [self._integer_bytes])
 
-    def _places(self, bounds: np.ndarray) -> Iterator[np.ndarray]:
-        """For each byte of the integer fields, where every record has it in the packed rows."""
-        counts = np.diff(bounds)
-        places = np.repeat(bounds[:-1] * (self._integer_bytes - 1), counts) + np.arange(bounds[-1])
-        step = np.repeat(counts, counts)
-        for _ in range(self._integer_bytes):
-            yield places
-            places += step
+
+def _places(bounds: np.ndarray, n_bytes: int) -> Iterator[np.ndarray]:
+    """For each byte of a record, where every record has it in the packed rows."""
+    counts = np.diff(bounds)
+    places = np.repeat(bounds[:-1] * (n_bytes - 1), counts) + np.arange(bounds[-1])
+    step = np.repeat(counts, counts)
+    for _ in range(n_bytes):
+        yield places
+        places += step
+
+
+def _number_rows(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different rows of bytes between each two bounds, their own bounds, and the bytes of each row's number."""
+    if not values.size:
+        return values, bounds, values[:, :0]
+    part = owners_of(np.diff(bounds))
+    tagged = np.hstack((part.astype(_NUMBER)[:, None].view(np.uint8), values))
+    different, numbers = distinct_rows(tagged)
+    firsts = np.append(numbers[bounds[:-1]], len(different))
+    return different[:, _NUMBER.itemsize :], firsts, (numbers - firsts[part]).astype(_NUMBER)[:, None].view(np.uint8)
 
 
 def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
 def store_and_release(table: DataFrame) -> DataFrame:

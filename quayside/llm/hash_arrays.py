@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem, copy_files
 from pyspark import SparkFiles
 
-from quayside.llm.arrays import starts_run
+from quayside.llm.arrays import distinct_hashes, distinct_rows, starts_run
 
 # Well below the number of mappings that Linux allows a process.
 _MAPPED_FILES = 32_768
@@ -38,14 +38,14 @@ class HashArrays:
 
     def write(self, shard: int, sorted_keys: np.ndarray, counts: np.ndarray) -> None:
         """Store one file. It gets its name only when it is whole, so a repeated or lost task does no harm."""
-        rows = pa.Array.from_buffers(pa.binary(8 * self.width), len(counts), [None, pa.py_buffer(counts.astype("<i8").ravel())])
-        rows = rows.dictionary_encode()
-        codes = rows.indices.to_numpy().astype(np.min_scalar_type(len(rows.dictionary)))
+        # Row 0 is all zeros, and answers for the hashes that aren't there.
+        rows, codes = distinct_rows(np.vstack((np.zeros(self.width, np.int64), counts.astype(np.int64))))
+        dictionary = pa.FixedSizeListArray.from_arrays(rows.ravel(), self.width)
         entries = pa.record_batch(
             {
                 "high": (sorted_keys >> 16).astype(np.uint32),
                 "low": sorted_keys.astype(np.uint16),
-                "counts": pa.DictionaryArray.from_arrays(codes, rows.dictionary),
+                "counts": pa.DictionaryArray.from_arrays(codes[1:].astype(np.min_scalar_type(len(rows))), dictionary),
             }
         )
         storage, path = FileSystem.from_uri(self._file(shard))
@@ -57,13 +57,14 @@ class HashArrays:
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """A row of counts for each hash; zeros for one that isn't stored."""
-        different, which = np.unique(hashes, return_inverse=True)
+        different, which = distinct_hashes(hashes)
         shards, keys = different >> (64 - self.bits), self.keys_of(different)
         highs, lows = (keys >> 16).astype(np.uint32), keys.astype(np.uint16)
-        counts = np.zeros((len(different), self.width), np.int64)
+        counts = np.empty((len(different), self.width), np.int64)
         firsts = np.flatnonzero(starts_run(shards)).tolist()
         for first, end in zip(firsts, [*firsts[1:], len(different)]):
-            counts[first:end] = _mapped(self._file(shards[first])).look_up(highs[first:end], lows[first:end])
+            file = _mapped(self._file(shards[first]))
+            file.counts.take(file.codes_of(highs[first:end], lows[first:end]), 0, counts[first:end], "clip")
         return counts.take(which, axis=0)
 
     def _file(self, shard: int) -> str:
@@ -75,19 +76,19 @@ class _MappedFile:
         with pa.memory_map(path) as memory:
             high, low, rows = pa.ipc.open_file(memory).get_batch(0).columns
         self.high, self.low, self.codes = high.to_numpy(), low.to_numpy(), rows.indices.to_numpy()
-        width = rows.dictionary.type.byte_width // 8
-        self.counts = np.frombuffer(rows.dictionary.buffers()[1] or b"", "<i8", width * len(rows.dictionary)).reshape(-1, width)
+        self.counts = rows.dictionary.values.to_numpy().reshape(len(rows.dictionary), -1)
 
-    def look_up(self, high: np.ndarray, low: np.ndarray) -> np.ndarray | int:
+    def codes_of(self, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """The row of `counts` for each key."""
         if not len(self.high):
-            return 0
+            return np.zeros(len(high), np.int64)
         last = len(self.high) - 1
         place = np.minimum(self.high.searchsorted(high), last)
         while True:
             same_high, stored_low = self.high[place] == high, self.low[place]
             is_before = same_high & (stored_low < low) & (place < last)
             if not is_before.any():
-                return self.counts.take(self.codes[place], axis=0) * (same_high & (stored_low == low))[:, None]
+                return self.codes[place] * (same_high & (stored_low == low))
             place += is_before
 
 

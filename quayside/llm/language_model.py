@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import BASE, mix, owners_of, ranges
+from quayside.llm.arrays import BASE, distinct_hashes, mix, owners_of, ranges
 from quayside.llm.corpus import TEXT, add_result, whole_text
 from quayside.llm.exchange import Exchange, bucket_bits, store_and_release
 from quayside.llm.hash_arrays import HashArrays
@@ -163,7 +163,7 @@ def _count_order(texts: DataFrame, tables: Sequence[HashArrays], n: int) -> Row:
 
     def partial_sums(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         hashes, shares = _shares(batch[TEXT], n, tables[n] if n < len(tables) else None)
-        different, which = np.unique(hashes, return_inverse=True)
+        different, which = distinct_hashes(hashes)
         records = np.empty(len(different), exchange.dtype)
         records["hash"] = different
         for statistic, share in enumerate(shares):
@@ -206,7 +206,7 @@ def _store_shard(shard: int, portions: Iterator[np.ndarray], table: HashArrays)
 
 
 def _add_up(keys: np.ndarray, sums: np.ndarray, portions: list[np.ndarray], table: HashArrays) -> tuple[np.ndarray, np.ndarray]:
-    keys, which = np.unique(np.concatenate([keys, *(table.keys_of(each["hash"]) for each in portions)]), return_inverse=True)
+    keys, which = distinct_hashes(np.concatenate([keys, *(table.keys_of(each["hash"]) for each in portions)]))
     added = np.empty((len(keys), table.width))
     for statistic in range(table.width):
         values = np.concatenate([sums[:, statistic], *(each["sums"][:, statistic] for each in portions)])
