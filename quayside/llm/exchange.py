@@ -7,13 +7,14 @@ with the corpus, so that one always fits a worker's memory.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import distinct_rows, owners_of, starts_run
+from quayside.llm.arrays import distinct_rows, mix, owners_of, starts_run
 from quayside.llm.corpus import TEXT
 from quayside.llm.words import text_bytes
 from quayside.llm.workers import map_slices
@@ -26,10 +27,14 @@ from quayside.sources.scratch import materialize
 PACKED = "bucket int, integers binary, others binary"
 _NUMBER = np.dtype("<u4")
 
+# The records of a bucket come in portions, so that they can be reduced before all have arrived.
+Portions = Iterator[np.ndarray]
+
 _SENT_AT_ONCE_BYTES = 4 << 20
+_FORWARDED_AT_ONCE_RECORDS = 1_000_000
 _MOST_BYTES_PER_BUCKET = 8 << 20
 _LEAST_BYTES_PER_BUCKET = 64 << 10
-_BUCKETS_PER_TASK = 4
+_BUCKETS_PER_TASK = 2
 
 _CLEAN_UP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -52,15 +57,23 @@ class Exchange:
         """Pack the records, and the hashes that route them, which `make` gives for each slice of texts."""
         return map_slices(texts, lambda batch: self.pack(*make(batch)), PACKED, _SENT_AT_ONCE_BYTES)
 
-    def receive(
-        self, packed: DataFrame, work: Callable[[int, Iterator[np.ndarray]], Iterator[pa.RecordBatch]], schema: str
-    ) -> DataFrame:
-        """The rows that `work` makes of each bucket's number and its records, which come in portions."""
+    def receive(self, packed: DataFrame, work: Callable[[int, Portions], pa.RecordBatch], schema: str) -> DataFrame:
+        """The rows that `work` makes of each bucket's number and its records."""
+        return _by_bucket(packed).mapInArrow(lambda batches: starmap(work, self._buckets(batches)), schema)
+
+    def forward(self, packed: DataFrame, work: Callable[[Portions], Portions], onward: "Exchange") -> DataFrame:
+        """Pack the records that `work` makes of each bucket for another exchange, routed by their first field.
+
+        A task gathers them over its buckets, so that it doesn't send a tiny row for each pair of buckets.
+        """
 
-        def on_bucket(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from work(key[0].as_py(), map(self.unpack, batches))
+        def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for records in _gathered(made for _, portions in self._buckets(batches) for made in work(portions)):
+                leading = records[onward.dtype.names[0]]
+                order = np.argsort(leading)
+                yield onward.pack(records.take(order), mix(leading[order]))
 
-        return packed.groupBy("bucket").applyInArrow(on_bucket, schema)
+        return _by_bucket(packed).mapInArrow(relay, PACKED)
 
     def empty_buckets(self, spark: SparkSession) -> DataFrame:
         """A packed row without records for each bucket, for work that has to be done on every one."""
@@ -110,6 +123,15 @@ class Exchange:
         leading[:] = sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))
         return records
 
+    def _buckets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Portions]]:
+        runs = (
+            batch.slice(first, end - first)
+            for batch in batches
+            for first, end in pairwise([*np.flatnonzero(starts_run(batch["bucket"].to_numpy())), len(batch)])
+        )
+        for bucket, rows in groupby(runs, lambda run: run["bucket"][0].as_py()):
+            yield bucket, map(self.unpack, rows)
+
     @property
     def _integer_bytes(self) -> int:
         return sum(self.dtype[name].itemsize for name in self.dtype.names if self.dtype[name].kind in "iu")
@@ -118,6 +140,22 @@ class Exchange:
         return np.hsplit(records.view(np.uint8).reshape(-1, self.dtype.itemsize), [self._integer_bytes])
 
 
+def _by_bucket(packed: DataFrame) -> DataFrame:
+    return packed.repartition("bucket").sortWithinPartitions("bucket")
+
+
+def _gathered(portions: Portions) -> Portions:
+    waiting, n_records = [], 0
+    for portion in portions:
+        waiting.append(portion)
+        n_records += len(portion)
+        if n_records >= _FORWARDED_AT_ONCE_RECORDS:
+            yield np.concatenate(waiting)
+            waiting, n_records = [], 0
+    if n_records:
+        yield np.concatenate(waiting)
+
+
 def _places(bounds: np.ndarray, n_bytes: int) -> Iterator[np.ndarray]:
     """For each byte of a record, where every record has it in the packed rows."""
     counts = np.diff(bounds)

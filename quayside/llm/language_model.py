@@ -10,7 +10,7 @@ word or context is ever gathered in one place, however common it is.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrays import BASE, distinct_hashes, mix, owners_of, ranges
 from quayside.llm.corpus import TEXT, add_result, whole_text
-from quayside.llm.exchange import Exchange, bucket_bits, store_and_release
+from quayside.llm.exchange import Exchange, Portions, bucket_bits, store_and_release
 from quayside.llm.hash_arrays import HashArrays
 from quayside.llm.words import AT_SPACES
 from quayside.llm.workers import per_text, struct_of
@@ -190,7 +190,7 @@ def _shares(texts: pa.Array, n: int, above: HashArrays | None) -> tuple[np.ndarr
     return hashes[-2][exists], [each[exists] for each in shares]
 
 
-def _store_shard(shard: int, portions: Iterator[np.ndarray], table: HashArrays) -> Iterator[pa.RecordBatch]:
+def _store_shard(shard: int, portions: Portions, table: HashArrays) -> pa.RecordBatch:
     keys, sums, waiting = np.empty(0, np.uint64), np.empty((0, table.width)), []
     for portion in portions:
         waiting.append(portion)
@@ -202,7 +202,7 @@ def _store_shard(shard: int, portions: Iterator[np.ndarray], table: HashArrays)
     table.write(shard, keys, counts)
     adjusted = counts[:, _ADJUSTED]
     summary = (np.count_nonzero(adjusted), counts[:, _COUNT].sum(), adjusted.sum(), *((adjusted == k).sum() for k in (1, 2, 3, 4)))
-    yield pa.record_batch([[int(number)] for number in summary], _SUMMARY)
+    return pa.record_batch([[int(number)] for number in summary], _SUMMARY)
 
 
 def _add_up(keys: np.ndarray, sums: np.ndarray, portions: list[np.ndarray], table: HashArrays) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ occurrences, so only one of them goes to the key's bucket and the others are spr
 However common a window is, no bucket gets more than a few records of it from each sender.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from quayside.llm.arrays import mix, starts_run
 from quayside.llm.corpus import DOC_ID
-from quayside.llm.exchange import PACKED, Exchange, bucket_bits, store_and_release
+from quayside.llm.exchange import Exchange, Portions, bucket_bits, store_and_release
 
 # The fields that every occurrence has. Whoever makes them fills in all but `count`.
 OCCURRENCE = [("key", "<u8"), (DOC_ID, "<i8"), ("count", "u1")]
@@ -42,17 +42,15 @@ def repeats_by_document(
     by_key = Exchange(dtype, bucket_bits(texts))
     by_document = Exchange(repack_fields(dtype[fields]), by_key.bits)
 
-    def count(_: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for records in count_repeats(portions, dtype, count_up_to):
-            records = repack_fields(records[fields]).take(np.argsort(records[DOC_ID]))
-            yield by_document.pack(records, mix(records[DOC_ID]))
+    def count(portions: Portions) -> Portions:
+        return (repack_fields(records[fields]) for records in count_repeats(portions, dtype, count_up_to))
 
-    def gather(_: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def gather(_: int, portions: Portions) -> pa.RecordBatch:
         records = np.concatenate(list(portions))
-        yield summarize(records.take(np.lexsort([records[name] for name in reversed(fields)])))
+        return summarize(records.take(np.lexsort([records[name] for name in reversed(fields)])))
 
     sent = by_key.send(texts, lambda batch: spread_occurrences(*occurrences_in(batch), count_up_to))
-    return store_and_release(by_document.receive(by_key.receive(sent, count, PACKED), gather, schema))
+    return store_and_release(by_document.receive(by_key.forward(sent, count, by_document), gather, schema))
 
 
 def spread_occurrences(records: np.ndarray, routes: np.ndarray, count_up_to: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,9 +62,7 @@ def spread_occurrences(records: np.ndarray, routes: np.ndarray, count_up_to: int
     return records, np.where(is_surplus, mix(records[DOC_ID]), routes[order])
 
 
-def count_repeats(
-    portions: Iterator[np.ndarray], dtype: np.dtype, count_up_to: int, held_records: int = _HELD_RECORDS
-) -> Iterator[np.ndarray]:
+def count_repeats(portions: Portions, dtype: np.dtype, count_up_to: int, held_records: int = _HELD_RECORDS) -> Portions:
     """The records whose key has a total count above 1, each with that total as its count."""
     held = np.empty(0, dtype)
     for portion in portions:
