@@ -13,10 +13,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from quayside.llm.arrays import bounds_of
 from quayside.llm.pretokens import split_pretokens
 from quayside.llm.words import Words
 
-_PIECES_AT_ONCE = 4096
+_PIECES_AT_ONCE = 512
 
 
 def read_definition(path: str) -> str:
@@ -38,7 +39,11 @@ class PieceTokenizer:
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
-        self._special = [token.content.encode() for token in self._library.get_added_tokens_decoder().values()]
+        special = {number: token.content.encode() for number, token in self._library.get_added_tokens_decoder().items()}
+        self._special = list(special.values())
+        # A byte-level vocabulary spells each byte as one character.
+        spellings = {number: token for token, number in self._library.get_vocab().items()} | special
+        self._n_bytes = np.array([len(spellings.get(number, "")) for number in range(max(spellings) + 1)])
 
     def split(self, texts: pa.Array) -> Words:
         return split_pretokens(texts, self._special)
@@ -46,9 +51,14 @@ class PieceTokenizer:
     def encode(self, pieces: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces with these numbers, end to end, and how many each piece has."""
         texts = pieces.take(numbers).cast(pa.large_string())
-        portions = (texts[first : first + _PIECES_AT_ONCE].to_pylist() for first in range(0, len(texts), _PIECES_AT_ONCE))
-        ids = [piece.ids for portion in portions for piece in self._library.encode_batch_fast(portion, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int32)
+        portions = (texts.slice(first, _PIECES_AT_ONCE).to_pylist() for first in range(0, len(texts), _PIECES_AT_ONCE))
+        ids = np.fromiter(chain.from_iterable(map(self._encode_apart, portions)), np.int32)
+        piece_bounds = bounds_of(pieces.ends[numbers] - pieces.starts[numbers])
+        return ids, np.diff(np.searchsorted(bounds_of(self._n_bytes[ids]), piece_bounds)).astype(np.int32)
+
+    def _encode_apart(self, texts: list[str]) -> list[int]:
+        """As the words of one sequence, pieces cost half as much as they do as sequences of their own."""
+        return self._library.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)[0].ids
 
 
 @lru_cache(maxsize=1)
