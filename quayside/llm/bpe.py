@@ -114,7 +114,8 @@ def decode_documents(rows: DataFrame, rank_file: str, leaf_size: int = LEAF_SIZE
     @F.arrow_udf("binary")
     def decode(id_lists: pa.Array) -> pa.Array:
         codec = _worker_codec(ranks, leaf_size)
-        return pa.array([codec.decode(ids.values.to_numpy().tolist()) if ids.is_valid else b"" for ids in id_lists], pa.binary())
+        plain_lists = (ids.values.to_numpy().tolist() if ids.is_valid else [] for ids in id_lists)
+        return pa.array(map(codec.decode, plain_lists), pa.binary())
 
     return rows.withColumn("decoded", decode("token_ids"))
 

@@ -25,7 +25,9 @@ BLOCK_DOCUMENTS = 256
 _PAIRS_AT_ONCE = 1 << 16
 
 
-def candidate_pairs(postings: DataFrame, sets: DataFrame, percent: int, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
+def candidate_pairs(
+    postings: DataFrame, sets: DataFrame, percent: int, block_documents: int = BLOCK_DOCUMENTS
+) -> DataFrame:
     """Distinct pairs `left_id` < `right_id`, among them every linked pair that isn't in one `component` yet.
 
     `postings` has a row for each `shingle` of a document's prefix, at its `position` in the whole set.
@@ -37,7 +39,10 @@ def candidate_pairs(postings: DataFrame, sets: DataFrame, percent: int, block_do
         "shingle", "block AS left_block", "explode(sequence(block, n_blocks - 1)) AS right_block", "members AS lefts"
     )
     right = blocks.selectExpr(
-        "shingle", "explode(sequence(0, least(block, n_side_blocks - 1))) AS left_block", "block AS right_block", "members AS rights"
+        "shingle",
+        "explode(sequence(0, least(block, n_side_blocks - 1))) AS left_block",
+        "block AS right_block",
+        "members AS rights",
     )
     tiles = left.join(right.hint("merge"), ["shingle", "left_block", "right_block"]).select("lefts", "rights")
     return tiles.mapInArrow(partial(_compare_blocks, percent=percent), "left_id bigint, right_id bigint").distinct()
@@ -90,7 +95,8 @@ def _passing_pairs(lefts: pa.ListArray, rights: pa.ListArray, percent: int) -> p
 
     # At the first shingle that two sets share, only what follows it can be common too.
     most_common = np.minimum((size - position)[one], (size - position)[other])
-    passes = (component[one] != component[other]) & ((100 + percent) * most_common >= percent * (size[one] + size[other]))
+    passes = (100 + percent) * most_common >= percent * (size[one] + size[other])
+    passes &= component[one] != component[other]
     one, other = one[passes], other[passes]
 
     # Each private shingle, and each bit in which the parities differ, is a shingle that only one set has.

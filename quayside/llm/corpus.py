@@ -33,7 +33,9 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     has_id = F.col(DOC_ID).isNotNull()
     if docs.where(has_id).groupBy(DOC_ID).count().where("count > 1").isEmpty():
         return docs
-    return materialize(first_per_key(docs.where(has_id), [DOC_ID], [F.desc(TEXT)]).unionByName(docs.where(~has_id), True))
+    keyed = docs.where(has_id).select(DOC_ID, F.struct("*").alias("row"))
+    chosen = first_per_key(keyed, [DOC_ID], [F.desc(f"row.{TEXT}")]).select("row.*")
+    return materialize(chosen.union(docs.where(~has_id)))
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:

@@ -39,8 +39,8 @@ def find_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     docs = one_row_per_id(docs)
 
     def verdict(copy: Column) -> dict[str, Column]:
-        keep_id = F.coalesce(copy["keep_id"], F.col(DOC_ID))
-        return {"keep_id": keep_id, "group_size": F.coalesce(copy["size"], F.lit(1)), "kept": keep_id.eqNullSafe(F.col(DOC_ID))}
+        keep_id, size = F.coalesce(copy["keep_id"], F.col(DOC_ID)), F.coalesce(copy["size"], F.lit(1))
+        return {"keep_id": keep_id, "group_size": size, "kept": keep_id.eqNullSafe(F.col(DOC_ID))}
 
     return add_findings(docs, materialize(_group_members(docs, block_bytes)), verdict)
 
@@ -92,11 +92,9 @@ def _pairs(named: DataFrame) -> DataFrame:
 def _name(nodes: DataFrame, dictionary_size: int) -> DataFrame:
     """Replace content by its name: its bucket and its rank there, or a negative name from the dictionary."""
     is_sorted = F.col("entry").isNull()
+    route = F.when(is_sorted, F.xxhash64("content")).otherwise(F.xxhash64(DOC_ID, "place"))
     routed = nodes.join(F.broadcast(_frequent_content(nodes, dictionary_size)), "content", "left").withColumns(
-        {
-            "bucket": F.pmod(F.when(is_sorted, F.xxhash64("content")).otherwise(F.xxhash64(DOC_ID, "place")), _SORT_BUCKETS),
-            "content": F.when(is_sorted, F.col("content")),
-        }
+        {"bucket": F.pmod(route, _SORT_BUCKETS), "content": F.when(is_sorted, F.col("content"))}
     )
     rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy(F.asc_nulls_last("content")))
     name = F.coalesce("entry", rank.cast("bigint") * _SORT_BUCKETS + F.col("bucket"))
@@ -108,4 +106,5 @@ def _frequent_content(nodes: DataFrame, most: int) -> DataFrame:
     hashed = nodes.select("content", F.xxhash64("content").bitwiseOR(-(1 << 63)).alias("entry"))
     counted = hashed.groupBy("entry").count().where(F.col("count") >= _FREQUENT_ROWS)
     frequent = counted.orderBy(F.desc("count"), "entry").limit(most)
-    return hashed.join(F.broadcast(frequent), "entry", "left_semi").groupBy("entry").agg(F.min("content").alias("content"))
+    occurrences = hashed.join(F.broadcast(frequent), "entry", "left_semi")
+    return occurrences.groupBy("entry").agg(F.min("content").alias("content"))

@@ -66,7 +66,8 @@ def _components(sets: ShingleSets, similarity: Similarity) -> DataFrame:
     joined = connected_components(_verify(with_pivots, sets.linkable, similarity).select(_PAIR))
 
     postings = postings.join(joined.withColumnRenamed("node", DOC_ID), DOC_ID, "left")
-    postings = store_and_release(postings.select("shingle", DOC_ID, "position", F.coalesce("root", DOC_ID).alias("component")))
+    component = F.coalesce("root", DOC_ID).alias("component")
+    postings = store_and_release(postings.select("shingle", DOC_ID, "position", component))
     across = _verify(candidate_pairs(postings, sets.linkable, similarity.percent), sets.linkable, similarity)
     return connected_components(joined.union(across.select(_PAIR)).union(sets.copies))
 
@@ -86,7 +87,8 @@ def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     """The pairs that link. Whole sets are fetched only for those that pass under every other order."""
     pairs = _with_both_sides(store_and_release(pairs), sets, "other_prefixes")
     overlaps = F.zip_with("left_other_prefixes", "right_other_prefixes", F.arrays_overlap)
-    pairs = _with_both_sides(store_and_release(pairs.where(F.array_min(overlaps)).select(_PAIR)), sets, "size", "shared")
+    passing = store_and_release(pairs.where(F.array_min(overlaps)).select(_PAIR))
+    pairs = _with_both_sides(passing, sets, "size", "shared")
     n_common = F.size(F.array_intersect("left_shared", "right_shared")).cast("bigint")
     measured = store_and_release(pairs.select(*_PAIR, "left_size", "right_size", n_common.alias("n_common")))
     return measured.selectExpr(*_PAIR, "n_common", "left_size + right_size - n_common AS n_union").where(
@@ -98,6 +100,6 @@ def _with_both_sides(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFr
     """Add the columns of both documents. Either may be in very many pairs, as a pivot is."""
     rows = pairs
     for side in ("right", "left"):
-        named = sets.select(F.col(DOC_ID).alias(f"{side}_id"), *(F.col(name).alias(f"{side}_{name}") for name in columns))
+        named = sets.select(DOC_ID, *columns).toDF(*(f"{side}_{name}" for name in ("id", *columns)))
         rows = lookup_join(rows, named, [f"{side}_id"], "inner", keys_from=pairs, spread_by=_PAIR)
     return rows

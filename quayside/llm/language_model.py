@@ -99,21 +99,25 @@ class KneserNeyModel:
             columns = {name: scores[name] for name in ("n_tokens", "n_known", "unigram_score", "score")}
             return columns | {"perplexity": F.pow(10.0, -scores["score"] / scores["n_tokens"])}
 
-        return add_result(docs, per_text(self._score_texts, _SCORES, whole_text(), n_bytes=_SCORED_AT_ONCE_BYTES), unfold)
+        scores = per_text(self._score_texts, _SCORES, whole_text(), n_bytes=_SCORED_AT_ONCE_BYTES)
+        return add_result(docs, scores, unfold)
 
     def _score_texts(self, texts: pa.Array) -> pa.StructArray:
-        n_symbols, place, hashes = _ngrams(texts, len(self.discounts))
+        """Start from the uniform distribution and mix in one order after the other, wherever its context is known."""
+        order = len(self.discounts)
+        n_symbols, place, hashes = _ngrams(texts, order)
         probability = np.full(len(place), 1 / (self.n_types + 1))
         total, continuations = np.int64(self.unigram_total), np.array(self.unigram_continuations)
-        for n, (table, discounts) in enumerate(zip(_tables(self.address, self.bits, len(hashes)), self.discounts), start=1):
+        for n, (table, discounts) in enumerate(zip(_tables(self.address, self.bits, order), self.discounts), start=1):
             found = table.look_up(hashes[n - 1])
             if n == 1:
                 count = found[:, _COUNT].copy()
-            adjusted = found[:, _ADJUSTED]
-            weight = adjusted - np.array([0, *discounts])[np.minimum(adjusted, 3)] + continuations @ discounts * probability
-            np.divide(weight, total, out=probability, where=(total > 0) & (place >= n - 1))
-            if n < len(hashes):
-                total, continuations = np.roll(found[:, _CONTEXT_TOTAL], 1), np.roll(found[:, _CONTINUATIONS], 1, axis=0)
+            discounted = found[:, _ADJUSTED] - np.array([0, *discounts])[np.minimum(found[:, _ADJUSTED], 3)]
+            freed = continuations @ discounts
+            np.divide(discounted + freed * probability, total, out=probability, where=(total > 0) & (place >= n - 1))
+            if n < order:
+                total = np.roll(found[:, _CONTEXT_TOTAL], 1)
+                continuations = np.roll(found[:, _CONTINUATIONS], 1, axis=0)
 
         def per_document(values: np.ndarray) -> np.ndarray:
             return np.bincount(owners_of(n_symbols), values * (place > 0))
@@ -171,7 +175,8 @@ def _count_order(texts: DataFrame, tables: Sequence[HashArrays], n: int) -> Row:
         return records, different
 
     packed = exchange.send(texts, partial_sums).union(exchange.empty_buckets(texts.sparkSession))
-    summaries = exchange.receive(packed, partial(_store_shard, table=table), ", ".join(f"{name} bigint" for name in _SUMMARY))
+    schema = ", ".join(f"{name} bigint" for name in _SUMMARY)
+    summaries = exchange.receive(packed, partial(_store_shard, table=table), schema)
     return store_and_release(summaries).agg(*(F.sum(name).alias(name) for name in _SUMMARY)).first()
 
 
@@ -201,11 +206,14 @@ def _store_shard(shard: int, portions: Portions, table: HashArrays) -> pa.Record
     counts = np.rint(sums).astype(np.int64)
     table.write(shard, keys, counts)
     adjusted = counts[:, _ADJUSTED]
-    summary = (np.count_nonzero(adjusted), counts[:, _COUNT].sum(), adjusted.sum(), *((adjusted == k).sum() for k in (1, 2, 3, 4)))
+    n_with_count = ((adjusted == k).sum() for k in (1, 2, 3, 4))
+    summary = (np.count_nonzero(adjusted), counts[:, _COUNT].sum(), adjusted.sum(), *n_with_count)
     return pa.record_batch([[int(number)] for number in summary], _SUMMARY)
 
 
-def _add_up(keys: np.ndarray, sums: np.ndarray, portions: list[np.ndarray], table: HashArrays) -> tuple[np.ndarray, np.ndarray]:
+def _add_up(
+    keys: np.ndarray, sums: np.ndarray, portions: list[np.ndarray], table: HashArrays
+) -> tuple[np.ndarray, np.ndarray]:
     keys, which = distinct_hashes(np.concatenate([keys, *(table.keys_of(each["hash"]) for each in portions)]))
     added = np.empty((len(keys), table.width))
     for statistic in range(table.width):

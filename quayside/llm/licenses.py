@@ -27,11 +27,15 @@ GRAM_WORDS = 3
 # The k-grams of the templates are broadcast.
 MAX_TEMPLATE_WORDS = 1_000_000
 
-_MATCH = pa.struct({"template": pa.int32(), "label": pa.string(), "start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
+_MATCH = pa.struct(
+    {"template": pa.int32(), "label": pa.string(), "start": pa.int32(), "end": pa.int32(), "score": pa.float64()}
+)
 _FOUND = "n_words bigint, matches array<struct<template: int, label: string, start: int, end: int, score: double>>"
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = GRAM_WORDS) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = GRAM_WORDS
+) -> DataFrame:
     """Add `n_words` and `matches`, every place where a template occurs, in the order of the text.
 
     A match has the number of its `template`, its `label`, its words from `start` to before `end`, and a
@@ -99,7 +103,9 @@ def _voted_spans(votes: DataFrame) -> DataFrame:
     )
 
 
-def _verify(texts: pa.Array, spans: pa.ListArray, templates: Sequence[Template], wordings: list[list[bytes]]) -> pa.StructArray:
+def _verify(
+    texts: pa.Array, spans: pa.ListArray, templates: Sequence[Template], wordings: list[list[bytes]]
+) -> pa.StructArray:
     words = AT_PUNCTUATION.split(texts, lower=True)
     text_nos, starts, ends = words.locate(spans)
     matches = [[] for _ in range(len(texts))]

@@ -76,7 +76,8 @@ BENCHMARK_OVERLAP_SQL = f"""
 WITH docs AS (SELECT doc_id, {_PLAIN_WORDS_SQL} AS words FROM documents),
 items AS (SELECT item_id::VARCHAR AS item, {_PLAIN_WORDS_SQL} AS words, least(len(words), 10) AS width FROM benchmark),
 wanted AS (
-    SELECT item, width, unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
+    SELECT item, width,
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
     FROM items WHERE width > 0),
 runs AS (
     SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS place,
@@ -210,5 +211,5 @@ FROM docs LEFT JOIN kept USING (doc_id)"""
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
     counted = count_tokens(load(spark, data_dir), tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
-    n_bytes = F.octet_length(whole_text()).cast("bigint")
-    return counted.select(DOC_ID, n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+    n_bytes = F.octet_length(whole_text()).cast("bigint").alias("n_bytes")
+    return counted.select(DOC_ID, n_bytes, "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))

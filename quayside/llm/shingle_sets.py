@@ -137,6 +137,5 @@ def _with_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
         return F.sort_array(F.transform("shared", lambda shingle: F.xxhash64(F.lit(seed), shingle)))
 
     others = F.array(*(F.slice(reordered(seed), 1, length) for seed in range(1, similarity.n_orders)))
-    return sets.where(length > 0).select(
-        DOC_ID, "size", "n_private", "shared", "bitmap", F.slice("shared", 1, length).alias("prefix"), others.alias("other_prefixes")
-    )
+    prefixes = F.slice("shared", 1, length).alias("prefix"), others.alias("other_prefixes")
+    return sets.where(length > 0).select(DOC_ID, "size", "n_private", "shared", "bitmap", *prefixes)

@@ -34,7 +34,9 @@ _CACHE_BITS = 21
 _CACHED_IDS = 8_000_000
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, stripe_bytes: int = STRIPE_BYTES) -> None:
+def write_tokens(
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, stripe_bytes: int = STRIPE_BYTES
+) -> None:
     """Encode every text with a byte-level tokenizer, append `end_id`, and store the ids in a new folder.
 
     A null or empty text is the end id alone. Every row is stored: those without an id come first, and

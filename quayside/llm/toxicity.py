@@ -59,7 +59,12 @@ class ToxicityChain:
 
     @classmethod
     def train(
-        cls, docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_examples: int = MAX_EXAMPLES, n_folds: int = N_FOLDS
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        categories: Sequence[str],
+        max_examples: int = MAX_EXAMPLES,
+        n_folds: int = N_FOLDS,
     ) -> "ToxicityChain":
         """Learn from `labels`, which has `doc_id` and a column of 0 and 1 for each category.
 
@@ -73,29 +78,28 @@ class ToxicityChain:
         examples = _labelled_sample(docs, labels, categories, max_examples, n_folds)
         features, is_telling = screen_features(examples, len(categories), n_folds)
         values = per_text(partial(_dense_values, features=HashSet(features)), "array<float>", F.col(TEXT))
-        n_tasks = max(1, math.ceil(examples.count() / _EXAMPLES_PER_TASK))
-        examples = materialize(examples.select(DOC_ID, "fold", "labels", values.alias("values"), F.array().cast("array<double>").alias("earlier")))
+        examples = examples.select(DOC_ID, "fold", "labels", values.alias("values"), _no_numbers().alias("earlier"))
 
         links = []
         for category in range(len(categories)):
-            is_last = category == len(categories) - 1
-            fit = partial(_fit_link, examples.repartition(n_tasks, DOC_ID).sortWithinPartitions(DOC_ID), category, is_telling[category])
+            examples, is_last = materialize(examples), category == len(categories) - 1
+            fit = partial(_fit_link, _in_fixed_order(examples), category, is_telling[category])
             # Holding out a fold that doesn't exist gives the link that is kept.
             *by_fold, link = side_by_side(docs.sparkSession, fit, [n_folds] if is_last else range(n_folds + 1))
             links.append(link)
             if not is_last:
-                examples = materialize(examples.withColumn("earlier", F.array_append("earlier", _out_of_fold(by_fold))))
+                examples = examples.withColumn("earlier", F.array_append("earlier", _out_of_fold(by_fold)))
         return cls(list(categories), features.tolist(), links)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `p_{category}` for every category. Each row is scored on its own; null counts as a text without words."""
-        return add_result(docs, self._text_margins(), lambda margins: {f"p_{name}": p for name, p in self._chain(margins).items()})
+        return add_result(docs, self._text_margins(), self._probabilities)
 
     def drop_toxic(self, docs: DataFrame, rejected: Sequence[str], threshold: float = 0.5) -> DataFrame:
-        """The rows for which no `rejected` category has a probability above the threshold, with their columns unchanged."""
+        """The rows, unchanged, for which no `rejected` category has a probability above the threshold."""
         name = unused_name(docs)
-        probabilities = self._chain(F.col(name))
-        worst = F.array_max(F.array(F.lit(0.0), *(probabilities[category] for category in rejected)))
+        probabilities = self._probabilities(F.col(name))
+        worst = F.array_max(F.array(F.lit(0.0), *(probabilities[f"p_{category}"] for category in rejected)))
         return docs.withColumn(name, self._text_margins()).where(worst <= threshold).drop(name)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -108,7 +112,8 @@ class ToxicityChain:
 
     def _text_margins(self) -> Column:
         """What the text alone adds to the margin of each link."""
-        features, weights = HashSet(np.array(self.features, np.uint64)), np.array([link.text_weights for link in self.links])
+        features = HashSet(np.array(self.features, np.uint64))
+        weights = np.array([link.text_weights for link in self.links])
 
         def margins(texts: pa.Array) -> pa.Array:
             text, feature, value = feature_values(texts, features)
@@ -117,18 +122,32 @@ class ToxicityChain:
 
         return per_text(margins, "array<double>", whole_text())
 
-    def _chain(self, text_margins: Column) -> dict[str, Column]:
-        # Appending inside a lambda computes each probability once, however many later links use it.
-        def extend(known: Column, place: int) -> Column:
-            return F.array_append(known, self.links[place].probability(text_margins[place], [known[at] for at in range(place)]))
+    def _probabilities(self, text_margins: Column) -> dict[str, Column]:
+        """Run through the chain. Inside a lambda each probability is computed once, however many links use it."""
 
-        known = F.array().cast("array<double>")
+        def extend(place: int, so_far: Column) -> Column:
+            earlier = [so_far[at] for at in range(place)]
+            return F.array_append(so_far, self.links[place].probability(text_margins[place], earlier))
+
+        known = _no_numbers()
         for place in range(len(self.links)):
-            known = F.transform(F.array(known), lambda so_far: extend(so_far, place))[0]
-        return {category: known[place] for place, category in enumerate(self.categories)}
+            known = F.transform(F.array(known), partial(extend, place))[0]
+        return {f"p_{category}": known[place] for place, category in enumerate(self.categories)}
+
+
+def _no_numbers() -> Column:
+    return F.array().cast("array<double>")
+
+
+def _in_fixed_order(examples: DataFrame) -> DataFrame:
+    """Partitions that follow from the examples alone, so that a fit sums in the same order on any cluster."""
+    n_tasks = max(1, math.ceil(examples.count() / _EXAMPLES_PER_TASK))
+    return examples.repartition(n_tasks, DOC_ID).sortWithinPartitions(DOC_ID)
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_examples: int, n_folds: int) -> DataFrame:
+def _labelled_sample(
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_examples: int, n_folds: int
+) -> DataFrame:
     """Stored examples: `doc_id`, `text`, `labels`, and a `fold` in which copies of a text fall together."""
     marks = F.array(*(F.max(F.col(quoted(name)).cast("double") > 0) for name in categories))
     chosen = (
@@ -154,9 +173,10 @@ def _dense_values(texts: pa.Array, features: HashSet) -> pa.Array:
 def _fit_link(examples: DataFrame, category: int, is_telling: np.ndarray, held_out: int) -> Link:
     """Fit on all folds but one, with the features that those folds found telling."""
     chosen = np.flatnonzero(is_telling[held_out])
-    inputs = F.concat(F.transform(constant_array(chosen.tolist(), "int"), lambda place: F.col("values")[place]), "earlier")
-    rows = examples.where(F.col("fold") != held_out).select(F.col("labels")[category].cast("double").alias("label"), inputs.alias("inputs"))
-    rows = rows.where("label IS NOT NULL")
+    values = F.transform(constant_array(chosen.tolist(), "int"), lambda place: F.col("values")[place])
+    label = F.col("labels")[category].cast("double")
+    rows = examples.where((F.col("fold") != held_out) & label.isNotNull())
+    rows = rows.select(label.alias("label"), F.concat(values, "earlier").alias("inputs"))
     weights, positive_share = np.zeros(is_telling.shape[1]), rows.agg(F.avg("label")).first()[0] or 0.0
     if positive_share in (0, 1) or not len(chosen) + category:
         with np.errstate(divide="ignore"):

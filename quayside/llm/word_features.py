@@ -98,4 +98,5 @@ def _log_likelihood_ratio(in_positive: Column, in_negative: Column, n_positive:
     def term(seen: Column, n_examples: int) -> Column:
         return F.when(seen > 0, 2 * seen * F.log(seen / (rate * n_examples))).otherwise(0.0)
 
-    return F.when(in_positive > rate * n_positive, term(in_positive, n_positive) + term(in_negative, n_negative)).otherwise(0.0)
+    statistic = term(in_positive, n_positive) + term(in_negative, n_negative)
+    return F.when(in_positive > rate * n_positive, statistic).otherwise(0.0)

@@ -10,6 +10,7 @@ from quayside.llm.arrays import as_lists, hash_bytes, owners_of, ranges
 
 # Runs of a text's words, which count from 0. A span includes its start but not its end.
 SPANS_TYPE = "array<struct<start: int, end: int>>"
+_EDGES = ["start", "end"]
 
 
 def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -83,7 +84,7 @@ class Words:
     def locate(self, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, the start and the end of every span, with words numbered through. Null is no span."""
         text, flat, bounds = pc.list_parent_indices(spans).to_numpy(), spans.flatten(), self.bounds
-        start, end = (np.minimum(bounds[text] + flat.field(edge).to_numpy(), bounds[text + 1]) for edge in ("start", "end"))
+        start, end = (np.minimum(bounds[text] + flat.field(edge).to_numpy(), bounds[text + 1]) for edge in _EDGES)
         return text, start, end
 
     def without(self, spans: pa.ListArray) -> pa.Array:
@@ -98,7 +99,7 @@ class Words:
 
 
 def span_lists(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-    return as_lists(pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"]), bounds)
+    return as_lists(pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], _EDGES), bounds)
 
 
 class Splitter:
