@@ -58,18 +58,20 @@ def lookup_join(
     keys_from: DataFrame | None = None,
     spread_by: Sequence[str] = (),
     is_dense: bool = False,
+    is_repetitive: bool = False,
 ) -> DataFrame:
     """Join `rows`, where any key may be hot, to a `lookup` that has few rows per key.
 
     A small lookup is broadcast. A large one is shuffled, with the hot keys salted. `how` is 'left'
     or 'inner'. `keys_from` is a table with much the same keys as `rows` that is cheaper to scan.
     `spread_by` names columns that tell a key's rows apart; by default all are used, and so read.
-    `is_dense` tells the size check that the lookup is mostly vectors.
+    `is_dense` tells the size check that the lookup is mostly vectors, and `is_repetitive` that its rows
+    may share long values, so that it has to be measured as loaded.
     """
-    if is_small(lookup, is_dense):
+    if is_small_when_loaded(lookup) if is_repetitive else is_small(lookup, is_dense):
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot = find_hot_keys(rows if keys_from is None else keys_from, keys)
-    return _salted_join(rows, lookup, keys, how, hot, spread_by=spread_by)
+    return _salted_join(rows, lookup, keys, how, hot, spread_by=spread_by, never_broadcast=is_repetitive)
 
 
 def group_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

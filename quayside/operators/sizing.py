@@ -1,7 +1,8 @@
 """Decisions that depend on how large a table is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from quayside.operators.columns import quoted
 from quayside.session import small_table_bytes
@@ -27,19 +28,28 @@ def is_small(table: DataFrame, is_dense: bool = False) -> bool:
 
 
 def is_small_when_loaded(table: DataFrame) -> bool:
-    """Like `is_small`, for a table that may repeat its rows, and so be any multiple of its stored size.
+    """Like `is_small`, for a table that may repeat its rows or values, and so be any multiple of its stored size.
 
     A table that passes as stored is measured, by one job over it.
     """
     if not is_small(table):
         return False
-    of_any_length = (quoted(name) for name, kind in table.dtypes if not kind.endswith("int"))
-    lengths = (f"ifnull(octet_length(string({name})), 0)" for name in of_any_length)
-    row_bytes = " + ".join([f"{_FIELD_BYTES * (1 + len(table.columns))}L", *lengths])
-    (n_bytes,) = table.agg(F.sum(F.expr(row_bytes))).first()
+    row_bytes = sum(_loaded_bytes(F.col(quoted(field.name)), field.dataType) for field in table.schema)
+    (n_bytes,) = table.agg(F.sum(row_bytes)).first()
     return (n_bytes or 0) <= small_table_bytes(table.sparkSession) * _DENSE_ALLOWANCE
 
 
+def _loaded_bytes(value: Column, kind: DataType) -> Column:
+    content = F.lit(0)
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_loaded_bytes(value[field.name], field.dataType) for field in kind), content)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0).cast("bigint"), lambda n, each: n + _loaded_bytes(each, kind.elementType))
+    return F.zeroifnull(content).cast("bigint") + _FIELD_BYTES
+
+
 def spread_if_small(table: DataFrame) -> DataFrame:
     """Deal a small table out to all cores, which its few file splits would leave idle during heavy work."""
     return table.repartition(table.sparkSession.sparkContext.defaultParallelism) if is_small(table) else table
