@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.dedup import first_per_key
-from quayside.operators.sizing import is_small
+from quayside.operators.sizing import is_small_when_loaded
 from quayside.sources.scratch import materialize
 
 DOC_ID = "doc_id"
@@ -58,14 +58,17 @@ def add_findings(docs: DataFrame, findings: DataFrame, unfold: Unfold, key: Colu
     name = unused_name(docs)
     found = findings.select(F.struct("*").alias(name))
     matches = (docs[DOC_ID] if key is None else key) == F.col(name)[findings.columns[0]]
-    joined = docs.join(F.broadcast(found) if is_small(findings) else found, matches, "left")
-    return joined.withColumns(unfold(F.col(name))).drop(name)
+    return docs.join(_sized(found), matches, "left").withColumns(unfold(F.col(name))).drop(name)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose id isn't in `ids`."""
     ids = materialize(ids.select(DOC_ID))
-    return docs.join(F.broadcast(ids) if is_small(ids) else ids, docs[DOC_ID] == ids[DOC_ID], "left_anti")
+    return docs.join(_sized(ids), docs[DOC_ID] == ids[DOC_ID], "left_anti")
+
+
+def _sized(side: DataFrame) -> DataFrame:
+    return side.hint("broadcast" if is_small_when_loaded(side) else "merge")
 
 
 def unused_name(docs: DataFrame) -> str:

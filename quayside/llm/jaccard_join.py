@@ -101,5 +101,5 @@ def _with_both_sides(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFr
     rows = pairs
     for side in ("right", "left"):
         named = sets.select(DOC_ID, *columns).toDF(*(f"{side}_{name}" for name in ("id", *columns)))
-        rows = lookup_join(rows, named, [f"{side}_id"], "inner", keys_from=pairs, spread_by=_PAIR)
+        rows = lookup_join(rows, named, [f"{side}_id"], "inner", keys_from=pairs, spread_by=_PAIR, is_repetitive=True)
     return rows
