@@ -1,9 +1,11 @@
-"""From raw documents to token ids for training: drop what is toxic, copied, nearly copied or in a benchmark, then encode.
+"""From raw documents to token ids: drop what is toxic, copied, nearly copied or in a benchmark, then encode.
 
 Each stage takes a session, the documents that its predecessor kept, and the folder that holds `labels`
 and `benchmark`. All but the last return the surviving documents with their columns unchanged.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from quayside.llm.exact_dedup import drop_copies
 from quayside.llm.jaccard_join import drop_near_duplicates
 from quayside.llm.queries import RANK_FILE, TOXIC, bpe_digests, load, tokenizer_path, train_moderation_chain
 from quayside.llm.shingle_sets import Similarity
+from quayside.session import start_session
+from quayside.sources.parquet import CODEC
 from quayside.sources.scratch import materialize
 
 
@@ -59,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(start_session("corpus-pipeline"), args.tables).write.parquet(args.output, compression=CODEC)
