@@ -1,8 +1,9 @@
 """Counts by 64-bit hash, kept as sorted arrays in Arrow files that workers map into memory.
 
-A hash's leading bits choose the file, and its next 48 bits are the key there. Rows of counts repeat a lot
-and are dictionary-encoded, so an entry takes seven or eight bytes. A file has a few million entries at
-most, so fewer than one lookup in 10**8 finds another hash's counts.
+A hash's leading bits choose the file, and its next ones a slot of a few entries there. Only the bits after
+those are stored, and a binary search within the slot finds them. Rows of counts repeat a lot and are
+dictionary-encoded. With 32 stored bits an entry takes six or seven bytes, and two lookups in 10**9 at most
+find another hash's counts.
 
 Files on a mounted shared folder are mapped where they lie. Those in a remote store, which PyArrow must be
 able to reach, are first fetched into the executor's own Spark folder. Either way the workers of a machine
@@ -12,6 +13,7 @@ share the pages, and the operating system decides how many stay in memory.
 import uuid
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +21,10 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem, copy_files
 from pyspark import SparkFiles
 
-from quayside.llm.arrays import distinct_hashes, distinct_rows, starts_run
+from quayside.llm.arrays import as_lists, bounds_of, distinct_rows, starts_run
+
+# A slot has up to 2 ** 3 entries on average.
+_ENTRIES_PER_SLOT_BITS = 3
 
 # Well below the number of mappings that Linux allows a process.
 _MAPPED_FILES = 32_768
@@ -27,74 +32,84 @@ _MAPPED_FILES = 32_768
 
 @dataclass(frozen=True)
 class HashArrays:
-    """The `2 ** bits` files at a full `address`, with `width` counts per hash. They never change once written."""
+    """The `2 ** bits` files at a full `address`, with `width` counts per hash. They never change once written.
+
+    `stored_bits` is 32, or 64 to keep whole hashes.
+    """
 
     address: str
     bits: int
     width: int
+    stored_bits: int = 32
 
-    def keys_of(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes << self.bits) >> 16
-
-    def write(self, shard: int, sorted_keys: np.ndarray, counts: np.ndarray) -> None:
+    def write(self, shard: int, sorted_hashes: np.ndarray, counts: np.ndarray) -> None:
         """Store one file. It gets its name only when it is whole, so a repeated or lost task does no harm."""
+        slot_bits = max(len(sorted_hashes).bit_length() - _ENTRIES_PER_SLOT_BITS, 0)
+        slots, keys = _slots_and_keys(sorted_hashes << self.bits, slot_bits, np.dtype(f"uint{self.stored_bits}"))
         # Row 0 is all zeros, and answers for the hashes that aren't there.
-        rows, codes = distinct_rows(np.vstack((np.zeros(self.width, np.int64), counts.astype(np.int64))))
+        rows, codes = distinct_rows(np.vstack((np.zeros(self.width), counts)))
         dictionary = pa.FixedSizeListArray.from_arrays(rows.ravel(), self.width)
-        entries = pa.record_batch(
-            {
-                "high": (sorted_keys >> 16).astype(np.uint32),
-                "low": sorted_keys.astype(np.uint16),
-                "counts": pa.DictionaryArray.from_arrays(codes[1:].astype(np.min_scalar_type(len(rows))), dictionary),
-            }
-        )
-        storage, path = FileSystem.from_uri(self._file(shard))
+        coded = pa.DictionaryArray.from_arrays(codes[1:].astype(np.min_scalar_type(len(rows))), dictionary)
+        entries = pa.StructArray.from_arrays([keys, coded], ["key", "counts"])
+        content = pa.record_batch({"slot": as_lists(entries, bounds_of(np.bincount(slots, minlength=1 << slot_bits)))})
+
+        storage, path = _locate(self._file(shard))
         storage.create_dir(path.rpartition("/")[0])
         draft = f"{path}.{uuid.uuid4().hex}"
-        with storage.open_output_stream(draft) as stream, pa.ipc.new_file(stream, entries.schema) as file:
-            file.write(entries)
+        with storage.open_output_stream(draft) as stream, pa.ipc.new_file(stream, content.schema) as file:
+            file.write(content)
         storage.move(draft, path)
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        """A row of counts for each hash; zeros for one that isn't stored."""
-        different, which = distinct_hashes(hashes)
-        shards, keys = different >> (64 - self.bits), self.keys_of(different)
-        highs, lows = (keys >> 16).astype(np.uint32), keys.astype(np.uint16)
-        counts = np.empty((len(different), self.width), np.int64)
-        firsts = np.flatnonzero(starts_run(shards)).tolist()
-        for first, end in zip(firsts, [*firsts[1:], len(different)]):
+        """A row of counts, as doubles, for each hash; zeros for one that isn't stored."""
+        shards = (hashes >> (64 - self.bits)).astype(np.min_scalar_type(1 << self.bits))
+        order = np.argsort(shards, kind="stable")
+        shards, rests = shards[order], hashes[order] << self.bits
+        counts = np.empty((len(hashes), self.width))
+        for first, end in pairwise([*np.flatnonzero(starts_run(shards)), len(hashes)]):
             file = _mapped(self._file(shards[first]))
-            file.counts.take(file.codes_of(highs[first:end], lows[first:end]), 0, counts[first:end], "clip")
-        return counts.take(which, axis=0)
+            file.counts.take(file.codes_of(rests[first:end]), 0, counts[first:end], "clip")
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return counts.take(places, axis=0)
 
     def _file(self, shard: int) -> str:
         return f"{self.address}/{shard}.arrow"
 
 
+def _slots_and_keys(rests: np.ndarray, slot_bits: int, key_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    keys = (rests << slot_bits) >> (64 - 8 * key_type.itemsize)
+    return (rests >> (64 - slot_bits)).view(np.int64), keys.astype(key_type)
+
+
 class _MappedFile:
     def __init__(self, path: str):
         with pa.memory_map(path) as memory:
-            high, low, rows = pa.ipc.open_file(memory).get_batch(0).columns
-        self.high, self.low, self.codes = high.to_numpy(), low.to_numpy(), rows.indices.to_numpy()
-        self.counts = rows.dictionary.values.to_numpy().reshape(len(rows.dictionary), -1)
-
-    def codes_of(self, high: np.ndarray, low: np.ndarray) -> np.ndarray:
-        """The row of `counts` for each key."""
-        if not len(self.high):
-            return np.zeros(len(high), np.int64)
-        last = len(self.high) - 1
-        place = np.minimum(self.high.searchsorted(high), last)
-        while True:
-            same_high, stored_low = self.high[place] == high, self.low[place]
-            is_before = same_high & (stored_low < low) & (place < last)
-            if not is_before.any():
-                return self.codes[place] * (same_high & (stored_low == low))
-            place += is_before
+            (slots,) = pa.ipc.open_file(memory).get_batch(0).columns
+        keys, coded = slots.values.flatten()
+        self.bounds, self.keys, self.codes = slots.offsets.to_numpy(), keys.to_numpy(), coded.indices.to_numpy()
+        self.counts = coded.dictionary.values.to_numpy().reshape(len(coded.dictionary), -1)
+        self.slot_bits = len(slots).bit_length() - 1
+
+    def codes_of(self, rests: np.ndarray) -> np.ndarray:
+        """The row of `counts` for each hash, given without its leading bits. All searches advance in step."""
+        if not len(self.keys):
+            return np.zeros(len(rests), np.int64)
+        slots, keys = _slots_and_keys(rests, self.slot_bits, self.keys.dtype)
+        place, last = self.bounds.take(slots).astype(np.int64), self.bounds[1:].take(slots).astype(np.int64) - 1
+        for power in reversed(range(int((last - place).max()).bit_length())):
+            further = np.minimum(place + (1 << power), last)
+            place = np.maximum(place, further * (self.keys.take(further) <= keys))
+        return self.codes.take(place, mode="clip") * ((place <= last) & (self.keys.take(place, mode="clip") == keys))
+
+
+def _locate(address: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
 
 
 @lru_cache(maxsize=_MAPPED_FILES)
 def _mapped(address: str) -> _MappedFile:
-    storage, path = FileSystem.from_uri(address)
+    storage, path = _locate(address)
     if not isinstance(storage, LocalFileSystem):
         path = fetch(storage, path, Path(SparkFiles.getRootDirectory(), uuid.uuid5(uuid.NAMESPACE_URL, address).hex))
     return _MappedFile(path)

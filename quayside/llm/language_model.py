@@ -107,17 +107,17 @@ class KneserNeyModel:
         order = len(self.discounts)
         n_symbols, place, hashes = _ngrams(texts, order)
         probability = np.full(len(place), 1 / (self.n_types + 1))
-        total, continuations = np.int64(self.unigram_total), np.array(self.unigram_continuations)
-        for n, (table, discounts) in enumerate(zip(_tables(self.address, self.bits, order), self.discounts), start=1):
+        total, freed = np.float64(self.unigram_total), np.dot(self.unigram_continuations, self.discounts[0])
+        for n, table in enumerate(_tables(self.address, self.bits, order), start=1):
             found = table.look_up(hashes[n - 1])
             if n == 1:
                 count = found[:, _COUNT].copy()
-            discounted = found[:, _ADJUSTED] - np.array([0, *discounts])[np.minimum(found[:, _ADJUSTED], 3)]
-            freed = continuations @ discounts
+            adjusted = found[:, _ADJUSTED].astype(np.int64)
+            discounted = adjusted - np.take([0, *self.discounts[n - 1]], adjusted, mode="clip")
             np.divide(discounted + freed * probability, total, out=probability, where=(total > 0) & (place >= n - 1))
             if n < order:
                 total = np.roll(found[:, _CONTEXT_TOTAL], 1)
-                continuations = np.roll(found[:, _CONTINUATIONS], 1, axis=0)
+                freed = np.roll(found[:, _CONTINUATIONS] @ self.discounts[n], 1)
 
         def per_document(values: np.ndarray) -> np.ndarray:
             return np.bincount(owners_of(n_symbols), values * (place > 0))
@@ -141,7 +141,11 @@ def estimate_discounts(*n_with_count: int) -> list[float]:
 
 
 def _tables(address: str, bits: int, order: int) -> list[HashArrays]:
-    return [HashArrays(f"{address}/{n}-grams", bits, 1 if n == order else _N_STATISTICS) for n in range(1, order + 1)]
+    """The arrays of each order. Words are few, and keep their whole hashes."""
+    return [
+        HashArrays(f"{address}/{n}-grams", bits, 1 if n == order else _N_STATISTICS, stored_bits=64 if n == 1 else 32)
+        for n in range(1, order + 1)
+    ]
 
 
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -196,27 +200,22 @@ def _shares(texts: pa.Array, n: int, above: HashArrays | None) -> tuple[np.ndarr
 
 
 def _store_shard(shard: int, portions: Portions, table: HashArrays) -> pa.RecordBatch:
-    keys, sums, waiting = np.empty(0, np.uint64), np.empty((0, table.width)), []
+    parts = []
     for portion in portions:
-        waiting.append(portion)
-        if sum(map(len, waiting)) > len(keys):
-            keys, sums, waiting = *_add_up(keys, sums, waiting, table), []
-    if waiting:
-        keys, sums = _add_up(keys, sums, waiting, table)
-    counts = np.rint(sums).astype(np.int64)
-    table.write(shard, keys, counts)
+        parts.append((portion["hash"], portion["sums"]))
+        if sum(len(hashes) for hashes, _ in parts) > 2 * len(parts[0][0]):
+            parts = [_add_up(parts)]
+    hashes, sums = _add_up(parts)
+    counts = np.rint(sums)
+    table.write(shard, hashes, counts)
     adjusted = counts[:, _ADJUSTED]
     n_with_count = ((adjusted == k).sum() for k in (1, 2, 3, 4))
     summary = (np.count_nonzero(adjusted), counts[:, _COUNT].sum(), adjusted.sum(), *n_with_count)
     return pa.record_batch([[int(number)] for number in summary], _SUMMARY)
 
 
-def _add_up(
-    keys: np.ndarray, sums: np.ndarray, portions: list[np.ndarray], table: HashArrays
-) -> tuple[np.ndarray, np.ndarray]:
-    keys, which = distinct_hashes(np.concatenate([keys, *(table.keys_of(each["hash"]) for each in portions)]))
-    added = np.empty((len(keys), table.width))
-    for statistic in range(table.width):
-        values = np.concatenate([sums[:, statistic], *(each["sums"][:, statistic] for each in portions)])
-        added[:, statistic] = np.bincount(which, values, len(keys))
-    return keys, added
+def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Merge pairs of hashes and rows of sums into one such pair, with each hash once and in rising order."""
+    hashes, sums = map(np.concatenate, zip(*parts))
+    different, which = distinct_hashes(hashes)
+    return different, np.array([np.bincount(which, column, len(different)) for column in sums.T], np.float64).T
