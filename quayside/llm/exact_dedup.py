@@ -38,11 +38,11 @@ def find_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """
     docs = one_row_per_id(docs)
 
-    def verdict(copy: Column) -> dict[str, Column]:
+    def unfold(copy: Column) -> dict[str, Column]:
         keep_id, size = F.coalesce(copy["keep_id"], F.col(DOC_ID)), F.coalesce(copy["size"], F.lit(1))
         return {"keep_id": keep_id, "group_size": size, "kept": keep_id.eqNullSafe(F.col(DOC_ID))}
 
-    return add_findings(docs, materialize(_group_members(docs, block_bytes)), verdict)
+    return add_findings(docs, materialize(_group_members(docs, block_bytes)), unfold)
 
 
 def drop_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

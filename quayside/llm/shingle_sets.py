@@ -82,8 +82,8 @@ class ShingleSets:
         return cls(sizes, copies, store_and_release(linkable))
 
 
-def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's different shingles, and the number of the text for each."""
+def distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's different shingles in rising order, and the number of the text for each."""
     words = AT_SPACES.split(texts, lower=True)
     widths = np.clip(words.counts, 1, width)
     n_shingles = words.counts - widths + 1
@@ -96,11 +96,11 @@ def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndar
 
 
 def _set_sizes(texts: pa.Array, width: int) -> pa.Array:
-    return pa.array(np.bincount(_distinct_shingles(texts, width)[1], minlength=len(texts)))
+    return pa.array(np.bincount(distinct_shingles(texts, width)[1], minlength=len(texts)))
 
 
 def _shingles_in(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
-    hashes, text = _distinct_shingles(batch[TEXT], width)
+    hashes, text = distinct_shingles(batch[TEXT], width)
     shingles = np.empty(len(hashes), _SHINGLE)
     shingles["key"], shingles[DOC_ID] = hashes, batch[DOC_ID].to_numpy()[text]
     return shingles, hashes

@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.arrays import constant_array
-from quayside.llm.arrays import HashSet, as_lists
+from quayside.llm.arrays import HashSet, as_lists, starts_run
 from quayside.llm.corpus import DOC_ID, TEXT, add_result, unused_name, whole_text
+from quayside.llm.shingle_sets import Similarity, distinct_shingles
 from quayside.llm.word_features import feature_values, screen_features
 from quayside.llm.workers import per_text
 from quayside.operators.columns import quoted
+from quayside.operators.dedup import first_per_key
 from quayside.session import side_by_side
 from quayside.sources import files
 from quayside.sources.scratch import materialize
@@ -148,7 +150,11 @@ def _in_fixed_order(examples: DataFrame) -> DataFrame:
 def _labelled_sample(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_examples: int, n_folds: int
 ) -> DataFrame:
-    """Stored examples: `doc_id`, `text`, `labels`, and a `fold` in which copies of a text fall together."""
+    """Stored examples: `doc_id`, `text`, `labels` and `fold`.
+
+    Copies and near copies with equal labels count once. Otherwise every word of a much copied text would
+    look telling, and the folds would leak into each other.
+    """
     marks = F.array(*(F.max(F.col(quoted(name)).cast("double") > 0) for name in categories))
     chosen = (
         labels.groupBy(DOC_ID)
@@ -160,7 +166,17 @@ def _labelled_sample(
     )
     texts = docs.select(DOC_ID, whole_text().alias(TEXT)).join(F.broadcast(chosen), DOC_ID)
     examples = texts.groupBy(DOC_ID, "labels").agg(F.max(TEXT).alias(TEXT))
-    return materialize(examples.withColumn("fold", F.pmod(F.xxhash64(TEXT), n_folds).cast("int")))
+    examples = examples.withColumn("family", per_text(_least_shingle, "bigint", F.col(TEXT)))
+    fold = F.pmod(F.xxhash64("family"), n_folds).cast("int")
+    return materialize(first_per_key(examples, ["family", "labels"], [DOC_ID]).withColumn("fold", fold))
+
+
+def _least_shingle(texts: pa.Array) -> pa.Array:
+    """A MinHash of one value, which most near copies share."""
+    hashes, text = distinct_shingles(texts, Similarity.shingle_words)
+    least = np.zeros(len(texts), np.uint64)
+    least[text[starts_run(text)]] = hashes[starts_run(text)]
+    return pa.array(least.view(np.int64))
 
 
 def _dense_values(texts: pa.Array, features: HashSet) -> pa.Array:
