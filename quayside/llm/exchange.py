@@ -31,8 +31,8 @@ _NUMBER = np.dtype("<u4")
 Portions = Iterator[np.ndarray]
 
 _SENT_AT_ONCE_BYTES = 4 << 20
-_FORWARDED_AT_ONCE_RECORDS = 1_000_000
-_MOST_BYTES_PER_BUCKET = 8 << 20
+_FORWARDED_AT_ONCE_RECORDS = 500_000
+_MOST_BYTES_PER_BUCKET = 4 << 20
 _LEAST_BYTES_PER_BUCKET = 64 << 10
 _BUCKETS_PER_TASK = 2
 
