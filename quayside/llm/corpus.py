@@ -68,7 +68,8 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _sized(side: DataFrame) -> DataFrame:
-    return side.hint("broadcast" if is_small_when_loaded(side) else "merge")
+    """Leave a side to the session's broadcast threshold, unless it is small only as stored."""
+    return side if is_small_when_loaded(side) else side.hint("merge")
 
 
 def unused_name(docs: DataFrame) -> str:

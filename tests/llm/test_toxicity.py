@@ -2,8 +2,6 @@
 
 from random import Random
 
-import pytest
-
 from quayside.llm import toxicity
 from quayside.llm.queries import load, train_moderation_chain
 from quayside.llm.toxicity import Link, ToxicityChain
