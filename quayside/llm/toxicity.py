@@ -4,43 +4,40 @@ Categories are predicted one after the other. Each link is a logistic regression
 word beginnings and on the probabilities of all earlier categories. A link is trained on out-of-fold
 probabilities, which come from models that haven't seen the example. So it learns to trust the earlier
 links only as far as they deserve on new text.
+
+Spark picks the sample and its telling features. What is left of it, a bounded and sparse matrix, is fitted
+in memory.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.arrays import constant_array
 from quayside.llm.arrays import HashSet, as_lists, starts_run
 from quayside.llm.corpus import DOC_ID, TEXT, add_result, unused_name, whole_text
+from quayside.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from quayside.llm.shingle_sets import Similarity, distinct_shingles
-from quayside.llm.word_features import feature_values, screen_features
-from quayside.llm.workers import per_text
+from quayside.llm.word_features import INPUTS_PER_FEATURE, feature_values, screen_features
+from quayside.llm.workers import map_slices, per_text
 from quayside.operators.columns import quoted
 from quayside.operators.dedup import first_per_key
-from quayside.session import side_by_side
 from quayside.sources import files
 from quayside.sources.scratch import materialize
 
 MAX_EXAMPLES = 20_000
 N_FOLDS = 3
 
-_EXAMPLES_PER_TASK = 2500
 _PENALTY = 1e-5
-_MAX_ITERATIONS = 40
 
 
 @dataclass(frozen=True)
 class Link:
-    """One logistic regression: a weight for each feature of the chain, and one for each earlier category."""
+    """One logistic regression: a weight for each input from the text, and one for each earlier category."""
 
     bias: float
     text_weights: Sequence[float]
@@ -79,18 +76,16 @@ class ToxicityChain:
             raise ValueError("a chain needs a category and at least two folds")
         examples = _labelled_sample(docs, labels, categories, max_examples, n_folds)
         features, is_telling = screen_features(examples, len(categories), n_folds)
-        values = per_text(partial(_dense_values, features=HashSet(features)), "array<float>", F.col(TEXT))
-        examples = examples.select(DOC_ID, "fold", "labels", values.alias("values"), _no_numbers().alias("earlier"))
-
-        links = []
-        for category in range(len(categories)):
-            examples, is_last = materialize(examples), category == len(categories) - 1
-            fit = partial(_fit_link, _in_fixed_order(examples), category, is_telling[category])
-            # Holding out a fold that doesn't exist gives the link that is kept.
-            *by_fold, link = side_by_side(docs.sparkSession, fit, [n_folds] if is_last else range(n_folds + 1))
-            links.append(link)
-            if not is_last:
-                examples = examples.withColumn("earlier", F.array_append("earlier", _out_of_fold(by_fold)))
+        inputs, labels, folds = _collect_sample(examples, features, len(categories))
+
+        # The columns of the inputs are those from the text, a constant, and then one for each earlier link.
+        links, constant, inputs = [], inputs.n_columns, inputs.with_column(np.ones(inputs.n_rows))
+        for label, telling in zip(labels, is_telling.repeat(INPUTS_PER_FEATURE, axis=2)):
+            weights = _fit_link(inputs, label, np.ones(inputs.n_rows, bool), telling[n_folds]).tolist()
+            links.append(Link(weights[constant], weights[:constant], weights[constant + 1 :]))
+            if len(links) < len(categories):
+                by_fold = [inputs.times(_fit_link(inputs, label, folds != out, telling[out])) for out in range(n_folds)]
+                inputs = inputs.with_column(sigmoid(np.array(by_fold)[folds, np.arange(inputs.n_rows)]))
         return cls(list(categories), features.tolist(), links)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -118,8 +113,8 @@ class ToxicityChain:
         weights = np.array([link.text_weights for link in self.links])
 
         def margins(texts: pa.Array) -> pa.Array:
-            text, feature, value = feature_values(texts, features)
-            sums = np.column_stack([np.bincount(text, value * each[feature], len(texts)) for each in weights])
+            text, column, value = feature_values(texts, features)
+            sums = np.column_stack([np.bincount(text, value * each[column], len(texts)) for each in weights])
             return as_lists(sums.ravel().astype(np.float64), np.arange(len(texts) + 1) * len(weights))
 
         return per_text(margins, "array<double>", whole_text())
@@ -179,36 +174,29 @@ def _least_shingle(texts: pa.Array) -> pa.Array:
     return pa.array(least.view(np.int64))
 
 
-def _dense_values(texts: pa.Array, features: HashSet) -> pa.Array:
-    text, feature, value = feature_values(texts, features)
-    width = len(features.hashes)
-    values = np.bincount(text * width + feature, value, len(texts) * width)
-    return as_lists(values.astype(np.float32), np.arange(len(texts) + 1) * width)
-
-
-def _fit_link(examples: DataFrame, category: int, is_telling: np.ndarray, held_out: int) -> Link:
-    """Fit on all folds but one, with the features that those folds found telling."""
-    chosen = np.flatnonzero(is_telling[held_out])
-    values = F.transform(constant_array(chosen.tolist(), "int"), lambda place: F.col("values")[place])
-    label = F.col("labels")[category].cast("double")
-    rows = examples.where((F.col("fold") != held_out) & label.isNotNull())
-    rows = rows.select(label.alias("label"), F.concat(values, "earlier").alias("inputs"))
-    weights, positive_share = np.zeros(is_telling.shape[1]), rows.agg(F.avg("label")).first()[0] or 0.0
-    if positive_share in (0, 1) or not len(chosen) + category:
-        with np.errstate(divide="ignore"):
-            return Link(float(np.log(positive_share) - np.log(1 - positive_share)), weights.tolist(), [0.0] * category)
-    learner = LogisticRegression(regParam=_PENALTY, maxIter=_MAX_ITERATIONS, standardization=False)
-    model = learner.fit(rows.select("label", array_to_vector("inputs").alias("features")))
-    weights[chosen], earlier_weights = np.split(model.coefficients.toArray(), [len(chosen)])
-    return Link(model.intercept, weights.tolist(), earlier_weights.tolist())
-
-
-def _out_of_fold(by_fold: Sequence[Link]) -> Column:
-    """Each example's probability under the link that was fitted without its fold."""
-
-    def probability(link: Link) -> Column:
-        terms = F.zip_with("values", constant_array(link.text_weights, "double"), lambda value, weight: value * weight)
-        margin = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-        return link.probability(margin, [F.col("earlier")[place] for place in range(len(link.earlier_weights))])
-
-    return F.coalesce(*(F.when(F.col("fold") == fold, probability(link)) for fold, link in enumerate(by_fold)))
+def _collect_sample(
+    examples: DataFrame, features: np.ndarray, n_categories: int
+) -> tuple[SparseMatrix, np.ndarray, np.ndarray]:
+    """The examples in the order of their ids: feature values, labels by category with NaN for null, and folds."""
+    known = sorted(examples.select(DOC_ID, "labels", "fold").collect())
+    find_values = partial(_values_in, features=HashSet(features))
+    found = map_slices(examples.select(DOC_ID, TEXT), find_values, f"{DOC_ID} bigint, input bigint, value double")
+    ids, columns, values = (column.to_numpy() for column in found.toArrow().sort_by(DOC_ID).columns)
+    rows = np.searchsorted(np.array([row[DOC_ID] for row in known], np.int64), ids)
+    labels = np.array([row.labels for row in known], np.float64).reshape(-1, n_categories)
+    folds = np.array([row.fold for row in known], np.int64)
+    return SparseMatrix(rows, columns, values, len(known), INPUTS_PER_FEATURE * len(features)), labels.T, folds
+
+
+def _values_in(batch: pa.RecordBatch, features: HashSet) -> pa.RecordBatch:
+    text, column, value = feature_values(batch[TEXT], features)
+    return pa.record_batch({DOC_ID: batch[DOC_ID].cast(pa.int64()).take(text), "input": column, "value": value})
+
+
+def _fit_link(inputs: SparseMatrix, label: np.ndarray, in_rows: np.ndarray, is_telling: np.ndarray) -> np.ndarray:
+    """A weight for each input, from the flagged rows that have a label and the features that they found telling."""
+    in_rows, constant = in_rows & ~np.isnan(label), len(is_telling)
+    if len(set(label[in_rows])) < 2:
+        return np.where(np.arange(inputs.n_columns) == constant, np.inf if label[in_rows].any() else -np.inf, 0.0)
+    in_columns = np.append(is_telling, np.ones(inputs.n_columns - constant, bool))
+    return fit_logistic(inputs, label, in_rows, in_columns, _PENALTY)

@@ -14,6 +14,10 @@ from quayside.llm.words import AT_PUNCTUATION
 from quayside.llm.workers import per_text
 
 MAX_FEATURES = 1024
+INPUTS_PER_FEATURE = 2
+
+# The value of one occurrence in a hundred words, so that a penalty weighs on both inputs alike.
+_PRESENCE = 0.1
 
 _BEGINNING_BYTES = range(4, 9)
 
@@ -22,14 +26,18 @@ _LEAST_EVIDENCE = 19.5
 
 
 def feature_values(texts: pa.Array, features: HashSet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, the feature and the weight of every occurrence of the features.
+    """The text, the input and the value of all inputs that aren't 0. Each feature has `INPUTS_PER_FEATURE` in a row.
 
-    The weight is one over the root of the text's length in words. So a stray word in a long text counts
-    for little, and a steady rate of them counts the more the longer it goes on.
+    The first is the feature's count over the root of the text's length, for words that are harmless now and
+    then but not at a steady rate. The second is its mere presence, for those that are telling in any amount.
     """
     hashes, text, n_words = _occurrences(texts)
     places, feature = features.find(hashes)
-    return text[places], feature, 1 / np.sqrt(n_words[text[places]])
+    pairs, counts = np.unique(text[places] * len(features.hashes) + feature, return_counts=True)
+    text, feature = np.divmod(pairs, len(features.hashes))
+    values = np.column_stack((counts / np.sqrt(n_words[text]), np.full(len(text), _PRESENCE)))
+    inputs = INPUTS_PER_FEATURE * feature[:, None] + np.arange(INPUTS_PER_FEATURE)
+    return text.repeat(INPUTS_PER_FEATURE), inputs.ravel(), values.ravel()
 
 
 def screen_features(examples: DataFrame, n_categories: int, n_folds: int) -> tuple[np.ndarray, np.ndarray]:

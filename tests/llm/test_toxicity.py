@@ -2,9 +2,12 @@
 
 from random import Random
 
+import numpy as np
+
 from quayside.llm import toxicity
+from quayside.llm.logistic import SparseMatrix, fit_logistic
 from quayside.llm.queries import load, train_moderation_chain
-from quayside.llm.toxicity import Link, ToxicityChain
+from quayside.llm.toxicity import ToxicityChain
 from quayside.session import local_table
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose
 
@@ -40,15 +43,27 @@ def test_a_category_with_few_labels_learns_from_the_earlier_links(spark, tmp_pat
 def test_later_links_see_only_out_of_fold_probabilities(spark, monkeypatch):
     seen = []
 
-    def fit_link(examples, category, is_telling, held_out):
-        if category == 1:
-            seen.extend(examples.select("fold", "earlier").collect())
-        return Link((-50.0, 0.0, 50.0, 1.0)[held_out], [], [0.0] * category)
+    def fit_link(inputs, label, in_rows, is_telling):
+        """Gives a constant probability that tells the fits apart."""
+        seen.append((inputs, in_rows))
+        return np.full(inputs.n_columns, float(len(seen)))
 
     monkeypatch.setattr(toxicity, "_fit_link", fit_link)
     labels = label_table(spark, [(doc_id, 0, 0, 0) for doc_id in range(60)])
     ToxicityChain.train(documents(spark, map(remark, range(60))), labels, CATEGORIES[:2], max_examples=30)
-    assert len(seen) == 30 and {(fold, round(earlier[0], 3)) for fold, earlier in seen} == {(0, 0), (1, 0.5), (2, 1)}
+    fed = seen[-1][0].times(np.array([0, 1]))
+    predicted_by = np.rint(np.log(fed / (1 - fed))).astype(int) - 1
+    assert len(fed) == 30 and set(predicted_by) == {1, 2, 3}
+    assert not any(seen[fit][1][example] for example, fit in enumerate(predicted_by))
+
+
+def test_the_fit_reaches_the_least_loss():
+    dice = np.random.default_rng(1)
+    dense, labels = dice.normal(size=(50, 4)), dice.integers(2, size=50)
+    inputs = SparseMatrix(*np.nonzero(dense), dense.ravel(), *dense.shape)
+    weights = fit_logistic(inputs, labels, np.arange(50) < 40, np.arange(4) < 3, penalty=0.01)
+    gradient = dense[:40].T @ (1 / (1 + np.exp(-dense[:40] @ weights)) - labels[:40]) / 40 + 0.01 * weights
+    assert weights[3] == 0 and np.abs(gradient[:3]).max() < 1e-7
 
 
 def test_a_much_copied_text_does_not_crowd_out_the_telling_words(spark):
