@@ -1,5 +1,7 @@
 """Decisions that depend on how large a table is."""
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -30,24 +32,26 @@ def is_small(table: DataFrame, is_dense: bool = False) -> bool:
 def is_small_when_loaded(table: DataFrame) -> bool:
     """Like `is_small`, for a table that may repeat its rows or values, and so be any multiple of its stored size.
 
-    A table that passes as stored is measured, by one job over it.
+    A table that passes as stored is measured by one job over it, whose result is remembered.
     """
-    if not is_small(table):
-        return False
+    return is_small(table) and _measure(table) <= small_table_bytes(table.sparkSession) * _DENSE_ALLOWANCE
+
+
+@lru_cache(maxsize=8)
+def _measure(table: DataFrame) -> int:
     row_bytes = sum(_loaded_bytes(F.col(quoted(field.name)), field.dataType) for field in table.schema)
-    (n_bytes,) = table.agg(F.sum(row_bytes)).first()
-    return (n_bytes or 0) <= small_table_bytes(table.sparkSession) * _DENSE_ALLOWANCE
+    return table.agg(F.sum(F.lit(0).cast("bigint") + row_bytes)).first()[0] or 0
 
 
-def _loaded_bytes(value: Column, kind: DataType) -> Column:
-    content = F.lit(0)
+def _loaded_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StructType):
+        return sum((_loaded_bytes(value[field.name], field.dataType) for field in kind), _FIELD_BYTES)
     if isinstance(kind, StringType | BinaryType):
-        content = F.octet_length(value)
-    elif isinstance(kind, StructType):
-        content = sum((_loaded_bytes(value[field.name], field.dataType) for field in kind), content)
-    elif isinstance(kind, ArrayType):
-        content = F.aggregate(value, F.lit(0).cast("bigint"), lambda n, each: n + _loaded_bytes(each, kind.elementType))
-    return F.zeroifnull(content).cast("bigint") + _FIELD_BYTES
+        return F.zeroifnull(F.octet_length(value).cast("bigint")) + _FIELD_BYTES
+    if isinstance(kind, ArrayType):
+        start = F.lit(_FIELD_BYTES).cast("bigint")
+        return F.zeroifnull(F.aggregate(value, start, lambda n, each: n + _loaded_bytes(each, kind.elementType)))
+    return _FIELD_BYTES
 
 
 def spread_if_small(table: DataFrame) -> DataFrame:

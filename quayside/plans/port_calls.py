@@ -1,5 +1,7 @@
 """The port-call table: cargo rolled up to one row per call, which the models start from."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from quayside.plans.calls import known_calls
 from quayside.plans.cargo import CALL_ATTRIBUTES, CARGO_CATEGORIES, CARGO_FLAGS, cargo_items, gross_weight, type_cargo
 from quayside.plans.cleaning import fill_durations, fill_totals
 from quayside.plans.code_lists import describe_codes, fill_texts
+from quayside.plans.splits import with_exact_split
 from quayside.schema import (
     CALL_ID,
     CALL_KEY,
@@ -27,6 +30,7 @@ from quayside.schema import (
     item_vector,
     missing_flag,
 )
+from quayside.session import together
 from quayside.sources.scratch import materialize
 
 QUANTITIES = ("teu", "qt_carga")
@@ -82,18 +86,21 @@ def port_calls_from_fact(fact: DataFrame) -> DataFrame:
     return in_order(calls, present(calls, PORT_CALL_COLUMNS))
 
 
-def observed_port_calls(tables: Tables, encoder: Encoder | None = None) -> DataFrame:
+def observed_port_calls(tables: Tables, encoder: Encoder | None = None, with_split: bool = False) -> DataFrame:
     """Port calls straight from the raw tables, with durations as observed and codes for their texts.
 
     Cargo is rolled up before it meets the calls, so that join sees one row per call, and a call
     with very many items is reduced on the map side. Without an encoder there are no vectors. With one,
-    the items are stored first, since both the sums and the vectors are made from them.
+    the items are stored first, and the sums, the vectors and the exact `split` are all made from that copy.
     """
-    items = cargo_items(tables) if encoder is None else materialize(cargo_items(tables))
+    items = cargo_items(tables)
+    if encoder is not None:
+        steps = partial(materialize, items), partial(CodeVectors.of, tables, encoder)
+        items, vectors = together(items.sparkSession, *steps)
     calls = roll_up(fill_totals(items)).join(known_calls(tables), CALL_KEY)
-    if encoder is None:
-        return calls
-    return calls.join(CodeVectors.of(tables, encoder).per_call(items), CALL_KEY, "left")
+    if encoder is not None:
+        calls, tables = calls.join(vectors.per_call(items), CALL_KEY, "left"), tables | {"carga": items}
+    return with_exact_split(calls, tables) if with_split else calls
 
 
 def port_call_categories(tables: Tables) -> DataFrame:

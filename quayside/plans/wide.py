@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from quayside.operators.columns import in_order, suffix_shared_columns
 from quayside.operators.joins import fanout_join, lookup_join, tell_copies_apart
-from quayside.operators.sizing import is_small, spread_if_small
+from quayside.operators.sizing import is_small_when_loaded, spread_if_small
 from quayside.schema import CALL_KEY, CONTAINER_CODE, ITEM_KEY, YEAR, Tables
+from quayside.session import side_by_side
 
 WIDE_TABLES = (
     "carga",
@@ -31,10 +32,10 @@ def join_raw_tables(tables: Tables) -> DataFrame:
         tell_copies_apart(source, f"_place_in_{name}") for name, source in sources.items()
     )
 
+    _, *are_small = side_by_side(cargo.sparkSession, is_small_when_loaded, (lines, calls, durations))
     rows = fanout_join(spread_if_small(cargo), lines, ITEM_KEY, "left")
     # Large call tables are joined with each other first, so that the cargo is shuffled by call only once.
-    both_small = is_small(calls) and is_small(durations)
-    for by_call in (calls, durations) if both_small else (fanout_join(calls, durations, CALL_KEY, "inner"),):
+    for by_call in (calls, durations) if all(are_small) else (fanout_join(calls, durations, CALL_KEY, "inner"),):
         rows = fanout_join(rows, by_call, CALL_KEY, "inner")
     rows = lookup_join(rows, commodities, ["cd_mercadoria"], "inner")
     rows = lookup_join(rows, contents, [CONTAINER_CODE])

@@ -14,7 +14,7 @@ from quayside.features.targets import LABEL, TARGET, list_labels
 from quayside.jobs.datasets import store_features
 from quayside.plans.calls import known_calls
 from quayside.plans.port_calls import observed_port_calls, port_call_categories
-from quayside.plans.splits import SPLIT, TRAIN, in_set, split_exactly, with_exact_split
+from quayside.plans.splits import SPLIT, TRAIN, in_set, with_exact_split
 from quayside.queries.cargo import CALL_DURATIONS_SQL
 from quayside.queries.common import cargo_and_calls, sql_list, sql_number, word_encoder
 from quayside.queries.datasets import PORT_CALLS_SQL, SPLITS_SQL
@@ -29,14 +29,10 @@ def split_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_exact_split(known_calls(tables), tables)
 
 
-def stored_port_calls(spark: SparkSession, data_dir: str, table_names: Sequence[str] = tuple(RAW_TABLES)) -> DataFrame:
-    """The port-call table with its vectors and observed durations, stored."""
-    return materialize(observed_port_calls(load_tables(spark, data_dir, table_names), word_encoder(spark, data_dir)))
-
-
 def split_port_calls(spark: SparkSession, data_dir: str, table_names: Sequence[str] = tuple(RAW_TABLES)) -> DataFrame:
-    """The same with each call's split."""
-    return materialize(split_exactly(stored_port_calls(spark, data_dir, table_names)).drop("row_no", "in_refit"))
+    """The port-call table with its vectors, observed durations and split, stored."""
+    tables = load_tables(spark, data_dir, table_names)
+    return materialize(observed_port_calls(tables, word_encoder(spark, data_dir), with_split=True))
 
 
 def _split_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +83,7 @@ def numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call's fourteen measures as finite 32-bit floats."""
     tables = load_tables(spark, data_dir, YEARLY_TABLES)
     measures = (name for name in NUMERIC_FEATURES if name != PORT_ENCODED)
-    calls = with_exact_split(observed_port_calls(tables), tables)
+    calls = observed_port_calls(tables, with_split=True)
     calls = materialize(calls.select(*CALL_KEY, SPLIT, PORT, STAY, *measures))
     encoded = PortEncoder.fit(calls.where(in_set(TRAIN))).transform(calls)
     return encoded.select(YEAR, CALL_ID, *as_features(encoded, NUMERIC_FEATURES))
