@@ -136,12 +136,6 @@ def _no_numbers() -> Column:
     return F.array().cast("array<double>")
 
 
-def _in_fixed_order(examples: DataFrame) -> DataFrame:
-    """Partitions that follow from the examples alone, so that a fit sums in the same order on any cluster."""
-    n_tasks = max(1, math.ceil(examples.count() / _EXAMPLES_PER_TASK))
-    return examples.repartition(n_tasks, DOC_ID).sortWithinPartitions(DOC_ID)
-
-
 def _labelled_sample(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_examples: int, n_folds: int
 ) -> DataFrame:
