@@ -45,7 +45,7 @@ def starts_run(values: np.ndarray) -> np.ndarray:
 
 
 def hash_order(hashes: np.ndarray) -> np.ndarray:
-    """What `argsort` gives, in half the time: the leading bits are sorted with their places in the lower ones."""
+    """A stable `argsort`, in half the time: the leading bits are sorted with their places in the lower ones."""
     n_bits = len(hashes).bit_length()
     tagged = np.sort(hashes >> n_bits << n_bits | np.arange(len(hashes), dtype=np.uint64))
     order = (tagged & (1 << n_bits) - 1).view(np.int64)

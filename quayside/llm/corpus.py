@@ -43,6 +43,17 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col(DOC_ID).cast("bigint"), whole_text().alias(TEXT)).where(F.col(DOC_ID).isNotNull())
 
 
+def in_repeatable_order(texts: DataFrame) -> DataFrame:
+    """Uniquely numbered rows, in an order that a task finds again when it is repeated.
+
+    Rows that come straight from files have one. Behind a shuffle or a join they arrive by chance, and are sorted.
+    """
+    step = texts._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return texts if step.nodeName() == "LogicalRelation" and texts.inputFiles() else texts.sortWithinPartitions(DOC_ID)
+
+
 def add_result(docs: DataFrame, result: Column, unfold: Unfold) -> DataFrame:
     """Compute `result` once for each row, and add the columns that `unfold` makes of it."""
     name = unused_name(docs)

@@ -4,6 +4,9 @@ Occurrences are shuffled by hash and counted, and those that repeat are shuffled
 Counts stop at a limit. Once a task has seen a key that often, it knows the count of all its
 occurrences, so only one of them goes to the key's bucket and the others are spread by document.
 However common a window is, no bucket gets more than a few records of it from each sender.
+
+Where a record goes thus depends on its neighbours. A sender that is repeated after an executor is lost must
+choose as before, since some buckets may have its first output already. So it reads and sorts in a fixed order.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,8 +16,8 @@ import pyarrow as pa
 from numpy.lib.recfunctions import repack_fields
 from pyspark.sql import DataFrame
 
-from quayside.llm.arrays import mix, starts_run
-from quayside.llm.corpus import DOC_ID
+from quayside.llm.arrays import hash_order, mix, starts_run
+from quayside.llm.corpus import DOC_ID, in_repeatable_order
 from quayside.llm.exchange import Exchange, Portions, bucket_bits, store_and_release
 
 # The fields that every occurrence has. Whoever makes them fills in all but `count`.
@@ -49,13 +52,16 @@ def repeats_by_document(
         records = np.concatenate(list(portions))
         return summarize(records.take(np.lexsort([records[name] for name in reversed(fields)])))
 
-    sent = by_key.send(texts, lambda batch: spread_occurrences(*occurrences_in(batch), count_up_to))
+    def spread(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return spread_occurrences(*occurrences_in(batch), count_up_to)
+
+    sent = by_key.send(in_repeatable_order(texts), spread)
     return store_and_release(by_document.receive(by_key.forward(sent, count, by_document), gather, schema))
 
 
 def spread_occurrences(records: np.ndarray, routes: np.ndarray, count_up_to: int) -> tuple[np.ndarray, np.ndarray]:
     """The records sorted by key and with a count, and their routes, which lead the surplus of a hot key elsewhere."""
-    order = np.argsort(records["key"])
+    order = hash_order(records["key"])
     records = records.take(order)
     records["count"] = 1
     is_surplus = _settle(records, count_up_to)

@@ -8,13 +8,15 @@ from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
 from quayside.llm.arrays import HashSet, mix, rolling_hashes
 from quayside.llm.components import connected_components
+from quayside.llm.corpus import identified_texts, in_repeatable_order
 from quayside.llm.exchange import Exchange
 from quayside.llm.hash_arrays import HashArrays, fetch
 from quayside.llm.repeats import OCCURRENCE, count_repeats, spread_occurrences
 from quayside.llm.words import AT_PUNCTUATION, AT_SPACES
 from quayside.llm.workers import slices
 from quayside.session import local_table
-from tests.llm.samples import ODD_TEXTS, plain_words, prose, spaced_words, windows
+from quayside.sources.scratch import materialize
+from tests.llm.samples import ODD_TEXTS, documents, plain_words, prose, spaced_words, windows
 
 
 @pytest.mark.parametrize("splitter, plainly", [(AT_SPACES, spaced_words), (AT_PUNCTUATION, plain_words)])
@@ -69,6 +71,20 @@ def test_a_hot_key_sends_one_record_to_its_bucket():
     assert Counter(routes.tolist()).most_common(2)[0] == (8, 2) and 7 in routes and len(set(routes)) == 1002
 
 
+def test_the_record_that_stands_for_a_hot_key_is_always_its_first():
+    keys = mix(np.arange(5000) % 7)
+    records, routes = spread_occurrences(occurrences(keys), ~keys, count_up_to=2)
+    assert sorted(records["doc_id"][routes == ~records["key"]]) == list(range(7))
+
+
+def test_shuffled_texts_get_a_fixed_order_and_stored_ones_need_no_sort(spark):
+    shuffled = documents(spark, ["a"] * 30).repartition(2, "doc_id")
+    attempts = (shuffled.sortWithinPartitions("doc_id", ascending=rising) for rising in (True, False))
+    first, second = (in_repeatable_order(identified_texts(attempt)).collect() for attempt in attempts)
+    stored = identified_texts(materialize(shuffled))
+    assert first == second and in_repeatable_order(stored) is stored
+
+
 def test_counting_in_portions_changes_nothing():
     dice = Random(2)
     keys = [dice.choice([0, 1, dice.randrange(800)]) for _ in range(3000)]
