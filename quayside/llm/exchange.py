@@ -61,6 +61,17 @@ class Exchange:
         """The rows that `work` makes of each bucket's number and its records."""
         return _by_bucket(packed).mapInArrow(lambda batches: starmap(work, self._buckets(batches)), schema)
 
+    def receive_runs(
+        self, packed: DataFrame, run_bits: int, work: Callable[[int, Iterator[Portions]], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        """Like `receive`, for each run of `2 ** run_bits` neighbouring buckets, which `work` gets one by one."""
+
+        def work_on_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for run, buckets in groupby(self._buckets(batches), lambda bucket: bucket[0] >> run_bits):
+                yield work(run, (portions for _, portions in buckets))
+
+        return _by_bucket(packed, run_bits).mapInArrow(work_on_runs, schema)
+
     def forward(self, packed: DataFrame, work: Callable[[Portions], Portions], onward: "Exchange") -> DataFrame:
         """Pack the records that `work` makes of each bucket for another exchange, routed by their first field.
 
@@ -140,8 +151,8 @@ class Exchange:
         return np.hsplit(records.view(np.uint8).reshape(-1, self.dtype.itemsize), [self._integer_bytes])
 
 
-def _by_bucket(packed: DataFrame) -> DataFrame:
-    return packed.repartition("bucket").sortWithinPartitions("bucket")
+def _by_bucket(packed: DataFrame, run_bits: int = 0) -> DataFrame:
+    return packed.repartition(F.shiftright("bucket", run_bits)).sortWithinPartitions("bucket")
 
 
 def _gathered(portions: Portions) -> Portions:

@@ -11,9 +11,10 @@ share the pages, and the operating system decides how many stay in memory.
 """
 
 import uuid
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -42,17 +43,12 @@ class HashArrays:
     width: int
     stored_bits: int = 32
 
-    def write(self, shard: int, sorted_hashes: np.ndarray, counts: np.ndarray) -> None:
-        """Store one file. It gets its name only when it is whole, so a repeated or lost task does no harm."""
-        slot_bits = max(len(sorted_hashes).bit_length() - _ENTRIES_PER_SLOT_BITS, 0)
-        slots, keys = _slots_and_keys(sorted_hashes << self.bits, slot_bits, np.dtype(f"uint{self.stored_bits}"))
-        # Row 0 is all zeros, and answers for the hashes that aren't there.
-        rows, codes = distinct_rows(np.vstack((np.zeros(self.width), counts)))
-        dictionary = pa.FixedSizeListArray.from_arrays(rows.ravel(), self.width)
-        coded = pa.DictionaryArray.from_arrays(codes[1:].astype(np.min_scalar_type(len(rows))), dictionary)
-        entries = pa.StructArray.from_arrays([keys, coded], ["key", "counts"])
-        content = pa.record_batch({"slot": as_lists(entries, bounds_of(np.bincount(slots, minlength=1 << slot_bits)))})
+    def write(self, shard: int, parts: Iterable[tuple[np.ndarray, np.ndarray]], n_parts: int = 1) -> None:
+        """Store one file from pairs of sorted hashes and their counts, for `n_parts` equal ranges in rising order.
 
+        The file gets its name only when it is whole, so a repeated or lost task does no harm.
+        """
+        content = pa.record_batch({"slot": self._slots_of(iter(parts), n_parts)})
         storage, path = _locate(self._file(shard))
         storage.create_dir(path.rpartition("/")[0])
         draft = f"{path}.{uuid.uuid4().hex}"
@@ -73,6 +69,24 @@ class HashArrays:
         places[order] = np.arange(len(order))
         return counts.take(places, axis=0)
 
+    def _slots_of(self, parts: Iterator[tuple[np.ndarray, np.ndarray]], n_parts: int) -> pa.ListArray:
+        """Each part shrinks to its stored form before the next is read. Hashes spread evenly, so one sizes all."""
+        first, key_type = next(parts), np.dtype(f"uint{self.stored_bits}")
+        slot_bits = max((len(first[0]) * n_parts).bit_length() - _ENTRIES_PER_SLOT_BITS, 0)
+        # Row 0 is all zeros, and answers for the hashes that aren't there.
+        rows, slot_sizes, keys, codes = np.zeros((1, self.width)), np.zeros(1 << slot_bits, np.int64), [], []
+        for hashes, counts in chain([first], parts):
+            slots, new_keys = _slots_and_keys(hashes << self.bits, slot_bits, key_type)
+            np.add.at(slot_sizes, slots, 1)
+            n_known = len(rows)
+            rows, new_codes = distinct_rows(np.vstack((rows, counts)))
+            keys.append(new_keys)
+            codes.append(new_codes[n_known:].astype(np.min_scalar_type(len(rows))))
+        dictionary = pa.FixedSizeListArray.from_arrays(rows.ravel(), self.width)
+        coded = pa.DictionaryArray.from_arrays(np.concatenate(codes), dictionary)
+        entries = pa.StructArray.from_arrays([np.concatenate(keys), coded], ["key", "counts"])
+        return as_lists(entries, bounds_of(slot_sizes))
+
     def _file(self, shard: int) -> str:
         return f"{self.address}/{shard}.arrow"
 

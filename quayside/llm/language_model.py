@@ -10,7 +10,7 @@ word or context is ever gathered in one place, however common it is.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -43,6 +43,11 @@ _SUMMARY = ("n_different", "n_occurrences", "adjusted_total", "ones", "twos", "t
 _SCORES = "n_tokens bigint, n_known bigint, unigram_score double, score double"
 _SCORED_AT_ONCE_BYTES = 3 << 20
 
+# A batch of lookups visits every file, so files have to be few. Beyond 2 ** 9 of them, each takes up to
+# 2 ** 5 buckets of the shuffle, which is about 100 MB.
+_FEW_FILES_BITS = 9
+_BUCKETS_PER_FILE_BITS = 5
+
 
 @dataclass(frozen=True)
 class KneserNeyModel:
@@ -67,9 +72,10 @@ class KneserNeyModel:
             raise ValueError(f"the order must be at least 1, not {order}")
         spark, texts = docs.sparkSession, docs.select(whole_text().alias(TEXT))
         # Workers may still have an earlier model of this folder mapped, so the arrays get a place of their own.
-        address, bits = f"{files.full_address(spark, folder)}/arrays-{uuid.uuid4().hex}", bucket_bits(texts)
+        address, shuffle_bits = f"{files.full_address(spark, folder)}/arrays-{uuid.uuid4().hex}", bucket_bits(texts)
+        bits = max(min(shuffle_bits, _FEW_FILES_BITS), shuffle_bits - _BUCKETS_PER_FILE_BITS)
         tables = _tables(address, bits, order)
-        summaries = [_count_order(texts, tables, n) for n in range(order, 0, -1)][::-1]
+        summaries = [_count_order(texts, tables, n, shuffle_bits) for n in range(order, 0, -1)][::-1]
         words = summaries[0]
         model = cls(
             address,
@@ -164,10 +170,10 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, list[n
     return n_symbols, place, hashes
 
 
-def _count_order(texts: DataFrame, tables: Sequence[HashArrays], n: int) -> Row:
+def _count_order(texts: DataFrame, tables: Sequence[HashArrays], n: int, shuffle_bits: int) -> Row:
     """Count and store the n-grams, given the stored orders above them, and return their summary."""
     table = tables[n - 1]
-    exchange = Exchange(np.dtype([("hash", "<u8"), ("sums", "<f4", (table.width,))]), table.bits)
+    exchange = Exchange(np.dtype([("hash", "<u8"), ("sums", "<f4", (table.width,))]), shuffle_bits)
 
     def partial_sums(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         hashes, shares = _shares(batch[TEXT], n, tables[n] if n < len(tables) else None)
@@ -180,7 +186,9 @@ def _count_order(texts: DataFrame, tables: Sequence[HashArrays], n: int) -> Row:
 
     packed = exchange.send(texts, partial_sums).union(exchange.empty_buckets(texts.sparkSession))
     schema = ", ".join(f"{name} bigint" for name in _SUMMARY)
-    summaries = exchange.receive(packed, partial(_store_shard, table=table), schema)
+    run_bits = shuffle_bits - table.bits
+    store = partial(_store_shard, table=table, n_buckets=1 << run_bits)
+    summaries = exchange.receive_runs(packed, run_bits, store, schema)
     return store_and_release(summaries).agg(*(F.sum(name).alias(name) for name in _SUMMARY)).first()
 
 
@@ -199,19 +207,30 @@ def _shares(texts: pa.Array, n: int, above: HashArrays | None) -> tuple[np.ndarr
     return hashes[-2][exists], [each[exists] for each in shares]
 
 
-def _store_shard(shard: int, portions: Portions, table: HashArrays) -> pa.RecordBatch:
+def _store_shard(shard: int, buckets: Iterator[Portions], table: HashArrays, n_buckets: int) -> pa.RecordBatch:
+    """Write one file, and return a row of summary for each of its buckets."""
+    summaries = []
+
+    def count(portions: Portions) -> tuple[np.ndarray, np.ndarray]:
+        hashes, counts = _count_bucket(portions)
+        adjusted = counts[:, _ADJUSTED]
+        n_with_count = ((adjusted == k).sum() for k in (1, 2, 3, 4))
+        summaries.append((np.count_nonzero(adjusted), counts[:, _COUNT].sum(), adjusted.sum(), *n_with_count))
+        return hashes, counts
+
+    table.write(shard, map(count, buckets), n_buckets)
+    return pa.record_batch(list(np.array(summaries, np.int64).T), _SUMMARY)
+
+
+def _count_bucket(portions: Portions) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes in rising order and their statistics, added up as the portions arrive."""
     parts = []
     for portion in portions:
         parts.append((portion["hash"], portion["sums"]))
         if sum(len(hashes) for hashes, _ in parts) > 2 * len(parts[0][0]):
             parts = [_add_up(parts)]
     hashes, sums = _add_up(parts)
-    counts = np.rint(sums)
-    table.write(shard, hashes, counts)
-    adjusted = counts[:, _ADJUSTED]
-    n_with_count = ((adjusted == k).sum() for k in (1, 2, 3, 4))
-    summary = (np.count_nonzero(adjusted), counts[:, _COUNT].sum(), adjusted.sum(), *n_with_count)
-    return pa.record_batch([[int(number)] for number in summary], _SUMMARY)
+    return hashes, np.rint(sums)
 
 
 def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

@@ -94,16 +94,26 @@ def test_counting_in_portions_changes_nothing():
     assert sorted(found.tolist()) == sorted(expected)
 
 
+@pytest.mark.parametrize("n_parts", [1, 8, 512])
 @pytest.mark.parametrize("stored_bits", [32, 64])
-def test_hash_arrays_with_crowded_and_empty_slots_equal_a_dictionary(tmp_path, stored_bits):
+def test_hash_arrays_with_crowded_and_empty_slots_equal_a_dictionary(tmp_path, stored_bits, n_parts):
     table, dice = HashArrays(tmp_path.as_uri(), 1, 2, stored_bits), Random(1)
     asked = [0, 2**63 - 1, *(number << 31 for number in range(1, 200)), *(dice.getrandbits(64) for _ in range(400))]
     stored = {each: [each % 3 + 1, 2**40] for each in sorted(dice.sample(asked, 300)) if each < 2**63}
-    table.write(0, np.array(list(stored), np.uint64), np.array(list(stored.values())))
-    table.write(1, np.empty(0, np.uint64), np.empty((0, 2)))
+    hashes, counts = np.array(list(stored), np.uint64), np.array(list(stored.values()))
+    in_parts = (hashes // (2**63 // n_parts) == part for part in range(n_parts))
+    table.write(0, ((hashes[in_part], counts[in_part]) for in_part in in_parts), n_parts)
+    table.write(1, [(np.empty(0, np.uint64), np.empty((0, 2)))])
     assert table.look_up(np.array(asked, np.uint64)).tolist() == [stored.get(each, [0, 0]) for each in asked]
 
 
+def test_hash_arrays_keep_earlier_parts_right_when_their_codes_grow_wider(tmp_path):
+    table, hashes = HashArrays(tmp_path.as_uri(), 0, 1), np.sort(mix(np.arange(1000)))
+    counts = np.arange(1.0, 1001.0)[:, None]
+    table.write(0, zip(np.split(hashes, 8), np.split(counts, 8)), 8)
+    assert table.look_up(hashes).tolist() == counts.tolist()
+
+
 def test_a_remote_file_is_fetched_once(tmp_path):
     remote = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
     for content in (b"first", b"second"):

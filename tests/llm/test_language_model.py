@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from quayside.llm import language_model
 from quayside.llm.language_model import FALLBACK_DISCOUNTS, KneserNeyModel, estimate_discounts
 from tests.llm.samples import ODD_TEXTS, by_id, documents, spaced_words
 
@@ -73,6 +74,16 @@ def test_scores_equal_the_textbook_definition(spark, tmp_path, order):
         assert sum(score for *_, score in held_out) > sum(baseline for *_, baseline, _ in held_out)
 
 
+def test_many_buckets_share_a_file_and_give_the_same_scores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "bucket_bits", lambda texts: 7)
+    monkeypatch.setattr(language_model, "_FEW_FILES_BITS", 1)
+    texts = [*ODD_TEXTS, *(chained_text(seed, seed % 60) for seed in range(300))]
+    model, plain = KneserNeyModel.train(documents(spark, texts[:250]), str(tmp_path)), PlainKneserNey(texts[:250], 3)
+    assert len(list(tmp_path.rglob("*.arrow"))) == 3 * 4 and model.discounts == plain.discounts
+    expected = dict(enumerate(map(plain.score, texts)))
+    assert by_id(model.score(documents(spark, texts)), "score") == pytest.approx(expected, rel=1e-12)
+
+
 def test_the_textbook_probabilities_sum_to_one():
     plain = PlainKneserNey([chained_text(seed, 40) for seed in range(100)], 3)
     tokens = [*plain.following[()], "unknown"]
