@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from typing import Protocol
 
 import numpy as np
 
@@ -9,6 +11,21 @@ _MAX_NEWTON_STEPS = 50
 _MAX_INNER_STEPS = 100
 _SMALL_GRADIENT = 1e-8
 
+# Columns of this scale or more give the search for all weights a rough start and guide it. That affects only speed.
+_CORE_SCALE = 0.1
+_START_GRADIENT = 1e-4
+
+_Map = Callable[[np.ndarray], np.ndarray]
+
+
+class Matrix(Protocol):
+    def times(self, weights: np.ndarray) -> np.ndarray: ...
+
+    def transposed_times(self, per_row: np.ndarray) -> np.ndarray: ...
+
+    def only(self, in_columns: np.ndarray) -> "Matrix":
+        """The flagged columns."""
+
 
 @dataclass(frozen=True)
 class SparseMatrix:
@@ -26,10 +43,10 @@ class SparseMatrix:
     def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * per_row[self.rows], self.n_columns)
 
-    def with_column(self, values: np.ndarray) -> "SparseMatrix":
-        rows = np.append(self.rows, np.arange(self.n_rows))
-        columns = np.append(self.columns, np.full(self.n_rows, self.n_columns))
-        return SparseMatrix(rows, columns, np.append(self.values, values), self.n_rows, self.n_columns + 1)
+    def only(self, in_columns: np.ndarray) -> "SparseMatrix":
+        kept = in_columns[self.columns]
+        columns = np.cumsum(in_columns)[self.columns[kept]] - 1
+        return SparseMatrix(self.rows[kept], columns, self.values[kept], self.n_rows, int(in_columns.sum()))
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -37,40 +54,79 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    inputs: SparseMatrix, labels: np.ndarray, in_rows: np.ndarray, in_columns: np.ndarray, penalty: float
+    inputs: Matrix, labels: np.ndarray, in_rows: np.ndarray, scales: np.ndarray, penalty: float
 ) -> np.ndarray:
     """The weights with the least mean log loss plus ridge penalty on the flagged rows, by Newton's method.
 
-    Columns that aren't flagged get the weight 0.
+    The penalty is on each weight divided by its column's scale, so a column of scale 0 gets the weight 0.
     """
     share, labels = in_rows / in_rows.sum(), np.where(in_rows, labels, 0)
+    in_core = scales >= _CORE_SCALE
+    whole = _Loss(inputs, scales, labels, share, penalty)
+    core = _Loss(inputs.only(in_core), scales[in_core], labels, share, penalty)
 
-    def loss(weights: np.ndarray) -> float:
-        margins = inputs.times(weights)
-        return share @ (np.logaddexp(0, margins) - labels * margins) + penalty / 2 * weights @ weights
+    def rough_step(bend: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+        step, target = gradient / penalty, gradient[in_core]
+        step[in_core] = _solve(partial(core.curvature, bend), target, np.copy, 0.05 * np.linalg.norm(target))
+        return step
 
-    weights = np.zeros(inputs.n_columns)
-    for _ in range(_MAX_NEWTON_STEPS):
-        probabilities = sigmoid(inputs.times(weights))
-        gradient = in_columns * inputs.transposed_times(share * (probabilities - labels)) + penalty * weights
-        if np.linalg.norm(gradient) < _SMALL_GRADIENT:
-            break
-        bend = share * probabilities * (1 - probabilities)
-        step = _solve(lambda x: in_columns * inputs.transposed_times(bend * inputs.times(x)) + penalty * x, gradient)
-        while loss(weights - step) > loss(weights):
-            step /= 2
-        weights -= step
-    return weights
+    weights = np.zeros(len(scales))
+    weights[in_core] = core.minimize(weights[in_core], lambda _, gradient: gradient, _START_GRADIENT)
+    return scales * whole.minimize(weights, rough_step, _SMALL_GRADIENT)
 
 
-def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
-    """Roughly the x with `times(x) == target`, for a positive definite map, by conjugate gradients."""
-    solution, rest, direction = np.zeros_like(target), target, target
+@dataclass(frozen=True)
+class _Loss:
+    """The penalized loss as a function of the weights of the scaled columns. Each row counts by its `share`."""
+
+    inputs: Matrix
+    scales: np.ndarray
+    labels: np.ndarray
+    share: np.ndarray
+    penalty: float
+
+    def minimize(self, weights: np.ndarray, rough_step: Callable[..., np.ndarray], small_gradient: float) -> np.ndarray:
+        margins = self._margins(weights)
+        for _ in range(_MAX_NEWTON_STEPS):
+            probabilities = sigmoid(margins)
+            gradient = self._per_column(self.share * (probabilities - self.labels)) + self.penalty * weights
+            if np.linalg.norm(gradient) < small_gradient:
+                break
+            bend = self.share * probabilities * (1 - probabilities)
+            close_enough = max(0.01 * np.linalg.norm(gradient), 0.9 * small_gradient)
+            step = _solve(partial(self.curvature, bend), gradient, partial(rough_step, bend), close_enough)
+            shift = self._margins(step)
+            while self._value(weights - step, margins - shift) > self._value(weights, margins):
+                step, shift = step / 2, shift / 2
+            weights, margins = weights - step, margins - shift
+        return weights
+
+    def curvature(self, bend: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        return self._per_column(bend * self._margins(direction)) + self.penalty * direction
+
+    def _value(self, weights: np.ndarray, margins: np.ndarray) -> float:
+        return self.share @ (np.logaddexp(0, margins) - self.labels * margins) + self.penalty / 2 * weights @ weights
+
+    def _margins(self, weights: np.ndarray) -> np.ndarray:
+        return self.inputs.times(self.scales * weights)
+
+    def _per_column(self, per_row: np.ndarray) -> np.ndarray:
+        return self.scales * self.inputs.transposed_times(per_row)
+
+
+def _solve(times: _Map, target: np.ndarray, guess: _Map, close_enough: float) -> np.ndarray:
+    """Roughly the x with `times(x) == target`, for a positive definite map, by conjugate gradients.
+
+    The nearer `guess` is to the map's inverse, the fewer steps it takes.
+    """
+    solution, rest, earlier = np.zeros_like(target), target, None
     for _ in range(_MAX_INNER_STEPS):
-        image, size = times(direction), rest @ rest
-        length = size / (direction @ image)
-        solution, rest = solution + length * direction, rest - length * image
-        if rest @ rest < 1e-4 * (target @ target):
+        if np.linalg.norm(rest) <= close_enough:
             break
-        direction = rest + rest @ rest / size * direction
+        direction = guess(rest)
+        if earlier:
+            direction = direction - direction @ earlier[1] / (earlier[0] @ earlier[1]) * earlier[0]
+        image = times(direction)
+        length = direction @ rest / (direction @ image)
+        solution, rest, earlier = solution + length * direction, rest - length * image, (direction, image)
     return solution

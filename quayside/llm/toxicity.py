@@ -5,10 +5,12 @@ word beginnings and on the probabilities of all earlier categories. A link is tr
 probabilities, which come from models that haven't seen the example. So it learns to trust the earlier
 links only as far as they deserve on new text.
 
-Spark picks the sample and its telling features. What is left of it, a bounded and sparse matrix, is fitted
-in memory.
+Spark picks the sample and finds its features. Their sparse matrix, eight bytes for each feature of each
+example, is fitted in memory. Weakly attested features are shrunk, not dropped, and their number has no limit.
 """
 
+import zlib
+from array import array
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -18,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import HashSet, as_lists, starts_run
+from quayside.llm.arrays import as_lists, starts_run
 from quayside.llm.corpus import DOC_ID, TEXT, add_result, unused_name, whole_text
-from quayside.llm.logistic import SparseMatrix, fit_logistic, sigmoid
+from quayside.llm.logistic import fit_logistic, sigmoid
 from quayside.llm.shingle_sets import Similarity, distinct_shingles
-from quayside.llm.word_features import INPUTS_PER_FEATURE, feature_values, screen_features
+from quayside.llm.word_features import INPUTS_PER_FEATURE, TextInputs, feature_rates, input_scales, shared_features
 from quayside.llm.workers import map_slices, per_text
 from quayside.operators.columns import quoted
 from quayside.operators.dedup import first_per_key
@@ -34,6 +36,10 @@ N_FOLDS = 3
 
 _PENALTY = 1e-5
 
+# Text per block of the sample's matrix, so that a block's intermediate arrays stay in the processor's cache.
+_BLOCK_BYTES = 128 << 10
+_BLOCK_TYPES = (np.int64, np.int32, np.float32)
+
 
 @dataclass(frozen=True)
 class Link:
@@ -75,18 +81,18 @@ class ToxicityChain:
         if not categories or n_folds < 2:
             raise ValueError("a chain needs a category and at least two folds")
         examples = _labelled_sample(docs, labels, categories, max_examples, n_folds)
-        features, is_telling = screen_features(examples, len(categories), n_folds)
+        features = shared_features(examples)
         inputs, labels, folds = _collect_sample(examples, features, len(categories))
 
         # The columns of the inputs are those from the text, a constant, and then one for each earlier link.
         links, constant, inputs = [], inputs.n_columns, inputs.with_column(np.ones(inputs.n_rows))
-        for label, telling in zip(labels, is_telling.repeat(INPUTS_PER_FEATURE, axis=2)):
-            weights = _fit_link(inputs, label, np.ones(inputs.n_rows, bool), telling[n_folds]).tolist()
+        for label in labels:
+            weights = array("d", _train_link(inputs, label, np.ones(inputs.n_rows, bool)))
             links.append(Link(weights[constant], weights[:constant], weights[constant + 1 :]))
             if len(links) < len(categories):
-                by_fold = [inputs.times(_fit_link(inputs, label, folds != out, telling[out])) for out in range(n_folds)]
+                by_fold = [inputs.times(_train_link(inputs, label, folds != out)) for out in range(n_folds)]
                 inputs = inputs.with_column(sigmoid(np.array(by_fold)[folds, np.arange(inputs.n_rows)]))
-        return cls(list(categories), features.tolist(), links)
+        return cls(list(categories), array("Q", features), links)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `p_{category}` for every category. Each row is scored on its own; null counts as a text without words."""
@@ -100,7 +106,10 @@ class ToxicityChain:
         return docs.withColumn(name, self._text_margins()).where(worst <= threshold).drop(name)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        files.write_json(spark, path, asdict(self))
+        def with_lists(fields: list[tuple[str, object]]) -> dict:
+            return {name: list(value) if isinstance(value, array) else value for name, value in fields}
+
+        files.write_json(spark, path, asdict(self, dict_factory=with_lists))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityChain":
@@ -109,12 +118,12 @@ class ToxicityChain:
 
     def _text_margins(self) -> Column:
         """What the text alone adds to the margin of each link."""
-        features = HashSet(np.array(self.features, np.uint64))
+        features = np.array(self.features, np.uint64)
         weights = np.array([link.text_weights for link in self.links])
 
         def margins(texts: pa.Array) -> pa.Array:
-            text, column, value = feature_values(texts, features)
-            sums = np.column_stack([np.bincount(text, value * each[column], len(texts)) for each in weights])
+            inputs = TextInputs([feature_rates(texts, features)], len(features), np.empty((len(texts), 0)))
+            sums = np.column_stack([inputs.times(each) for each in weights])
             return as_lists(sums.ravel().astype(np.float64), np.arange(len(texts) + 1) * len(weights))
 
         return per_text(margins, "array<double>", whole_text())
@@ -170,27 +179,45 @@ def _least_shingle(texts: pa.Array) -> pa.Array:
 
 def _collect_sample(
     examples: DataFrame, features: np.ndarray, n_categories: int
-) -> tuple[SparseMatrix, np.ndarray, np.ndarray]:
+) -> tuple[TextInputs, np.ndarray, np.ndarray]:
     """The examples in the order of their ids: feature values, labels by category with NaN for null, and folds."""
     known = sorted(examples.select(DOC_ID, "labels", "fold").collect())
-    find_values = partial(_values_in, features=HashSet(features))
-    found = map_slices(examples.select(DOC_ID, TEXT), find_values, f"{DOC_ID} bigint, input bigint, value double")
-    ids, columns, values = (column.to_numpy() for column in found.toArrow().sort_by(DOC_ID).columns)
-    rows = np.searchsorted(np.array([row[DOC_ID] for row in known], np.int64), ids)
+    texts, find_rates = examples.select(DOC_ID, TEXT).orderBy(DOC_ID), partial(_rates_in, features=features)
+    found = map_slices(texts, find_rates, "counts binary, features binary, rates binary", _BLOCK_BYTES)
+    # Blocks come compressed and one partition at a time, so that the JVM never holds a second copy of the matrix.
+    blocks = [tuple(map(np.frombuffer, map(zlib.decompress, row), _BLOCK_TYPES)) for row in found.toLocalIterator()]
     labels = np.array([row.labels for row in known], np.float64).reshape(-1, n_categories)
     folds = np.array([row.fold for row in known], np.int64)
-    return SparseMatrix(rows, columns, values, len(known), INPUTS_PER_FEATURE * len(features)), labels.T, folds
+    return TextInputs(blocks, len(features), np.empty((len(known), 0))), labels.T, folds
+
 
+def _rates_in(batch: pa.RecordBatch, features: np.ndarray) -> pa.RecordBatch:
+    parts = zip(feature_rates(batch[TEXT], features), _BLOCK_TYPES)
+    columns = [[zlib.compress(part.astype(dtype), level=1)] for part, dtype in parts]
+    return pa.record_batch(columns, ["counts", "features", "rates"])
 
-def _values_in(batch: pa.RecordBatch, features: HashSet) -> pa.RecordBatch:
-    text, column, value = feature_values(batch[TEXT], features)
-    return pa.record_batch({DOC_ID: batch[DOC_ID].cast(pa.int64()).take(text), "input": column, "value": value})
 
+def _train_link(inputs: TextInputs, label: np.ndarray, in_rows: np.ndarray) -> np.ndarray:
+    """A weight for each input. Only the flagged rows are seen, also in judging how far to trust an input."""
+    return _fit_link(inputs, label, in_rows, input_scales(inputs, label, in_rows))
 
-def _fit_link(inputs: SparseMatrix, label: np.ndarray, in_rows: np.ndarray, is_telling: np.ndarray) -> np.ndarray:
-    """A weight for each input, from the flagged rows that have a label and the features that they found telling."""
-    in_rows, constant = in_rows & ~np.isnan(label), len(is_telling)
+
+def _fit_link(inputs: TextInputs, label: np.ndarray, in_rows: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """A weight for each input, from the flagged rows that have a label.
+
+    Where the earlier links alone get every one of these right, words have nothing left to explain and get none.
+    """
+    in_rows, constant = in_rows & ~np.isnan(label), inputs.n_text_columns
     if len(set(label[in_rows])) < 2:
         return np.where(np.arange(inputs.n_columns) == constant, np.inf if label[in_rows].any() else -np.inf, 0.0)
-    in_columns = np.append(is_telling, np.ones(inputs.n_columns - constant, bool))
-    return fit_logistic(inputs, label, in_rows, in_columns, _PENALTY)
+    wordless = TextInputs([], 0, inputs.dense)
+    weights = fit_logistic(wordless, label, in_rows, scales[constant:], _PENALTY)
+    if np.array_equal(wordless.times(weights)[in_rows] > 0, label[in_rows]):
+        return np.append(np.zeros(constant), weights)
+
+    # What has the scale 0 gets the weight 0 anyway, so the fit needn't read it.
+    in_features = scales[:constant].reshape(-1, INPUTS_PER_FEATURE).any(axis=1)
+    in_columns = np.append(in_features.repeat(INPUTS_PER_FEATURE), np.ones(wordless.n_columns, bool))
+    weights, narrowed = np.zeros(inputs.n_columns), inputs.narrowed(in_rows, in_features)
+    weights[in_columns] = fit_logistic(narrowed, label, in_rows, scales[in_columns], _PENALTY)
+    return weights

@@ -1,19 +1,22 @@
-"""Features for linear text classifiers: hashed words and word beginnings, and picking the telling ones.
+"""Features for linear text classifiers: hashed words and word beginnings, and how far to trust each.
 
 Beginnings let a model know a stem in all its inflections, in any language, without a word list.
 """
 
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import HashSet, as_lists, hash_bytes, owners_of, starts_run
+from quayside.llm.arrays import as_lists, bounds_of, distinct_hashes, hash_bytes, owners_of, starts_run
 from quayside.llm.corpus import TEXT
+from quayside.llm.logistic import SparseMatrix
 from quayside.llm.words import AT_PUNCTUATION
 from quayside.llm.workers import per_text
 
-MAX_FEATURES = 1024
 INPUTS_PER_FEATURE = 2
 
 # The value of one occurrence in a hundred words, so that a penalty weighs on both inputs alike.
@@ -22,59 +25,128 @@ _PRESENCE = 0.1
 _BEGINNING_BYTES = range(4, 9)
 
 # The log-likelihood ratio that a feature unrelated to the label exceeds about once in 100,000 times.
-_LEAST_EVIDENCE = 19.5
+_FULL_EVIDENCE = 19.5
 
 
-def feature_values(texts: pa.Array, features: HashSet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, the input and the value of all inputs that aren't 0. Each feature has `INPUTS_PER_FEATURE` in a row.
+def feature_rates(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many of the sorted features each text has, which ones, and their counts over the root of its length."""
+    hashes, text, n_words = _occurrences(texts)
+    different, which = distinct_hashes(hashes)
+    first, end = (np.searchsorted(features, different, side) for side in ("left", "right"))
+    feature = np.where(first < end, first, -1)[which]
+    pairs, counts = np.unique((text * len(features) + feature)[feature >= 0], return_counts=True)
+    text, feature = np.divmod(pairs, len(features))
+    rates = counts / np.sqrt(n_words[text])
+    return np.bincount(text, minlength=len(texts)), feature.astype(np.int32), rates.astype(np.float32)
+
+
+@dataclass(frozen=True)
+class TextInputs:
+    """A matrix with a row per text: `INPUTS_PER_FEATURE` columns for each feature, and then the `dense` ones.
+
+    A feature's first input is its rate, for words that are harmless now and then but not at a steady rate.
+    The second is its mere presence, for those that are telling in any amount. Each of the `blocks` is what
+    `feature_rates` gives for a run of texts.
+    """
 
-    The first is the feature's count over the root of the text's length, for words that are harmless now and
-    then but not at a steady rate. The second is its mere presence, for those that are telling in any amount.
+    blocks: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    n_features: int
+    dense: np.ndarray
+
+    @property
+    def n_rows(self) -> int:
+        return len(self.dense)
+
+    @property
+    def n_text_columns(self) -> int:
+        return INPUTS_PER_FEATURE * self.n_features
+
+    @property
+    def n_columns(self) -> int:
+        return self.n_text_columns + self.dense.shape[1]
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        by_feature = weights[: self.n_text_columns].reshape(-1, INPUTS_PER_FEATURE)
+        sums = self.dense @ weights[self.n_text_columns :]
+        for rows, counts, features, rates in self._filled_rows():
+            by_rate, by_presence = by_feature.take(features, axis=0).T
+            sums[rows] += np.add.reduceat(rates * by_rate + _PRESENCE * by_presence, bounds_of(counts)[:-1])
+        return sums
+
+    def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
+        # As the parts of a complex number, both sums of a feature are reached in one visit to memory.
+        sums = np.zeros(self.n_features, np.complex128)
+        for rows, counts, features, rates in self._filled_rows():
+            terms = (per_row[rows] * complex(1, _PRESENCE)).repeat(counts)
+            terms.real *= rates
+            np.add.at(sums, features.astype(np.intp), terms)
+        return np.append(sums.view(np.float64), per_row @ self.dense)
+
+    def only(self, in_columns: np.ndarray) -> SparseMatrix:
+        numbers = np.cumsum(in_columns) - 1
+        rows, columns = np.nonzero(self.dense * in_columns[self.n_text_columns :])
+        parts = [(rows, numbers[self.n_text_columns + columns], self.dense[rows, columns])]
+        for rows, counts, features, rates in self._filled_rows():
+            rows = rows.repeat(counts)
+            for place, values in enumerate((rates, np.full(len(rates), _PRESENCE))):
+                columns = INPUTS_PER_FEATURE * features + place
+                kept = np.flatnonzero(in_columns.take(columns))
+                parts.append((rows[kept], numbers[columns[kept]], values[kept]))
+        return SparseMatrix(*map(np.concatenate, zip(*parts)), self.n_rows, int(in_columns.sum()))
+
+    def narrowed(self, in_rows: np.ndarray, in_features: np.ndarray) -> "TextInputs":
+        """Just the flagged features, and the dense columns. Rows that aren't flagged become texts without words."""
+        numbers, blocks, first = np.cumsum(in_features, dtype=np.int32) - 1, [], 0
+        for counts, features, rates in self.blocks:
+            kept = np.flatnonzero(in_features.take(features) & in_rows[first : first + len(counts)].repeat(counts))
+            blocks.append((np.diff(np.searchsorted(kept, bounds_of(counts))), numbers[features[kept]], rates[kept]))
+            first += len(counts)
+        return TextInputs(blocks, int(in_features.sum()), self.dense)
+
+    def with_column(self, values: np.ndarray) -> "TextInputs":
+        return replace(self, dense=np.column_stack((self.dense, values)))
+
+    def _filled_rows(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each block without the texts that have no feature, after the row numbers of the others."""
+        first = 0
+        for counts, features, rates in self.blocks:
+            filled = np.flatnonzero(counts)
+            yield first + filled, counts[filled], features, rates
+            first += len(counts)
+
+
+def shared_features(examples: DataFrame) -> np.ndarray:
+    """The sorted hashes of all features that a positive example of any category shares with another example.
+
+    Examples have a `text` and an array of boolean `labels`.
     """
-    hashes, text, n_words = _occurrences(texts)
-    places, feature = features.find(hashes)
-    pairs, counts = np.unique(text[places] * len(features.hashes) + feature, return_counts=True)
-    text, feature = np.divmod(pairs, len(features.hashes))
-    values = np.column_stack((counts / np.sqrt(n_words[text]), np.full(len(text), _PRESENCE)))
-    inputs = INPUTS_PER_FEATURE * feature[:, None] + np.arange(INPUTS_PER_FEATURE)
-    return text.repeat(INPUTS_PER_FEATURE), inputs.ravel(), values.ravel()
+    features = per_text(_different_features, "array<bigint>", F.col(TEXT))
+    shared = (
+        examples.select(F.array_contains("labels", True).alias("is_positive"), features.alias("features"))
+        .select("is_positive", F.explode("features").alias("feature"))
+        .groupBy("feature")
+        .agg(F.count("*").alias("n_examples"), F.count_if("is_positive").alias("n_positive"))
+        .where("n_examples > 1 AND n_positive > 0")
+    )
+    return np.sort(shared.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
 
 
-def screen_features(examples: DataFrame, n_categories: int, n_folds: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the features that are most over-represented in the positive examples of a category.
+def input_scales(inputs: TextInputs, label: np.ndarray, in_rows: np.ndarray) -> np.ndarray:
+    """How freely a fit on the flagged rows may use each input, from 0 to 1.
 
-    Examples have a `text`, a `fold` and an array of boolean `labels`. The second result says, by category,
-    held-out fold and feature, whether the other folds show that. Fold number `n_folds` holds none out.
+    A text's input is trusted by the evidence that it is over-represented in the positive rows. There is no
+    threshold: the abuse of a language with few examples is weakly attested, and still has to be learned. But
+    unscaled, the thousands of words that lean one way by chance would explain the labels in its place. An input
+    gets 0 only if it doesn't lean to the positive rows, or if one row alone has it, which it would merely name.
     """
-    cells = [
-        F.count_if((F.col("fold") == fold) & (F.col("labels")[category] == label))
-        for category in range(n_categories)
-        for label in (True, False)
-        for fold in range(n_folds)
-    ]
-    n_examples = np.array(examples.agg(*cells).first())
-    places = np.arange(len(cells)).reshape(n_categories, 2, n_folds)
-
-    def evidence(category: int, held_out: int) -> Column:
-        positive, negative = places[category][:, np.arange(n_folds) != held_out].tolist()
-        with_feature = (sum(F.col("counts")[place] for place in side) for side in (positive, negative))
-        return _log_likelihood_ratio(*with_feature, int(n_examples[positive].sum()), int(n_examples[negative].sum()))
-
-    scores = F.array(*(evidence(category, fold) for category in range(n_categories) for fold in range(n_folds + 1)))
-    best = (
-        examples.select("fold", "labels", per_text(_different_features, "array<bigint>", F.col(TEXT)).alias("features"))
-        .withColumn("feature", F.explode("features"))
-        .groupBy("feature")
-        .agg(F.count("*").alias("n_examples"), F.array(*cells).alias("counts"))
-        .where("n_examples > 1")
-        .select("feature", scores.alias("scores"))
-        .orderBy(F.array_max("scores").desc(), "feature")
-        .limit(MAX_FEATURES)
-        .collect()
-    )
-    best = sorted((feature % (1 << 64), scores) for feature, scores in best if max(scores) >= _LEAST_EVIDENCE)
-    is_telling = np.array([scores for _, scores in best]).reshape(-1, n_categories, n_folds + 1) >= _LEAST_EVIDENCE
-    return np.array([feature for feature, _ in best], np.uint64), is_telling.transpose(1, 2, 0)
+    sides = [in_rows & (label == 1), in_rows & (label == 0)]
+    sizes = np.sum(sides, axis=1)[:, None]
+    seen = np.array([inputs.transposed_times(side)[: inputs.n_text_columns] for side in sides]) / _PRESENCE
+    expected = seen.sum(axis=0) * sizes / max(sizes.sum(), 1)
+    evidence = 2 * (seen * np.log(np.divide(seen, expected, out=np.ones_like(seen), where=seen > 0))).sum(axis=0)
+    is_shared = (np.rint(seen.sum(axis=0)[1::INPUTS_PER_FEATURE]) > 1).repeat(INPUTS_PER_FEATURE)
+    scales = np.minimum(evidence / _FULL_EVIDENCE, 1) ** 2 * (is_shared & (seen[0] > expected[0]))
+    return np.append(scales, np.ones(inputs.dense.shape[1]))
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,16 +167,3 @@ def _different_features(texts: pa.Array) -> pa.Array:
     hashes, text = hashes[order], text[order]
     is_new = starts_run(hashes) | starts_run(text)
     return as_lists(hashes[is_new].view(np.int64), np.searchsorted(text[is_new], np.arange(len(texts) + 1)))
-
-
-def _log_likelihood_ratio(in_positive: Column, in_negative: Column, n_positive: int, n_negative: int) -> Column:
-    """The G statistic of how a feature's examples divide between the labels; 0 if it leans to the negative ones."""
-    if not (n_positive and n_negative):
-        return F.lit(0.0)
-    rate = (in_positive + in_negative) / (n_positive + n_negative)
-
-    def term(seen: Column, n_examples: int) -> Column:
-        return F.when(seen > 0, 2 * seen * F.log(seen / (rate * n_examples))).otherwise(0.0)
-
-    statistic = term(in_positive, n_positive) + term(in_negative, n_negative)
-    return F.when(in_positive > rate * n_positive, statistic).otherwise(0.0)

@@ -66,6 +66,15 @@ def test_the_fit_reaches_the_least_loss():
     assert weights[3] == 0 and np.abs(gradient[:3]).max() < 1e-7
 
 
+def test_columns_of_a_small_scale_are_shrunk_but_still_fitted():
+    dice, scales = np.random.default_rng(2), np.array([1, 0.5, 0.05, 0.001])
+    dense, labels = dice.normal(size=(50, 4)), dice.integers(2, size=50)
+    inputs = SparseMatrix(*np.nonzero(dense), dense.ravel(), *dense.shape)
+    weights = fit_logistic(inputs, labels, np.ones(50, bool), scales, penalty=0.01)
+    gradient = scales * (dense.T @ (1 / (1 + np.exp(-dense @ weights)) - labels)) / 50 + 0.01 * weights / scales
+    assert weights.all() and np.abs(gradient).max() < 1e-7
+
+
 def test_a_much_copied_text_does_not_crowd_out_the_telling_words(spark):
     near_copies = [f"{prose(0, 2000)} zork copy{number}" for number in range(150)]
     texts = [*near_copies, *(remark(seed, "zork") for seed in range(50)), *map(remark, range(50, 400))]
@@ -74,6 +83,15 @@ def test_a_much_copied_text_does_not_crowd_out_the_telling_words(spark):
     assert list(by_id(chain.drop_toxic(documents(spark, [remark(-1, "zork"), remark(999)]), ["toxic"]), "text")) == [1]
 
 
+def test_a_stem_with_few_examples_is_learned_beside_a_common_one(spark):
+    stems = [["zork"]] * 60 + [["grumph"]] * 4 + [[]] * 336
+    docs = documents(spark, [remark(seed, *each) for seed, each in enumerate(stems)])
+    labels = label_table(spark, [(doc_id, None, None, len(each)) for doc_id, each in enumerate(stems)])
+    new = documents(spark, [remark(1000, "zork"), remark(1001, "grumph"), *map(remark, range(1002, 1050))])
+    kept = ToxicityChain.train(docs, labels, ["toxic"]).drop_toxic(new, ["toxic"])
+    assert sorted(by_id(kept, "text")) == list(range(2, 50))
+
+
 def test_labels_of_one_kind_give_a_constant(spark):
     docs = documents(spark, ["a", None])
     chain = ToxicityChain.train(docs, label_table(spark, [(0, 1, 0, None), (1, 1, 0, None)]), CATEGORIES)
@@ -86,3 +104,11 @@ def test_held_out_sample_documents_are_judged_right(spark, large_dir):
     rows = chain.score(docs.join(labels.where("doc_id % 4 = 0"), "doc_id")).select("toxic", "p_toxic").collect()
     caught = [label for label, probability in rows if probability > 0.5]
     assert sum(caught) >= 0.9 * sum(label for label, _ in rows) and sum(caught) >= 0.98 * len(caught)
+
+
+def test_toxic_sample_documents_are_found_in_every_language(spark, medium_dir):
+    docs, labels = load(spark, medium_dir), load(spark, medium_dir, "labels")
+    rows = train_moderation_chain(docs, labels).score(docs.join(labels, "doc_id")).drop("text").collect()
+    for language in ("en", "de", "fr", "es"):
+        assert np.mean([row.p_toxic > 0.5 for row in rows if row.toxic and row.lang == language]) >= 0.75, language
+    assert not any(row.p_toxic > 0.5 for row in rows if not row.toxic)
