@@ -112,3 +112,14 @@ def test_toxic_sample_documents_are_found_in_every_language(spark, medium_dir):
     for language in ("en", "de", "fr", "es"):
         assert np.mean([row.p_toxic > 0.5 for row in rows if row.toxic and row.lang == language]) >= 0.75, language
     assert not any(row.p_toxic > 0.5 for row in rows if not row.toxic)
+
+
+def test_a_long_passage_of_one_category_leaves_the_others_their_words(spark):
+    passage = " ".join(f"{number}boilerplate" for number in range(1000, 1450))
+    texts = [f"{prose(seed, 1500, vocabulary=300)} {passage}" for seed in range(2000, 2120)]
+    texts += [*(remark(seed, "zork") for seed in range(20)), *map(remark, range(20, 280))]
+    labels = [(doc_id, int(doc_id < 120), int(120 <= doc_id < 140)) for doc_id in range(len(texts))]
+    labels = local_table(spark, labels, "doc_id bigint, junk int, toxic int")
+    chain = ToxicityChain.train(documents(spark, texts), labels, ["junk", "toxic"])
+    scores = by_id(chain.score(documents(spark, [passage, remark(1000, "zork"), remark(1001)])), "p_junk", "p_toxic")
+    assert [[round(p) for p in scores[doc_id]] for doc_id in range(3)] == [[1, 0], [0, 1], [0, 0]]
