@@ -1,8 +1,8 @@
 """Exact token counts, as sums of the lengths of pre-tokens, with two tiers of lookups in each task.
 
 The first tier is a small broadcast table of the corpus's frequent pre-tokens. What it lacks is looked up
-in a cache of the worker, and what that lacks is encoded and cached. No pre-token is ever shuffled, and
-the tables affect only the speed.
+in a cache of the worker, and what that lacks is encoded and cached. Only a bounded list of hashes from each
+partition is shuffled, to find the frequent ones, and the tables affect only the speed.
 """
 
 from collections.abc import Iterator
@@ -11,29 +11,29 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quayside.llm.arrays import bounds_of
+from quayside.llm.arrays import bounds_of, distinct_hashes
 from quayside.llm.corpus import TEXT, valid_text
 from quayside.llm.tokenizer import PieceTable, read_definition, worker_tokenizer
 from quayside.llm.words import Words
 from quayside.llm.workers import per_text, slices
 from quayside.sources.shipping import ship_library
 
-SAMPLE_DOCUMENTS = 2000
-
 # Slots of 12 bytes: 3 MB in the broadcast table and 50 MB in each worker's cache.
 _TABLE_BITS = 18
 _CACHE_BITS = 22
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_file: str, n_candidates: int = 1 << _TABLE_BITS) -> DataFrame:
     """Add `n_tokens`, as a byte-level tokenizer of the tokenizers library gives them for the whole text.
 
     No begin or end token is counted, so null and empty texts have none. Each row is counted on its own,
-    whatever its id. About `sample_documents` rows are read beforehand to learn what is frequent.
+    whatever its id. All rows are read once beforehand, and each partition proposes its `n_candidates` most
+    frequent pre-tokens for the first tier.
     """
     definition = read_definition(tokenizer_file)
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_lengths(docs, definition, sample_documents))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_lengths(docs, definition, n_candidates))
 
     def count(texts: pa.Array) -> pa.Array:
         pieces = worker_tokenizer(definition).split(texts)
@@ -46,30 +46,41 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, sample_documents: int = S
     return docs.withColumn("n_tokens", per_text(count, "bigint", valid_text()))
 
 
-def frequent_lengths(docs: DataFrame, definition: str, sample_documents: int) -> PieceTable:
-    """The first tier. Where pre-tokens of the sample compete for a slot, the most frequent one gets it."""
+def frequent_lengths(docs: DataFrame, definition: str, n_candidates: int) -> PieceTable:
+    """The first tier. Where candidates compete for a slot, the most frequent one over all partitions gets it."""
     ship_library()
-    sample = docs.select(TEXT).sample(min(1.0, sample_documents / max(docs.count(), 1)), seed=0).repartition(1)
-    rank = partial(_rank_pieces, definition=definition)
-    ranked = sample.select(valid_text().alias(TEXT)).mapInArrow(rank, "hash bigint, length int").toArrow()
+    rank = partial(_rank_pieces, definition=definition, n_candidates=n_candidates)
+    chosen = (
+        docs.select(valid_text().alias(TEXT))
+        .mapInArrow(rank, "hash bigint, length int, count bigint")
+        .groupBy("hash", "length")
+        .agg(F.sum("count").alias("count"))
+        .groupBy(F.shiftrightunsigned("hash", 64 - _TABLE_BITS))
+        .agg(F.max(F.struct("count", "hash", "length")).alias("best"))
+        .select("best.hash", "best.length")
+        .toArrow()
+    )
     table = PieceTable(_TABLE_BITS)
-    table.put(ranked["hash"].to_numpy().view(np.uint64), ranked["length"].to_numpy())
+    table.put(chosen["hash"].to_numpy().view(np.uint64), chosen["length"].to_numpy())
     return table
 
 
-def _rank_pieces(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
-    """The most frequent pre-tokens first. No more than the table has slots are held at any time."""
+def _rank_pieces(batches: Iterator[pa.RecordBatch], definition: str, n_candidates: int) -> Iterator[pa.RecordBatch]:
+    """A partition's most frequent pre-tokens. Only `n_candidates` outlast a slice, so counts are lower bounds."""
     hashes, lengths, counts = np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0)
     for batch in batches:
         for part in slices(batch):
             pieces = worker_tokenizer(definition).split(part[TEXT])
             new_hashes = pieces.hashes()
-            lengths = np.append(lengths, _cached_lengths(definition, pieces, np.arange(len(pieces)), new_hashes))
-            hashes, first, which = np.unique(np.append(hashes, new_hashes), return_index=True, return_inverse=True)
+            all_lengths = np.append(lengths, _cached_lengths(definition, pieces, np.arange(len(pieces)), new_hashes))
+            hashes, which = distinct_hashes(np.append(hashes, new_hashes))
+            lengths = np.empty(len(hashes), np.int32)
+            lengths[which] = all_lengths
             counts = np.bincount(which, np.append(counts, np.ones(len(pieces))))
-            best = np.argsort(-counts)[: 1 << _TABLE_BITS]
-            hashes, lengths, counts = hashes[best], lengths[first[best]], counts[best]
-    yield pa.record_batch({"hash": hashes.view(np.int64), "length": lengths})
+            if len(hashes) > n_candidates:
+                best = np.argpartition(-counts, n_candidates)[:n_candidates]
+                hashes, lengths, counts = hashes[best], lengths[best], counts[best]
+    yield pa.record_batch({"hash": hashes.view(np.int64), "length": lengths, "count": counts.astype(np.int64)})
 
 
 @lru_cache(maxsize=1)

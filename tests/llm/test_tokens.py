@@ -43,9 +43,9 @@ def test_a_tokenizer_of_another_kind_is_refused():
         read_definition(tokenizer_path("word_bpe_49k.json"))
 
 
-@pytest.mark.parametrize("sample_documents", [0, 500])
-def test_counts_do_not_depend_on_the_broadcast_table(spark, tokenizer_file, library_ids, texts, sample_documents):
-    counted = count_tokens(documents(spark, texts), tokenizer_file, sample_documents)
+@pytest.mark.parametrize("n_candidates", [0, 500])
+def test_counts_do_not_depend_on_the_broadcast_table(spark, tokenizer_file, library_ids, texts, n_candidates):
+    counted = count_tokens(documents(spark, texts), tokenizer_file, n_candidates)
     assert by_id(counted, "n_tokens") == {doc_id: len(library_ids(text)) for doc_id, text in enumerate(texts)}
 
 
@@ -57,6 +57,14 @@ def test_frequent_pre_tokens_are_broadcast_and_none_is_shuffled(spark, tokenizer
     assert "Exchange" not in plan_of(count_tokens(docs, tokenizer_file))
 
 
+def test_every_partition_adds_its_frequent_pre_tokens_to_the_broadcast_table(spark, tokenizer_file, library_ids):
+    text = "CASE id WHEN 7 THEN repeat(' quayside', 5000) WHEN 8999 THEN repeat(' berth', 5000) ELSE ' a a b' END"
+    docs = spark.range(0, 9000, numPartitions=3).selectExpr(f"{text} AS text")
+    pieces = [" quayside", " berth", " a", " b"]
+    table = frequent_lengths(docs, read_definition(tokenizer_file), 2)
+    assert table.get(split_pretokens(pa.array(pieces)).hashes()).tolist() == [len(library_ids(each)) for each in pieces]
+
+
 def test_stored_ids_come_back_at_their_places(spark, tokenizer_file, library_ids, texts, tmp_path):
     ids = [None, *range(-10, 3 * len(texts) - 13, 3)]
     write_tokens(documents(spark, texts[::-1], ids[::-1]), str(tmp_path), tokenizer_file, end_id=50256)
