@@ -18,7 +18,7 @@ from quayside.llm.arrays import distinct_rows, mix, owners_of, starts_run
 from quayside.llm.corpus import TEXT
 from quayside.llm.words import text_bytes
 from quayside.llm.workers import map_slices
-from quayside.session import default_settings, shuffle_partitions
+from quayside.session import releasing_shuffles, shuffle_partitions
 from quayside.sources.scratch import materialize
 
 # Integer fields travel byte by byte: the first bytes of all records, then the second ones, and so on.
@@ -36,8 +36,6 @@ _MOST_BYTES_PER_BUCKET = 4 << 20
 _LEAST_BYTES_PER_BUCKET = 64 << 10
 _BUCKETS_PER_TASK = 2
 
-_CLEAN_UP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def bucket_bits(texts: DataFrame) -> int:
     """How many leading bits of a hash choose the bucket, for records made from these texts."""
@@ -195,5 +193,5 @@ def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def store_and_release(table: DataFrame) -> DataFrame:
     """Materialize a table, and have Spark free the disk space of its shuffles as soon as it is stored."""
-    with default_settings(table.sparkSession, {_CLEAN_UP_SHUFFLES: "true"}):
+    with releasing_shuffles(table.sparkSession):
         return materialize(table)
