@@ -1,5 +1,9 @@
+from quayside.plans.call_vectors import CodeVectors
 from quayside.plans.cargo import distinct_items
-from tests.shuffles import steps_of
+from quayside.queries.common import word_encoder
+from quayside.session import SMALL_TABLE_BYTES, default_settings
+from quayside.sources.parquet import load_tables
+from tests.shuffles import shuffles_of, steps_of
 
 
 def test_cargo_is_sorted_before_its_shuffle_only_if_copies_flood_a_key(spark, as_if_large):
@@ -8,3 +12,15 @@ def test_cargo_is_sorted_before_its_shuffle_only_if_copies_flood_a_key(spark, as
         steps = [step for step, _ in steps_of(items)]
         assert (steps.index("Sort") < steps.index("Exchange")) == sorts_first
         assert sorted(row.id_carga for row in items.collect()) == list(range(n_items))
+
+
+def test_an_item_travels_to_its_call_once_for_all_its_codes(spark, awkward_dir):
+    vectors = CodeVectors.of(load_tables(spark, awkward_dir), word_encoder(spark, awkward_dir))
+    codes = (f"string(id % 3) AS {code_list.code}" for code_list in vectors.code_lists)
+    items = spark.range(6000).selectExpr(
+        "int(id % 2) AS file_year", "id % 50 AS id_atracacao", "id % 4 + 1 AS vl_peso_carga_bruta", *codes
+    )
+    with default_settings(spark, {SMALL_TABLE_BYTES: "40000"}):
+        means = vectors.per_call(items)
+    assert len(shuffles_of(means)) == 1
+    assert sorted(means.collect()) == sorted(vectors.per_call(items).collect())
