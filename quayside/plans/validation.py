@@ -27,12 +27,12 @@ def delivery_years(table: DataFrame, id_column: str) -> DataFrame:
 def check_cargo(tables: Tables) -> DataFrame:
     """Every raw cargo item once, with its `problems`: an array of `reason` and `raw_value`."""
     carga = tables["carga"]
-    call_years = delivery_years(tables["atracacao"], CALL_ID)
-    items = lookup_join(distinct_items(carga), call_years, [CALL_ID], keys_from=carga, spread_by=[ITEM_ID])
+    items, in_doubt = distinct_items(carga), _calls_in_doubt(tables)
+    items = lookup_join(items, in_doubt, [CALL_ID], keys_from=carga, spread_by=[ITEM_ID], is_repetitive=True)
     checks = {
         "no_call_id": (CALL_ID, F.col(CALL_ID).isNull()),
         "call_in_other_year": (CALL_ID, ~F.array_contains("years", F.col(YEAR))),
-        "unknown_call": (CALL_ID, F.col(CALL_ID).isNotNull() & F.col("years").isNull()),
+        "unknown_call": (CALL_ID, F.col("in_doubt") & F.col("years").isNull()),
         "bad_weight": (WEIGHT, number_in(WEIGHT).isNull()),
     }
     for reason, (code, code_list) in CODE_CHECKS.items():
@@ -45,6 +45,17 @@ def check_cargo(tables: Tables) -> DataFrame:
     return items.select(*carga.columns, F.array_compact(F.array(*problems)).alias("problems"))
 
 
+def _calls_in_doubt(tables: Tables) -> DataFrame:
+    """The stored call ids that some item's own delivery lacks, each with the `years` that have it, if any.
+
+    They are found from keys alone and are usually few, which spares the cargo a shuffle by call.
+    """
+    is_delivered = F.coalesce(F.array_contains("years", F.col(YEAR)), F.lit(False))
+    named = tables["carga"].select(*CALL_KEY).where(F.col(CALL_ID).isNotNull()).distinct()
+    lacking = named.join(delivery_years(tables["atracacao"], CALL_ID), CALL_ID, "left").where(~is_delivered)
+    return materialize(lacking.groupBy(CALL_ID).agg(F.first("years").alias("years"), F.lit(True).alias("in_doubt")))
+
+
 def late_cargo(tables: Tables) -> DataFrame:
     """Cargo whose call isn't in its own delivery, matched to the latest earlier delivery that has it.
 
