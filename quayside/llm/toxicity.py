@@ -6,7 +6,8 @@ probabilities, which come from models that haven't seen the example. So it learn
 links only as far as they deserve on new text.
 
 Spark picks the sample and finds its features. Their sparse matrix, eight bytes for each feature of each
-example, is fitted in memory. Weakly attested features are shrunk, not dropped, and their number has no limit.
+example, is fitted from a local temporary file, block by block. Weakly attested features are shrunk, not
+dropped, and their number has no limit.
 """
 
 import zlib
@@ -24,7 +25,14 @@ from quayside.llm.arrays import as_lists, starts_run
 from quayside.llm.corpus import DOC_ID, TEXT, add_result, unused_name, whole_text
 from quayside.llm.logistic import fit_logistic, sigmoid
 from quayside.llm.shingle_sets import Similarity, distinct_shingles
-from quayside.llm.word_features import INPUTS_PER_FEATURE, TextInputs, feature_rates, input_scales, shared_features
+from quayside.llm.word_features import (
+    INPUTS_PER_FEATURE,
+    SpooledBlocks,
+    TextInputs,
+    feature_rates,
+    input_scales,
+    shared_features,
+)
 from quayside.llm.workers import map_slices, per_text
 from quayside.operators.columns import quoted
 from quayside.operators.dedup import first_per_key
@@ -184,8 +192,9 @@ def _collect_sample(
     known = sorted(examples.select(DOC_ID, "labels", "fold").collect())
     texts, find_rates = examples.select(DOC_ID, TEXT).orderBy(DOC_ID), partial(_rates_in, features=features)
     found = map_slices(texts, find_rates, "counts binary, features binary, rates binary", _BLOCK_BYTES)
-    # Blocks come compressed and one partition at a time, so that the JVM never holds a second copy of the matrix.
-    blocks = [tuple(map(np.frombuffer, map(zlib.decompress, row), _BLOCK_TYPES)) for row in found.toLocalIterator()]
+    # Blocks come compressed and one partition at a time, so that the JVM never holds the whole matrix.
+    fetched = found.toLocalIterator()
+    blocks = SpooledBlocks(tuple(map(np.frombuffer, map(zlib.decompress, row), _BLOCK_TYPES)) for row in fetched)
     labels = np.array([row.labels for row in known], np.float64).reshape(-1, n_categories)
     folds = np.array([row.fold for row in known], np.int64)
     return TextInputs(blocks, len(features), np.empty((len(known), 0))), labels.T, folds

@@ -3,7 +3,9 @@
 Beginnings let a model know a stem in all its inflections, in any language, without a word list.
 """
 
-from collections.abc import Iterator, Sequence
+import tempfile
+import weakref
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -27,8 +29,10 @@ _BEGINNING_BYTES = range(4, 9)
 # The log-likelihood ratio that a feature unrelated to the label exceeds about once in 100,000 times.
 _FULL_EVIDENCE = 19.5
 
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-def feature_rates(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def feature_rates(texts: pa.Array, features: np.ndarray) -> Block:
     """How many of the sorted features each text has, which ones, and their counts over the root of its length."""
     hashes, text, n_words = _occurrences(texts)
     different, which = distinct_hashes(hashes)
@@ -40,6 +44,25 @@ def feature_rates(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np
     return np.bincount(text, minlength=len(texts)), feature.astype(np.int32), rates.astype(np.float32)
 
 
+class SpooledBlocks:
+    """Blocks in a temporary file of this process, which can be read any number of times, one in memory at once."""
+
+    def __init__(self, blocks: Iterable[Block]):
+        self._file = tempfile.TemporaryFile()
+        weakref.finalize(self, self._file.close)
+        self._places = [[self._write(part) for part in block] for block in blocks]
+
+    def __iter__(self) -> Iterator[Block]:
+        return (tuple(self._read(*place) for place in places) for places in self._places)
+
+    def _write(self, part: np.ndarray) -> tuple[int, int, np.dtype]:
+        return self._file.tell(), self._file.write(part.tobytes()), part.dtype
+
+    def _read(self, start: int, n_bytes: int, dtype: np.dtype) -> np.ndarray:
+        self._file.seek(start)
+        return np.frombuffer(self._file.read(n_bytes), dtype)
+
+
 @dataclass(frozen=True)
 class TextInputs:
     """A matrix with a row per text: `INPUTS_PER_FEATURE` columns for each feature, and then the `dense` ones.
@@ -49,7 +72,7 @@ class TextInputs:
     `feature_rates` gives for a run of texts.
     """
 
-    blocks: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    blocks: list[Block] | SpooledBlocks
     n_features: int
     dense: np.ndarray
 
@@ -96,16 +119,19 @@ class TextInputs:
 
     def narrowed(self, in_rows: np.ndarray, in_features: np.ndarray) -> "TextInputs":
         """Just the flagged features, and the dense columns. Rows that aren't flagged become texts without words."""
-        numbers, blocks, first = np.cumsum(in_features, dtype=np.int32) - 1, [], 0
-        for counts, features, rates in self.blocks:
-            kept = np.flatnonzero(in_features.take(features) & in_rows[first : first + len(counts)].repeat(counts))
-            blocks.append((np.diff(np.searchsorted(kept, bounds_of(counts))), numbers[features[kept]], rates[kept]))
-            first += len(counts)
+        blocks = SpooledBlocks(self._narrowed_blocks(in_rows, in_features))
         return TextInputs(blocks, int(in_features.sum()), self.dense)
 
     def with_column(self, values: np.ndarray) -> "TextInputs":
         return replace(self, dense=np.column_stack((self.dense, values)))
 
+    def _narrowed_blocks(self, in_rows: np.ndarray, in_features: np.ndarray) -> Iterator[Block]:
+        numbers, first = np.cumsum(in_features, dtype=np.int32) - 1, 0
+        for counts, features, rates in self.blocks:
+            kept = np.flatnonzero(in_features.take(features) & in_rows[first : first + len(counts)].repeat(counts))
+            yield np.diff(np.searchsorted(kept, bounds_of(counts))), numbers[features[kept]], rates[kept]
+            first += len(counts)
+
     def _filled_rows(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Each block without the texts that have no feature, after the row numbers of the others."""
         first = 0
