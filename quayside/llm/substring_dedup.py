@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import OTHER_BASE, ranges, rolling_hashes, starts_run
-from quayside.llm.corpus import DOC_ID, TEXT, add_findings, add_result, identified_texts, one_row_per_id, whole_text
+from quayside.llm.corpus import (
+    DOC_ID,
+    TEXT,
+    add_result,
+    add_sparse_findings,
+    identified_texts,
+    one_row_per_id,
+    whole_text,
+)
 from quayside.llm.repeats import OCCURRENCE, repeats_by_document
 from quayside.llm.words import AT_SPACES, SPANS_TYPE, span_lists
 from quayside.llm.workers import per_text, struct_of
@@ -47,7 +55,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
         summarize=partial(_merge_windows, width=window_words),
         schema=f"{DOC_ID} bigint, spans {SPANS_TYPE}",
     )
-    marked = add_findings(docs, intervals, lambda found: {"removed_spans": F.coalesce(found["spans"], F.array())})
+    marked = add_sparse_findings(docs, intervals, lambda found: {"removed_spans": F.coalesce(found["spans"], F.array())})
     rest = per_text(_cut, f"{TEXT} string, n_words bigint, n_removed bigint", whole_text(), F.col("removed_spans"))
     return add_result(marked, rest, lambda result: {name: result[name] for name in (TEXT, "n_words", "n_removed")})
 
