@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.embedding.encoder import TEXT, Encoder, encode_distinct, look_up_vectors
+from quayside.operators.combinations import Combinations
 from quayside.operators.sizing import is_small
 from quayside.plans.calls import known_calls
-from quayside.plans.cargo import assemble_fact, item_totals, type_cargo, with_totals
+from quayside.plans.cargo import CARGO_CATEGORIES, CARGO_FLAGS, assemble_fact, item_totals, type_cargo, with_totals
 from quayside.plans.code_lists import all_texts, code_lists_in, describe_codes, fill_texts
 from quayside.schema import CALL_KEY, ITEM_ID, ITEM_KEY, YEAR, Tables, item_vector
 from quayside.session import side_by_side
@@ -41,15 +42,19 @@ class ContinuousFact:
         return progress.start(first_arrivals(cargo), store_batch, "append")
 
     def _fact_of(self, batch: DataFrame, rows_per_year: dict[int, int]) -> DataFrame:
+        is_large = sum(rows_per_year.values()) > _MAX_BROADCAST_KEYS
+
         def needed(lookup: DataFrame, key: list[str]) -> DataFrame:
             """A small batch picks out its rows as a lookup is read, so that the rest isn't shuffled."""
             lookup = lookup.where(F.col(YEAR).isin(list(rows_per_year)))
-            if sum(rows_per_year.values()) > _MAX_BROADCAST_KEYS or is_small(lookup):
+            if is_large or is_small(lookup):
                 return lookup
             return lookup.join(F.broadcast(batch.select(*key)), key, "left_semi")
 
-        items = with_totals(type_cargo(batch), (needed(totals, ITEM_KEY) for totals in self._totals))
-        return assemble_fact(items, needed(self._calls, CALL_KEY), self._tables | {"carga": batch})
+        typed = type_cargo(batch)
+        kinds = Combinations.of(typed, (*CARGO_FLAGS, *CARGO_CATEGORIES)) if is_large else Combinations()
+        items = with_totals(kinds.pack(typed), (needed(totals, ITEM_KEY) for totals in self._totals))
+        return assemble_fact(items, needed(self._calls, CALL_KEY), self._tables | {"carga": batch}, kinds)
 
 
 def embed_continuously(
