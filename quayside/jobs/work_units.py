@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from quayside.embedding.encoder import Encoder, encode_distinct, encoder_facts, look_up_vectors, require_same_encoder
-from quayside.operators.numbering import cut_into_chunks, number_rows
+from quayside.operators.numbering import cut_into_chunks, running_total
 from quayside.schema import item_vector
 from quayside.session import side_by_side
 from quayside.sources import files
@@ -99,8 +99,18 @@ class UnitEmbedding:
         """The first and last position of each unit. Freezes the input unless a run has done so."""
         if files.finished_mark(self.spark, self._input_path) is None:
             frozen = write_table(rows.withColumn(_POSITION, F.monotonically_increasing_id()), self._input_path)
-            numbered = number_rows(frozen.select(_POSITION), F.shiftright(_POSITION, _PLACE_BITS), [_POSITION])
+            numbered = _number_positions(frozen)
             spans = cut_into_chunks(numbered, self.n_units).groupBy("chunk_no").agg(F.min(_POSITION), F.max(_POSITION))
             files.mark_finished(self.spark, self._input_path, units=sorted(spans.collect()))
         units = files.finished_mark(self.spark, self._input_path)["units"]
         return {unit: _Span(first, last) for unit, first, last in units}
+
+
+def _number_positions(frozen: DataFrame) -> DataFrame:
+    """Every position with its `row_no` and `n_rows`. A task's positions have no gaps, so only counts are shuffled."""
+    position = F.col(_POSITION)
+    positions = frozen.select(position, F.shiftright(position, _PLACE_BITS).alias("task"))
+    tasks = running_total(positions.groupBy("task").count(), F.col("count"), F.col("task"), ["task"])
+    row_no = F.col("running") - F.col("count") + position % (1 << _PLACE_BITS) + 1
+    numbered = positions.join(F.broadcast(tasks), "task")
+    return numbered.select(position, row_no.alias("row_no"), F.col("total").alias("n_rows"))
