@@ -3,7 +3,7 @@ from quayside.plans.cargo import CARGO_CATEGORIES
 from quayside.queries.cargo import CARGO_FACT_SQL
 from quayside.sources.parquet import load_tables
 from quayside.streaming import cargo
-from quayside.streaming.arrivals import Progress, arriving_table, read_appended
+from quayside.streaming.arrivals import Progress, arriving_files, arriving_table, first_arrivals, read_appended
 from tests.compare import assert_matches_sql
 
 
@@ -23,3 +23,15 @@ def test_a_large_batch_is_joined_without_its_categories(spark, awkward_dir, tmp_
     cargo.ContinuousFact(tables).start(feed, f"{tmp_path}/fact", progress).awaitTermination()
     assert joined and joined.isdisjoint(CARGO_CATEGORIES)
     assert_matches_sql(read_appended(spark, f"{tmp_path}/fact"), CARGO_FACT_SQL, awkward_dir)
+
+
+def test_copies_are_dropped_without_counting_the_stored_keys(spark, tmp_path):
+    n_new, progress = [], Progress(f"{tmp_path}/progress")
+    for n_items in (10, 15):
+        items = spark.range(n_items).selectExpr("2020 AS file_year", "id AS id_carga")
+        items.write.mode("append").parquet(f"{tmp_path}/inbox")
+        feed = first_arrivals(arriving_files(spark, f"{tmp_path}/inbox", items.schema))
+        query = progress.start(feed, lambda batch, _: n_new.append(batch.count()), "append")
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].numRowsTotal <= 0
+    assert n_new == [10, 5]
