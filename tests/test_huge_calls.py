@@ -9,7 +9,7 @@ from quayside.plans.call_vectors import CodeVectors
 from quayside.plans.cargo import CARGO_CATEGORIES, cargo_items
 from quayside.queries.common import word_encoder
 from quayside.queries.datasets import PORT_CALLS_SQL
-from quayside.schema import CALL_KEY
+from quayside.schema import CALL_KEY, ITEM_ID, MOVEMENT_TOTAL
 from quayside.session import HOT_KEY_ROWS, SMALL_TABLE_BYTES, default_settings
 from quayside.sources.parquet import load_tables
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -41,3 +41,10 @@ def test_large_cargo_is_rolled_up_without_its_categories(spark, awkward_dir, mon
         assert (find_hot_keys(cargo_items(tables), CALL_KEY) is not None) == has_huge_call
         assert shuffled_columns(port_calls.observed_port_calls(tables, encoder)).isdisjoint(CARGO_CATEGORIES)
         assert_matches_sql(port_calls.port_calls_from_raw(tables, encoder), PORT_CALLS_SQL, awkward_dir)
+
+
+def test_items_travel_to_their_call_without_the_total_of_their_movements(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(port_calls, "is_small", lambda table: False)
+    calls = port_calls.observed_port_calls(load_tables(spark, awkward_dir), word_encoder(spark, awkward_dir))
+    (of_items,) = (columns for columns in shuffles_of(calls) if ITEM_ID in columns)
+    assert MOVEMENT_TOTAL in calls.columns and MOVEMENT_TOTAL not in of_items
